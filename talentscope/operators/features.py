@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from talentscope.operators.conform import AS_OF, is_active_status
 from talentscope.operators.latest import latest_per_key, latest_two_per_key
 
-LOWEST_DATE = dt.date(1, 1, 1)
-
 # Defaults for employees without learning or goal records.
 DEFAULT_AVG_LEARNING_SCORE = 70.0
 DEFAULT_AVG_GOAL_ACHIEVEMENT = 75.0
@@ -61,7 +59,7 @@ def active_employees(employees: DataFrame) -> DataFrame:
 
 def review_order() -> list:
     """Greater is more recent: review date (NULL lowest), then numeric review id."""
-    return [F.coalesce(F.col("review_date"), F.lit(LOWEST_DATE)), F.col("review_id").cast("bigint")]
+    return [F.col("review_date").isNotNull(), F.col("review_date"), F.col("review_id").cast("bigint")]
 
 
 def latest_review(reviews: DataFrame) -> DataFrame:
