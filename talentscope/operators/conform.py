@@ -316,22 +316,27 @@ LEARNING_COLUMNS = ["employee_id", "learning_id", "course_title", "category", "c
 
 
 def conform_learning_rows(rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Conformed learning rows, one per given feed row (no de-duplication)."""
+    """Conformed learning rows, one per given feed row (no de-duplication).
+
+    The course title is computed in its own projection and the category is
+    derived from it in the next one, so the title rules run once per row
+    instead of once per category rule.
+    """
     title = F.when(non_blank(F.col("learningItemName")), F.col("learningItemName")) \
         .otherwise(course_title_from_code(F.col("componentID")))
     learning_id = F.coalesce(
         F.col("learningItemId"),
         F.concat(F.lit("LRN"), unit_hash(F.concat_ws("|", F.col("userId"), F.col("componentID"))).cast("string")))
-    return rows.select(
+    titled = rows.select(
         F.col("userId").alias("employee_id"),
         learning_id.alias("learning_id"),
         title.alias("course_title"),
-        course_category(title).alias("category"),
         F.coalesce(iso_date(F.col("completionDate")), F.lit(as_of)).alias("completion_date"),
         F.coalesce(whole_number(F.col("totalHours")), F.lit(0)).alias("hours_completed"),
         completion_status(F.col("completionStatusId"), F.col("completionStatus")).alias("completion_status"),
         whole_number(F.col("finalScore")).alias("score"),
     )
+    return titled.withColumn("category", course_category(F.col("course_title"))).select(*LEARNING_COLUMNS)
 
 
 def conform_learning(learning_feed: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:

@@ -323,7 +323,7 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
             cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(),
                                 evaluator=BinaryClassificationEvaluator(labelCol="label",
                                                                         rawPredictionCol="rawPrediction"),
-                                foldCol="fold", parallelism=4, seed=models.SEED)
+                                foldCol="fold", numFolds=folds, parallelism=4, seed=models.SEED)
             rows.append((label_name, kind, float(cv.fit(data).avgMetrics[0])))
     df = spark.createDataFrame(rows, "label_name string, candidate string, cv_auc double")
     from pyspark.sql.window import Window
@@ -377,7 +377,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30,
         settings = [draw(kind) for _ in range(trials)]
         maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
         cv = CrossValidator(estimator=models.pipeline(len(td.feature_list), est), estimatorParamMaps=maps,
-                            evaluator=evaluator, foldCol="fold", parallelism=8, seed=seed)
+                            evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=8, seed=seed)
         metrics = cv.fit(data).avgMetrics
         for i, (s, m) in enumerate(zip(settings, metrics)):
             out.append((name, kind, i + 1, str(s), float(m)))

@@ -75,6 +75,18 @@ def feed_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(path: str) -> str:
+    """A path the streaming file source accepts for one feed.
+
+    The streaming file source lists a folder (or a glob). A feed stored as a
+    folder of files is used as it is; a feed stored as a single file is
+    addressed by a glob that matches exactly that file name.
+    """
+    if os.path.isdir(path) or not path:
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed or code list with its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
