@@ -49,3 +49,13 @@ def kept_in_order(candidates: Sequence[tuple[Column, str]], limit: int) -> Colum
     """
     items = F.array(*[F.when(cond, F.lit(text)) for cond, text in candidates])
     return F.slice(F.filter(items, lambda x: x.isNotNull()), 1, limit)
+
+
+def round_half_up(c: Column, digits: int) -> Column:
+    """Round half away from zero on the value as written to nine decimals.
+
+    Rounding the double directly acts on its binary value, so 63.85 (stored
+    as 63.8499999...) would round down; going through a decimal with nine
+    places first rounds the value as it reads.
+    """
+    return F.round(c.cast("decimal(30,9)"), digits).cast("double")

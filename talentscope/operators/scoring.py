@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from talentscope.functions.rules import clamp, first_match
+from talentscope.functions.rules import clamp, first_match, round_half_up
 
 # Talent categories, checked in this order (boundaries inclusive).
 READY_FOR_PROMOTION = "Ready for Promotion"
@@ -100,9 +100,9 @@ def talent_table(adjusted: DataFrame, scores: DataFrame, employees: DataFrame, e
         "leadership_readiness", "months_in_role",
         (F.col("risk_adjusted") * 100).alias("flight_risk"),
         "talent_category",
-        F.round("talent_score", 1).alias("talent_score"),
-        F.round(F.col("potential_probability") * 100, 1).alias("high_potential_score"),
-        F.round("readiness_adjusted", 1).alias("promotion_readiness"),
+        round_half_up(F.col("talent_score"), 1).alias("talent_score"),
+        round_half_up(F.col("potential_probability") * 100, 1).alias("high_potential_score"),
+        round_half_up(F.col("readiness_adjusted"), 1).alias("promotion_readiness"),
         F.lit("Yes" if ml_model_used else "No").alias("ml_model_used"),
         F.lit(None).cast("string").alias("llm_response"),
     )
