@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentscope.functions.rules import round_half_up
+
 ENGINEERING_WORDS_IN_TITLE = ["engineer", "developer", "software"]
 ENGINEERING_WORD_IN_DEPARTMENT = "engineering"
 TEAM_LISTED = 20
@@ -95,7 +97,7 @@ def profile_text(employees: DataFrame, learning: DataFrame, goals: DataFrame, la
     hours = F.coalesce(F.col("total_hours"), F.lit(0).cast("bigint"))
     courses = F.coalesce(F.col("distinct_courses"), F.lit(0).cast("bigint"))
     goal_text = F.when(F.col("mean_goal_achievement").isNull(), F.lit("no goals recorded")) \
-        .otherwise(_fmt("mean goal achievement %.1f%%", F.col("mean_goal_achievement")))
+        .otherwise(_fmt("mean goal achievement %.1f%%", round_half_up(F.col("mean_goal_achievement"), 1)))
     rating_text = F.when(F.col("latest_performance_rating").isNull(), F.lit("no review yet")) \
         .otherwise(_fmt("latest rating %.1f/5", F.col("latest_performance_rating")))
     text = F.concat(F.coalesce(F.col("job_title"), F.lit("Unknown role")), F.lit(" in "),

@@ -32,7 +32,9 @@ def _norm(v):
         return bool(v)
     if isinstance(v, (int, float, np.integer, np.floating)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6) + 0.0
+        if math.isnan(f):
+            return None
+        return float(f"{round(f, 6):.10g}") + 0.0
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
