@@ -45,10 +45,17 @@ def _contains_any(expr: str, words: list[str]) -> str:
 
 AS_OF = "DATE '2027-01-01'"
 
-NEWEST = """
+# Versions equal in (start date, sequence, extraction time) but different in
+# content are ordered by the remaining columns, NULL lowest.
+_VERSION_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "personId", "startDate", "seqNumber", "age", "gender", "department", "jobTitle", "location", "employmentType",
+    "annualSalary", "minimumPay", "maximumPay", "totalOrgTenureCalc", "totalPositionTenureCalc", "employmentStatus",
+    "lastModifiedDateTime"])
+
+NEWEST = f"""
 SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY userId ORDER BY coalesce(startDate, DATE '1900-01-01') DESC,
-                               seqNumber DESC, lastModifiedDateTime DESC) AS _rn
+                               seqNumber DESC, lastModifiedDateTime DESC, {_VERSION_TIE_BREAK}) AS _rn
   FROM workforce_feed) WHERE _rn = 1"""
 
 LOCATIONS = "SELECT code, arg_max(location_name, entry_no) AS location_name FROM location_codes GROUP BY code"
