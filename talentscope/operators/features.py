@@ -78,16 +78,30 @@ def latest_review(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _trend(n, r1, r2):
+    return (F.when(n < 2, F.lit("Stable")).when(r1 > r2, F.lit("Improving"))
+            .when(r1 < r2, F.lit("Declining")).otherwise(F.lit("Stable")))
+
+
 def review_trend(reviews: DataFrame) -> DataFrame:
     """Improving / Declining / Stable from the last two overall ratings."""
     keyed = reviews.filter(F.col("employee_id").isNotNull())
     two = latest_two_per_key(keyed, ["employee_id"], review_order(), F.col("overall_rating"))
-    r1, r2 = F.col("first"), F.col("second")
-    trend = (F.when(F.col("n") < 2, F.lit("Stable"))
-             .when(r1 > r2, F.lit("Improving"))
-             .when(r1 < r2, F.lit("Declining"))
-             .otherwise(F.lit("Stable")))
-    return two.select("employee_id", trend.alias("performance_trend"))
+    return two.select("employee_id", _trend(F.col("n"), F.col("first"), F.col("second")).alias("performance_trend"))
+
+
+def review_summary(reviews: DataFrame) -> DataFrame:
+    """Latest review and trend per employee from one top-two pass over the reviews."""
+    keyed = reviews.filter(F.col("employee_id").isNotNull())
+    payload = F.struct(F.col("review_id").alias("latest_review_id"), "review_date",
+                       F.col("overall_rating").alias("latest_performance_rating"),
+                       F.col("goals_achievement").alias("latest_goals_achievement"),
+                       F.col("competency_rating").alias("latest_competency_rating"))
+    two = latest_two_per_key(keyed, ["employee_id"], review_order(), payload)
+    return two.select(
+        "employee_id", "first.*",
+        _trend(F.col("n"), F.col("first.latest_performance_rating"),
+               F.col("second.latest_performance_rating")).alias("performance_trend"))
 
 
 def pay_features(compensation: DataFrame) -> DataFrame:
@@ -204,12 +218,12 @@ def master_features(employees: DataFrame, reviews: DataFrame, learning: DataFram
         "job_title", "job_level", "location",
         F.coalesce(F.col("location_name"), F.lit("Unknown")).alias("location_name"),
         "employment_type", "base_salary", "tenure_months", "months_in_current_role")
-    latest = latest_review(reviews)
+    summary = review_summary(reviews)
+    latest = summary.select("employee_id", "review_date", "latest_performance_rating")
     joined = (
         active
-        .join(latest.select("employee_id", "review_date", "latest_performance_rating",
-                            "latest_goals_achievement", "latest_competency_rating"), "employee_id", "left")
-        .join(review_trend(reviews), "employee_id", "left")
+        .join(summary.select("employee_id", "review_date", "latest_performance_rating", "latest_goals_achievement",
+                             "latest_competency_rating", "performance_trend"), "employee_id", "left")
         .join(learning_features(learning), "employee_id", "left")
         .join(goal_features(goals), "employee_id", "left")
         .join(pay_features(compensation), "employee_id", "left")
@@ -230,16 +244,16 @@ ENRICHED_COLUMNS = ["employee_id", "department_name", "job_title", "performance_
                     "performance_trend"]
 
 
-def rating_metrics(r) -> list:
-    """Engagement, potential, leadership, flight risk and trend from a rating."""
-    return [
-        (F.lit(75.0) + F.lit(10.0) * (r - F.lit(3.0))).alias("engagement_score"),
-        (F.lit(70.0) + F.lit(10.0) * (r - F.lit(3.0))).alias("potential_score"),
-        (F.lit(60.0) + F.lit(10.0) * (r - F.lit(3.0))).alias("leadership_readiness"),
-        (F.lit(30.0) - F.lit(10.0) * (r - F.lit(3.0))).alias("flight_risk"),
-        F.when(r >= 4, F.lit("Rising")).when(r <= 2.5, F.lit("Declining")).otherwise(F.lit("Stable"))
-        .alias("performance_trend"),
-    ]
+def rating_metrics(r) -> dict:
+    """Engagement, potential, leadership, flight risk and trend from a rating, by name."""
+    return {
+        "engagement_score": F.lit(75.0) + F.lit(10.0) * (r - F.lit(3.0)),
+        "potential_score": F.lit(70.0) + F.lit(10.0) * (r - F.lit(3.0)),
+        "leadership_readiness": F.lit(60.0) + F.lit(10.0) * (r - F.lit(3.0)),
+        "flight_risk": F.lit(30.0) - F.lit(10.0) * (r - F.lit(3.0)),
+        "performance_trend": F.when(r >= 4, F.lit("Rising")).when(r <= 2.5, F.lit("Declining"))
+        .otherwise(F.lit("Stable")),
+    }
 
 
 def enriched_employees(employees: DataFrame, reviews: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -254,6 +268,6 @@ def enriched_employees(employees: DataFrame, reviews: DataFrame, extra: list[str
         F.col("job_level").alias("current_level"),
         F.col("months_in_current_role").alias("months_in_role"),
         F.col("tenure_months").alias("months_in_company"),
-        *rating_metrics(r),
+        *[c.alias(name) for name, c in rating_metrics(r).items()],
         *[F.col(c) for c in (extra or [])],
     )

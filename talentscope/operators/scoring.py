@@ -27,17 +27,41 @@ TALENT_COLUMNS = ["employee_id", "name", "department", "department_name", "curre
                   "high_potential_score", "promotion_readiness", "ml_model_used", "llm_response"]
 
 
-def adjusted_scores(base: DataFrame, enriched: DataFrame, master: DataFrame) -> DataFrame:
+def scoring_inputs(master: DataFrame) -> DataFrame:
+    """Feature rows with the enriched metrics and the rule base scores, by projection only.
+
+    Everything the adjusted scores, the talent table and the role rules read
+    is a function of one feature-table row (the enriched metrics come from the
+    same latest rating, 3.5 when there is none), so no join is needed.
+    """
+    from talentscope.operators import features, labels
+
+    r = F.coalesce(F.col("latest_performance_rating"), F.lit(features.ENRICHED_DEFAULT_RATING))
+    metrics = features.rating_metrics(r)
+    return master.select(
+        "*",
+        r.alias("performance_rating"),
+        F.coalesce(F.col("latest_competency_rating"), F.lit(features.ENRICHED_DEFAULT_RATING)).alias("competency_rating"),
+        F.col("job_level").alias("current_level"),
+        F.col("months_in_current_role").alias("months_in_role"),
+        *[metrics[n].alias(n) for n in ("engagement_score", "potential_score", "leadership_readiness", "flight_risk")],
+        metrics["performance_trend"].alias("rating_trend"),
+        *[c.alias("base_" + n) for c, n in [
+            (labels.potential_columns()[0], "potential"), (labels.readiness_columns()[0], "readiness"),
+            (labels.flight_risk_columns()[0], "risk")]],
+        labels.readiness_columns()[0],
+    )
+
+
+def adjusted_scores(inputs: DataFrame) -> DataFrame:
     """Normalise base scores and adjust readiness and risk.
 
-    ``base`` carries employee_id, base_potential (0-1, capped at 1),
-    base_readiness (0-100; a value <= 1 is read as a share) and base_risk
-    (clamped to 0-1); enriched and master supply
-    rating, engagement, time in role, tenure and learning hours.
+    ``inputs`` carries base_potential (0-1, capped at 1), base_readiness
+    (0-100; a value <= 1 is read as a share) and base_risk (clamped to 0-1),
+    with performance_rating, engagement_score, months_in_current_role,
+    tenure_months and total_learning_hours. Adds potential_probability,
+    readiness_adjusted and risk_adjusted.
     """
-    joined = base.join(enriched.select("employee_id", "performance_rating", "engagement_score"), "employee_id", "left") \
-        .join(master.select("employee_id", "months_in_current_role", "tenure_months", "total_learning_hours"),
-              "employee_id", "left")
     p_raw, b_raw, k_raw = F.col("base_potential"), F.col("base_readiness"), F.col("base_risk")
     p = F.coalesce(F.least(F.lit(1.0), p_raw), F.lit(0.5))
     b = F.when(b_raw <= 1, b_raw * 100).otherwise(b_raw)
@@ -49,16 +73,8 @@ def adjusted_scores(base: DataFrame, enriched: DataFrame, master: DataFrame) ->
     readiness = clamp(b + 8 * (r - 3) + F.least(F.lit(10.0), h / 5) + step, 35.0, 95.0)
     tenure_term = F.when(t < 6, 10).when(t > 60, 8).otherwise(0)
     risk = clamp(k + (0.25 * (100 - e) + F.greatest(F.lit(0.0), 8 * (3 - r)) + tenure_term) / 100, 0.0, 0.85)
-    return joined.select("employee_id", p.alias("potential_probability"),
-                         readiness.alias("readiness_adjusted"), risk.alias("risk_adjusted"),
-                         "performance_rating", "engagement_score")
-
-
-def rule_base_scores(labels: DataFrame) -> DataFrame:
-    """Base scores from the rule labels: potential score, readiness score, flight risk score."""
-    return labels.select("employee_id", F.col("potential_score").alias("base_potential"),
-                         F.col("readiness_score").alias("base_readiness"),
-                         F.col("flight_risk_score").alias("base_risk"))
+    return inputs.select("*", p.alias("potential_probability"), readiness.alias("readiness_adjusted"),
+                         risk.alias("risk_adjusted"))
 
 
 def talent_score(p: Column, a: Column, k: Column, r: Column, e: Column) -> Column:
@@ -76,25 +92,22 @@ def talent_category(p: Column, a: Column, r: Column, e: Column) -> Column:
 
 
 def talent_scores(adjusted: DataFrame) -> DataFrame:
-    """Talent score and first-match category per employee."""
+    """Adds talent_score and first-match talent_category."""
     p, a, k = F.col("potential_probability"), F.col("readiness_adjusted"), F.col("risk_adjusted")
     r, e = F.col("performance_rating"), F.col("engagement_score")
-    return adjusted.select("employee_id", talent_score(p, a, k, r, e).alias("talent_score"),
+    return adjusted.select("*", talent_score(p, a, k, r, e).alias("talent_score"),
                            talent_category(p, a, r, e).alias("talent_category"))
 
 
-def talent_table(adjusted: DataFrame, scores: DataFrame, employees: DataFrame, enriched: DataFrame,
-                 ml_model_used: bool = False) -> DataFrame:
-    """The published talent table, one row per scored employee."""
-    emp = employees.select("employee_id", "first_name", "last_name", F.col("department").alias("_dept_text"))
-    enr = enriched.select("employee_id", "department_name", "current_level", "performance_rating",
-                          "engagement_score", "potential_score", "leadership_readiness", "months_in_role")
-    joined = adjusted.select("employee_id", "potential_probability", "readiness_adjusted", "risk_adjusted") \
-        .join(scores, "employee_id").join(emp, "employee_id", "left").join(enr, "employee_id", "left")
-    dept = F.when(F.col("_dept_text").rlike("^[0-9]+$"), F.col("_dept_text").try_cast("bigint"))
-    return joined.select(
+def talent_table(scored: DataFrame, ml_model_used: bool = False) -> DataFrame:
+    """The published talent table from scored feature rows (names are the employees' pseudonyms)."""
+    from talentscope.operators.conform import first_name, last_name
+
+    eid, dept_text = F.col("employee_id"), F.col("department")
+    dept = F.when(dept_text.rlike("^[0-9]+$"), dept_text.try_cast("bigint"))
+    return scored.select(
         "employee_id",
-        F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("name"),
+        F.concat_ws(" ", first_name(eid), last_name(eid)).alias("name"),
         F.coalesce(dept, F.lit(0).cast("bigint")).alias("department"),
         "department_name", "current_level", "performance_rating", "engagement_score", "potential_score",
         "leadership_readiness", "months_in_role",

@@ -102,16 +102,16 @@ def salary_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.select("userId", source.alias("source"), salary.alias("base_salary"))
 
 
-def load_employees(spark: SparkSession, data_dir: str, schema: str | None = None,
+def load_employees(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA,
                    as_of: dt.date = AS_OF) -> DataFrame:
-    """Conformed employees table; written to ``schema.employees`` when a schema is given."""
+    """Conformed employees table, written to ``schema.employees`` (pass schema=None to skip the write)."""
     employees = Workforce(spark, data_dir, as_of).employees
     if schema:
         return tables.write_table(employees, "employees", schema)
     return employees
 
 
-def load_reviews(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def load_reviews(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA) -> DataFrame:
     """Conformed performance table of rated reviews."""
     reviews = Workforce(spark, data_dir).reviews
     if schema:
@@ -119,7 +119,7 @@ def load_reviews(spark: SparkSession, data_dir: str, schema: str | None = None)
     return reviews
 
 
-def load_learning(spark: SparkSession, data_dir: str, schema: str | None = None,
+def load_learning(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA,
                   as_of: dt.date = AS_OF) -> DataFrame:
     """Conformed learning table."""
     learning = Workforce(spark, data_dir, as_of).learning
@@ -128,7 +128,7 @@ def load_learning(spark: SparkSession, data_dir: str, schema: str | None = None,
     return learning
 
 
-def load_goals(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def load_goals(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA) -> DataFrame:
     """Conformed goals table (explicit schema, also when empty)."""
     goals = Workforce(spark, data_dir).goals
     if schema:
@@ -136,7 +136,7 @@ def load_goals(spark: SparkSession, data_dir: str, schema: str | None = None) ->
     return goals
 
 
-def load_compensation(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def load_compensation(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA) -> DataFrame:
     """Conformed compensation table (explicit schema, also when empty)."""
     pay = Workforce(spark, data_dir).compensation
     if schema:
@@ -240,7 +240,7 @@ def _record_frame(spark: SparkSession, data_dir: str, record: dict, as_of: dt.da
 
 
 def upsert_record(spark: SparkSession, data_dir: str, record: dict | None = None,
-                  schema: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+                  schema: str | None = tables.DEFAULT_SCHEMA, as_of: dt.date = AS_OF) -> DataFrame:
     """Employees with one given record guaranteed: replaced by key, else appended."""
     employees = Workforce(spark, data_dir, as_of).employees
     rec = _record_frame(spark, data_dir, record or DEMO_EMPLOYEE, as_of)

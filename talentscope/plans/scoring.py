@@ -1,37 +1,39 @@
 """Scoring stage: adjusted scores, talent scores, the published talent table
-and the lists drawn from it, with the rule scorer as base (no model needed)."""
+and the lists drawn from it, with the rule scorer as base (no model needed).
+
+All per-employee scores are projections of the feature table: one pass, no
+joins.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.operators import labels, scoring
+from talentscope.operators import features, scoring
 from talentscope.plans.common import Workforce
 from talentscope.sources import tables
 
 
-def _adjusted(w: Workforce) -> DataFrame:
-    base = scoring.rule_base_scores(labels.rule_labels(w.master))
-    return scoring.adjusted_scores(base, w.enriched, w.master)
+def scored(w: Workforce) -> DataFrame:
+    """Feature rows with enriched metrics, rule bases, adjusted and talent scores."""
+    return scoring.talent_scores(scoring.adjusted_scores(scoring.scoring_inputs(w.master)))
 
 
 def adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised and adjusted potential, readiness and risk per employee."""
-    return _adjusted(Workforce(spark, data_dir)).select(
+    return scored(Workforce(spark, data_dir)).select(
         "employee_id", "potential_probability", "readiness_adjusted", "risk_adjusted")
 
 
 def talent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talent score and category per employee."""
-    return scoring.talent_scores(_adjusted(Workforce(spark, data_dir)))
+    return scored(Workforce(spark, data_dir)).select("employee_id", "talent_score", "talent_category")
 
 
 def talent_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The talent table rows (not written)."""
-    w = Workforce(spark, data_dir)
-    adjusted = _adjusted(w)
-    return scoring.talent_table(adjusted, scoring.talent_scores(adjusted), w.employees, w.enriched)
+    return scoring.talent_table(scored(Workforce(spark, data_dir)))
 
 
 def publish_talent_table(spark: SparkSession, data_dir: str,
@@ -54,7 +56,7 @@ def key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         (w.learning, "learning", "learning_id"),
         (w.goals, "goals", "goal_id"),
         (w.compensation, "compensation", "comp_id"),
-        (talent_table(spark, data_dir), "talent", "employee_id"),
+        (scoring.talent_table(scored(w)), "talent", "employee_id"),
     ]
     out = None
     for df, name, key in checks:
@@ -76,7 +78,6 @@ def risk_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_pool(spark: SparkSession, data_dir: str, pool: int = 60) -> DataFrame:
     """A review pool of active employees spread over the largest departments."""
     w = Workforce(spark, data_dir)
-    from talentscope.operators import features
     enriched = features.enriched_employees(w.employees, w.reviews, extra=["employment_status"]) \
         .filter(F.col("employment_status") == F.lit("Active"))
     return scoring.stratified_pool(enriched, pool)

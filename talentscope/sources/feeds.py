@@ -97,7 +97,8 @@ class Feeds:
 
     ``Feeds(spark, dir).workforce_feed`` returns the DataFrame of that feed;
     each attribute builds a fresh scan, which is cheap because nothing is read
-    until an action runs.
+    until an action runs. A feed whose files are missing reads as an empty
+    frame with the declared schema, so downstream tables keep their schema.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -106,7 +107,9 @@ class Feeds:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_SCHEMAS:
-            return read_feed(self.spark, self.data_dir, name)
+            frame, _ = first_available([lambda: read_feed(self.spark, self.data_dir, name),
+                                        lambda: self.spark.createDataFrame([], FEED_SCHEMAS[name])])
+            return frame
         raise AttributeError(name)
 
 

@@ -8,6 +8,7 @@ later stages start from the stored files, not from the feeds.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from talentscope.session import warehouse_dir
 
 DEFAULT_SCHEMA = "talent"
 
+log = logging.getLogger("talentscope")
+
 
 class KeyViolation(ValueError):
     """A table's declared key is NULL or repeated."""
@@ -79,6 +82,8 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
     stored = spark.read.parquet(path)
     if key:
         check_key(stored, table, key)
+    if log.isEnabledFor(logging.INFO):
+        log.info("wrote %s.%s: %d rows", schema, table, stored.count())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
     if partition_by:
