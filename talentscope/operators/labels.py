@@ -124,30 +124,24 @@ def label_long(labels: DataFrame) -> DataFrame:
 def top_decile_labels(labels: DataFrame, share: float = 0.1) -> DataFrame:
     """Each label as is when it has a positive; else the top share by score marked 1.
 
-    The positive check is one aggregate over all labels. Only labels without
-    positives take the fallback, which orders that label's rows by score
-    (NULLs last, ties by employee_id) and marks the first
-    max(1, floor(share * n)) through a limited sort and a semi join.
+    One plan, no driver round trip: per-label row and positive counts are a
+    three-row aggregate joined back by label name. Only rows of labels
+    without any positive enter the ranking window (score descending, NULLs
+    last, ties by employee_id), and only they can be marked by it; for a
+    label with positives the window sees no rows at all.
     """
+    from pyspark.sql.window import Window
+
     long = label_long(labels)
-    stats = {r["label_name"]: (r["n"], r["pos"]) for r in long.groupBy("label_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
-    parts = []
-    for name in LABELS:
-        rows = long.filter(F.col("label_name") == F.lit(name))
-        n, pos = stats.get(name, (0, 0))
-        if n == 0 or (pos or 0) > 0:
-            parts.append(rows.select("label_name", "employee_id", F.col("label").alias("label_value")))
-            continue
-        k = max(1, int(share * n))
-        top = rows.orderBy(F.col("score").desc_nulls_last(), F.col("employee_id").asc()).limit(k) \
-            .select("employee_id").withColumn("_top", F.lit(1))
-        parts.append(rows.join(top, "employee_id", "left").select(
-            "label_name", "employee_id", F.coalesce(F.col("_top"), F.lit(0)).alias("label_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("label_name", "employee_id", F.col("label_value").cast("int"))
+    stats = long.groupBy("label_name").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos"))
+    with_stats = long.join(stats, "label_name")
+    keep = with_stats.filter(F.col("_pos") > 0).select("label_name", "employee_id", F.col("label").alias("label_value"))
+    quota = F.greatest(F.lit(1), F.floor(F.lit(share) * F.col("_n")))
+    rank = F.row_number().over(Window.partitionBy("label_name").orderBy(F.col("score").desc_nulls_last(),
+                                                                        F.col("employee_id").asc()))
+    fallback = with_stats.filter(F.col("_pos") == 0).withColumn("_rk", rank).select(
+        "label_name", "employee_id", F.when(F.col("_rk") <= quota, 1).otherwise(0).alias("label_value"))
+    return keep.unionByName(fallback).select("label_name", "employee_id", F.col("label_value").cast("int"))
 
 
 def class_distribution(labels: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def estimator(kind: str, seed: int = SEED, **params):
     """A classifier or regressor of the given kind reading ``features`` / ``label``."""
     common = {"featuresCol": "features", "labelCol": "label"}
     if kind == "gbt":
-        return GBTClassifier(seed=seed, maxIter=params.get("maxIter", 40), maxDepth=params.get("maxDepth", 5),
-                             stepSize=params.get("stepSize", 0.1),
+        return GBTClassifier(seed=seed, maxIter=params.get("maxIter", 20), maxDepth=params.get("maxDepth", 5),
+                             stepSize=params.get("stepSize", 0.2),
                              subsamplingRate=params.get("subsamplingRate", 1.0), **common)
     if kind == "rf":
         return RandomForestClassifier(seed=seed, numTrees=params.get("numTrees", 60),
@@ -63,8 +63,8 @@ def estimator(kind: str, seed: int = SEED, **params):
         return LogisticRegression(maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0),
                                   elasticNetParam=params.get("elasticNetParam", 0.0), **common)
     if kind == "gbt_regressor":
-        return GBTRegressor(seed=seed, maxIter=params.get("maxIter", 60), maxDepth=params.get("maxDepth", 5),
-                            stepSize=params.get("stepSize", 0.1),
+        return GBTRegressor(seed=seed, maxIter=params.get("maxIter", 30), maxDepth=params.get("maxDepth", 5),
+                            stepSize=params.get("stepSize", 0.2),
                             subsamplingRate=params.get("subsamplingRate", 1.0), **common)
     raise ValueError(f"unknown model kind {kind}")
 
@@ -165,18 +165,20 @@ def train_classifier(name: str, kind: str, matrix: DataFrame, features: list[str
     """
     data = positional(matrix.join(split, "employee_id"), features, ["employee_id", "label", "split"])
     data = data.withColumn("label", F.col("label").cast("double")).checkpoint()
+    counts = {(r["split"], r["label"]): r["count"] for r in data.groupBy("split", "label").count().collect()}
+    train_sizes = {lbl: n for (part, lbl), n in counts.items() if part == "train"}
+    if len(train_sizes) < 2:
+        raise TrainingRefused(f"{name}: the training split has only class {sorted(train_sizes)}")
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    classes = [r[0] for r in train.select("label").distinct().collect()]
-    if len(classes) < 2:
-        raise TrainingRefused(f"{name}: the training split has only class {classes}")
-    balanced, _ = prep.oversample(train, "label")
+    balanced, _ = prep.oversample(train, "label", sizes=train_sizes)
     model = fit(balanced.drop("_copy"), len(features), kind, **params)
     bundle = ModelBundle(model, list(features), list(one_hot), kind)
     pred = model.transform(test).select("employee_id", F.col("label").cast("int").alias("label"),
                                         positive_probability().alias("score"))
     value = auc(pred, "label", "score").first()["auc"]
-    rows_train, rows_test = train.count(), test.count()
+    rows_train = sum(train_sizes.values())
+    rows_test = sum(n for (part, _), n in counts.items() if part == "test")
     bundle.metrics = {"auc": value, "rows_train": rows_train, "rows_test": rows_test}
     return TrainingResult(name, bundle, pred, "auc", value, rows_train, rows_test)
 
@@ -186,6 +188,7 @@ def train_regressor(name: str, matrix: DataFrame, features: list[str], one_hot:
     """Fit the readiness regressor on the train split and predict the test split."""
     data = positional(matrix.join(target, "employee_id").join(split, "employee_id"), features,
                       ["employee_id", "label", "split"]).checkpoint()
+    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     model = fit(train, len(features), "gbt_regressor", **params)
@@ -193,7 +196,7 @@ def train_regressor(name: str, matrix: DataFrame, features: list[str], one_hot:
     pred = model.transform(test).select("employee_id", F.col("label").alias("actual"),
                                         F.col("prediction").alias("predicted"))
     r2 = regression_metrics(pred, "actual", "predicted").first()["r2"]
-    rows_train, rows_test = train.count(), test.count()
+    rows_train, rows_test = counts.get("train", 0), counts.get("test", 0)
     bundle.metrics = {"r2": r2, "rows_train": rows_train, "rows_test": rows_test}
     return TrainingResult(name, bundle, pred, "r2", r2, rows_train, rows_test)
 

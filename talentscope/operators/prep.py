@@ -194,15 +194,18 @@ def standardise(x: DataFrame, split: DataFrame, features: Sequence[str] = NUMERI
     return to_long(x.select("employee_id", *cols), features, "feature", "z")
 
 
-def oversample(train: DataFrame, label: str = "label", below: float = BALANCE_BELOW) -> tuple[DataFrame, str]:
+def oversample(train: DataFrame, label: str = "label", below: float = BALANCE_BELOW,
+               sizes: dict | None = None) -> tuple[DataFrame, str]:
     """Balance a training split by replicating minority rows; returns (rows, method).
 
     Only when the minority class is below ``below`` times the majority: each
     minority row is repeated floor(r) or floor(r)+1 times (r = majority /
     minority, the extra copy decided by the row's key hash), so the result is
     deterministic and needs no sampling. Replicas carry ``_copy`` > 0.
+    ``sizes`` (class -> rows) may be passed when already known.
     """
-    sizes = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
+    if sizes is None:
+        sizes = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     base = train.withColumn("_copy", F.lit(0))
     if len(sizes) < 2:
         return base, "none"

@@ -67,3 +67,19 @@ def test_threshold_sweep_one_best(spark):
     assert len(out) == 80 and sum(r.best for r in out) == 1
     best = [r for r in out if r.best][0]
     assert best.f1 == max(r.f1 for r in out)
+
+
+def test_top_decile_fallback_marks_top_tenth(spark):
+    from talentscope.operators.labels import top_decile_labels
+
+    rows = [(f"e{i:03d}", float(i % 17), 0, 0.1, 1, 0.5, 0) for i in range(95)]
+    rows.append(("e999", None, 0, 0.1, 1, 0.5, 0))
+    df = spark.createDataFrame(rows, "employee_id string, career_success_score double, promotion_ready int, "
+                                     "flight_risk_score double, high_flight_risk int, potential_score double, "
+                                     "high_potential int")
+    out = top_decile_labels(df).collect()
+    ready = sorted([r.employee_id for r in out if r.label_name == "promotion_ready" and r.label_value == 1])
+    expected = sorted(sorted(rows[:95], key=lambda r: (-r[1], r[0]))[:9], key=lambda r: r[0])
+    assert ready == [r[0] for r in expected]
+    assert all(r.label_value == 1 for r in out if r.label_name == "high_flight_risk")
+    assert sum(r.label_value for r in out if r.label_name == "high_potential") == 9
