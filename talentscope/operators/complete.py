@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from talentscope.functions.hashing import uniform, uniform_int, unit_hash
 from talentscope.operators.conform import AS_OF, LEARNING_COLUMNS, REVIEW_COLUMNS
@@ -82,19 +81,22 @@ def complete_learning(learning: DataFrame, employees: DataFrame, as_of: dt.date
 def assign_managers(active: DataFrame) -> DataFrame:
     """One manager-level colleague of the same department per individual contributor.
 
-    Managers of a department are numbered once (window per department over
-    managers only); each contributor picks number ``hash(id) mod n + 1`` and
-    is matched by an equi-join on (department, number), so no pairs are
-    enumerated and the choice spreads evenly over all eligible managers.
+    Managers of a department are numbered 1..n by the hash order of their id
+    (``hash_rank``: counts per hash bucket and a rank inside each bucket, so a
+    department holding a large share of the workforce is still numbered by
+    many tasks). Each contributor picks number ``hash(id) mod n + 1`` and is
+    matched by an equi-join on (department, number): no pairs are
+    enumerated, and the choice spreads evenly over all eligible managers.
     """
+    from talentscope.operators.ranking import hash_rank
+
     managers = active.filter(F.col("job_level") >= 2).select(
         "department_name", F.col("employee_id").alias("manager_id"))
-    numbered = managers.withColumn(
-        "_slot", F.row_number().over(Window.partitionBy("department_name").orderBy("manager_id")))
+    numbered = hash_rank(managers, "manager_id", ["department_name"], out="_slot")
     sizes = managers.groupBy("department_name").agg(F.count(F.lit(1)).alias("_n"))
     contributors = active.filter(F.col("job_level") <= 1).select("employee_id", "department_name")
     picked = contributors.join(sizes, "department_name", "left").withColumn(
-        "_slot", (F.pmod(unit_hash(F.col("employee_id"), ":manager"), F.col("_n")) + 1).cast("int"))
+        "_slot", (F.pmod(unit_hash(F.col("employee_id"), ":manager"), F.col("_n")) + 1).cast("long"))
     return picked.join(numbered, ["department_name", "_slot"], "left") \
         .select("employee_id", "department_name", "manager_id")
 

@@ -292,14 +292,15 @@ REVIEW_COLUMNS = ["review_id", "employee_id", "review_date", "overall_rating", "
 def conform_reviews(review_feed: DataFrame) -> DataFrame:
     """Performance table: rated reviews, one row per feedbackId.
 
-    Rows sharing a feedbackId are copies of one review (same person), so
-    de-duplicating on (userId, feedbackId) after hash-partitioning by userId
-    keeps one of them; that partitioning also serves every later
-    per-employee aggregate, so the reviews shuffle once.
+    Rows sharing a feedbackId are copies of one review, so any one of them is
+    kept. ``dropDuplicates`` on the id combines copies map-side before the
+    shuffle, so even a review repeated very many times moves once per task;
+    the shuffle is keyed by review id, not by person, so one person with a
+    very large history does not land in a single task here.
     """
     rating = decimal_number(F.col("currentPerformanceRating"))
     normalised = decimal_number(F.col("normalizedCurrentPerformanceRating"))
-    rated = review_feed.filter(rating > 0).repartition("userId").dropDuplicates(["userId", "feedbackId"])
+    rated = review_feed.filter(rating > 0).dropDuplicates(["feedbackId"])
     return rated.select(
         F.col("feedbackId").cast("string").alias("review_id"),
         F.col("userId").alias("employee_id"),
@@ -344,12 +345,11 @@ def conform_learning_rows(rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 def conform_learning(learning_feed: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Learning table: rows with a person, exact repeats once, conformed.
 
-    The feed is hash-partitioned by person before exact repeats are removed;
-    the per-employee learning aggregates then reuse that partitioning. (The
-    hot course code is not a partitioning key anywhere.)
+    Exact repeats are removed by grouping on the whole row: copies combine
+    map-side and the shuffle is spread by the hash of all columns, so neither
+    the hot course code nor a very active person concentrates in one task.
     """
-    with_person = learning_feed.filter(F.col("userId").isNotNull()).repartition("userId")
-    return conform_learning_rows(with_person.dropDuplicates(), as_of)
+    return conform_learning_rows(learning_feed.filter(F.col("userId").isNotNull()).dropDuplicates(), as_of)
 
 
 GOAL_COLUMNS = ["goal_id", "employee_id", "goal_title", "goal_type", "start_date", "target_date",
@@ -357,8 +357,8 @@ GOAL_COLUMNS = ["goal_id", "employee_id", "goal_title", "goal_type", "start_date
 
 
 def conform_goals(goal_plan: DataFrame) -> DataFrame:
-    """Goals table: one row per goal_id (rows sharing an id are copies of one goal, same person)."""
-    return goal_plan.select(*GOAL_COLUMNS).repartition("employee_id").dropDuplicates(["employee_id", "goal_id"])
+    """Goals table: one row per goal_id (rows sharing an id are copies, combined map-side)."""
+    return goal_plan.select(*GOAL_COLUMNS).dropDuplicates(["goal_id"])
 
 
 COMPENSATION_COLUMNS = ["comp_id", "employee_id", "effective_date", "base_salary",

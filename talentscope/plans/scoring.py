@@ -91,3 +91,10 @@ def candidate_shortlist(spark: SparkSession, data_dir: str, n: int = 15) -> Data
 def top_talent(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The employees with the highest talent score."""
     return scoring.top_talent(talent_scores(spark, data_dir), n)
+
+
+def talent_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-count per department and talent category, with the department's mean talent score."""
+    rows = scored(Workforce(spark, data_dir))
+    return rows.groupBy("department_name", "talent_category").agg(
+        F.count(F.lit(1)).alias("employees"), F.avg("talent_score").alias("avg_talent_score"))

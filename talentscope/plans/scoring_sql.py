@@ -92,3 +92,7 @@ STRATIFIED_POOL_SQL = with_ctes(SCORED + [
                 ORDER BY performance_rating DESC, employee_id
                 LIMIT greatest(0, 60 - (SELECT count(*) FROM picked))""")],
     "SELECT * FROM picked UNION ALL SELECT * FROM fill")
+
+TALENT_BY_DEPARTMENT_SQL = with_ctes(SCORED, """
+SELECT en.department_name, t.talent_category, count(*) AS employees, avg(t.talent_score) AS avg_talent_score
+FROM talent t JOIN enriched en USING (employee_id) GROUP BY en.department_name, t.talent_category""")

@@ -530,3 +530,24 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
     out = perm.join(base, "_one").join(names_df, "_which")
     return out.select("feature", "base_auc", F.col("auc").alias("permuted_auc"),
                       (F.col("base_auc") - F.col("auc")).alias("importance"))
+
+
+def ml_talent_table(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                    train_missing: bool = True) -> DataFrame:
+    """The talent table with model scores as base instead of the rule scores.
+
+    Potential is the high-potential model's probability, readiness the
+    readiness model's prediction and risk the retention model's probability;
+    the same adjustments, talent score and category follow, and the rows are
+    marked ml_model_used = 'Yes'.
+    """
+    from talentscope.operators import scoring
+
+    scores = score_workforce(spark, data_dir, model_dir, train_missing)
+    inputs = scoring.scoring_inputs(Workforce(spark, data_dir).master) \
+        .drop("base_potential", "base_readiness", "base_risk") \
+        .join(scores.select("employee_id", F.col("potential_probability").alias("base_potential"),
+                            F.col("readiness_predicted").alias("base_readiness"),
+                            F.col("retention_probability").alias("base_risk")), "employee_id")
+    scored = scoring.talent_scores(scoring.adjusted_scores(inputs))
+    return scoring.talent_table(scored, ml_model_used=True)

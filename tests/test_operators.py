@@ -83,3 +83,17 @@ def test_top_decile_fallback_marks_top_tenth(spark):
     assert ready == [r[0] for r in expected]
     assert all(r.label_value == 1 for r in out if r.label_name == "high_flight_risk")
     assert sum(r.label_value for r in out if r.label_name == "high_potential") == 9
+
+
+def test_assign_managers_laws(spark):
+    from talentscope.operators.complete import assign_managers
+
+    rows = [(f"m{i}", "Eng", 2) for i in range(5)] + [(f"c{i}", "Eng", 1) for i in range(200)]
+    rows += [("c-alone", "Ops", 1), (None, "Ops", 3)]
+    active = spark.createDataFrame([r for r in rows if r[0]], "employee_id string, department_name string, job_level int")
+    out = {r.employee_id: r.manager_id for r in assign_managers(active).collect()}
+    assert len(out) == 201
+    assert out["c-alone"] is None
+    eng = [v for k, v in out.items() if k.startswith("c") and k != "c-alone"]
+    assert set(eng) == {f"m{i}" for i in range(5)}
+    assert out == {r.employee_id: r.manager_id for r in assign_managers(active).collect()}
