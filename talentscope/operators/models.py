@@ -110,7 +110,11 @@ class ModelBundle:
 
     def score(self, master: DataFrame, keep: Sequence[str] = ("employee_id",)) -> DataFrame:
         """Rows of ``keep`` plus ``score``: class-1 probability or regression prediction."""
-        out = self.model.transform(self.inputs(master, keep))
+        return self.score_inputs(self.inputs(master, keep), keep)
+
+    def score_inputs(self, inputs: DataFrame, keep: Sequence[str] = ("employee_id",)) -> DataFrame:
+        """Score rows already holding this model's positional inputs."""
+        out = self.model.transform(inputs)
         value = F.col("prediction") if self.kind == "gbt_regressor" else positive_probability()
         return out.select(*keep, value.cast("double").alias("score"))
 

@@ -36,13 +36,17 @@ def default_model_dir(spark: SparkSession) -> str:
 class TrainingData:
     """Feature table, labels, encodings and splits of one data folder, built once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, master: DataFrame | None = None):
         self.spark = spark
         self.workforce = Workforce(spark, data_dir)
+        self._stored_master = master
         checkpoint_root(spark)
 
     @cached_property
     def master(self) -> DataFrame:
+        """The feature table: a stored copy when given, else computed once and checkpointed."""
+        if self._stored_master is not None:
+            return self._stored_master
         return self.workforce.master.checkpoint()
 
     @cached_property
@@ -91,8 +95,9 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values beyond three standard deviations per feature and in total."""
-    return prep.outlier_counts(prep.numeric_matrix(Workforce(spark, data_dir).master))
+    """Values beyond three standard deviations per feature and in total (two passes over a checkpointed matrix)."""
+    checkpoint_root(spark)
+    return prep.outlier_counts(prep.numeric_matrix(Workforce(spark, data_dir).master).checkpoint())
 
 
 def low_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +157,9 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def validate_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_training_data(spark: SparkSession, data_dir: str, td: TrainingData | None = None) -> DataFrame:
     """Validation gate per label: balance, outliers, low variance, drift, trainability."""
-    td = TrainingData(spark, data_dir)
+    td = td or TrainingData(spark, data_dir)
     outlier_total = prep.outlier_counts(td.x).filter(F.col("feature") == "ALL").first()["outliers"]
     low = prep.low_variance(td.x).filter(F.col("low_variance")).count()
     rows = []
@@ -191,7 +196,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy, precision, recall, F1 of the success score against its label."""
-    return evaluate.classification_metrics(_success_scored(spark, data_dir))
+    checkpoint_root(spark)
+    return evaluate.classification_metrics(_success_scored(spark, data_dir).checkpoint())
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,9 +260,9 @@ def train_all_models(spark: SparkSession, data_dir: str, model_dir: str | None =
                      schema: str = tables.DEFAULT_SCHEMA) -> DataFrame:
     """Features, labels, validation, four models trained, evaluated and saved; one metric row per model."""
     model_dir = model_dir or default_model_dir(spark)
-    tables.write_table(Workforce(spark, data_dir).master, "master_features", schema, key="employee_id")
-    td = TrainingData(spark, data_dir)
-    report = validate_training_data(spark, data_dir)
+    stored = tables.write_table(Workforce(spark, data_dir).master, "master_features", schema, key="employee_id")
+    td = TrainingData(spark, data_dir, master=stored)
+    report = validate_training_data(spark, data_dir, td)
     results = []
     for label_name in CLASS_LABELS:
         require_trainable(report, label_name)
@@ -289,11 +295,18 @@ def score_workforce(spark: SparkSession, data_dir: str, model_dir: str | None =
     model_dir = model_dir or default_model_dir(spark)
     get = (lambda n: _bundle_or_train(spark, data_dir, model_dir, n)) if train_missing else \
         (lambda n: models.load_bundle(spark, os.path.join(model_dir, n)))
-    potential, readiness, retention = get("high_potential"), get(models.READINESS_MODEL), get("retention")
+    bundles = {"potential_probability": get("high_potential"), "readiness_predicted": get(models.READINESS_MODEL),
+               "retention_probability": get("retention")}
+    checkpoint_root(spark)
     master = Workforce(spark, data_dir).master
-    out = potential.score(master).withColumnRenamed("score", "potential_probability") \
-        .join(readiness.score(master).withColumnRenamed("score", "readiness_predicted"), "employee_id") \
-        .join(retention.score(master).withColumnRenamed("score", "retention_probability"), "employee_id")
+    inputs: dict = {}
+    out = None
+    for column, bundle in bundles.items():
+        key = (tuple(bundle.features), tuple(bundle.one_hot))
+        if key not in inputs:
+            inputs[key] = bundle.inputs(master).checkpoint()
+        scored = bundle.score_inputs(inputs[key]).withColumnRenamed("score", column)
+        out = scored if out is None else out.join(scored, "employee_id")
     return out.select("employee_id", "potential_probability", "readiness_predicted", "retention_probability")
 
 
@@ -508,11 +521,11 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
     """
     model_dir = model_dir or default_model_dir(spark)
     td = TrainingData(spark, data_dir)
-    _train_label(td, "promotion_ready", model_dir)
-    bundle = models.load_bundle(spark, os.path.join(model_dir, "success"))
+    bundle = _bundle_or_train(spark, data_dir, model_dir, "success")
     names = bundle.features
     test = td.split("promotion_ready").filter(F.col("split") == "test").select("employee_id", "label")
-    rows = models.positional(td.matrix.join(test, "employee_id"), names, ["employee_id", "label"])
+    matrix = prep.align(prep.model_matrix(td.master, bundle.one_hot), names)
+    rows = models.positional(matrix.join(test, "employee_id"), names, ["employee_id", "label"])
     rows = hash_rank(rows, "employee_id", out="_pos")
     donors = hash_rank(rows.withColumn("_pkey", F.concat(F.col("employee_id"), F.lit(f":perm:{seed}"))),
                        "_pkey", out="_pos").select("_pos", *[F.col(s).alias(f"d_{s}") for s in models.safe_names(len(names))])
