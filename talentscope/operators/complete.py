@@ -101,6 +101,20 @@ def assign_managers(active: DataFrame) -> DataFrame:
         .select("employee_id", "department_name", "manager_id")
 
 
+def patch_record(table: DataFrame, key: str, value: object, updates: dict[str, object],
+                 condition=None) -> DataFrame:
+    """Set columns of the row whose key equals ``value`` (optionally only where ``condition`` holds).
+
+    Other rows pass unchanged; one projection, no join.
+    """
+    hit = F.col(key) == F.lit(value)
+    if condition is not None:
+        hit = hit & condition
+    return table.select(*[
+        F.when(hit, F.lit(updates[c]).cast(table.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+        if c in updates else F.col(c) for c in table.columns])
+
+
 def upsert(table: DataFrame, record: DataFrame, key: str = "employee_id") -> DataFrame:
     """Replace the rows whose key is in ``record``, otherwise append the record."""
     return table.join(record.select(key), key, "left_anti").unionByName(record.select(*table.columns))

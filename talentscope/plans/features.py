@@ -74,3 +74,19 @@ def enriched_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workforce(spark, data_dir).enriched
 
 
+
+
+def feature_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first rows of the feature table by employee id, with display names and rule labels.
+
+    A bounded look at the training data (``orderBy().limit()`` keeps at most
+    ``rows`` rows per task before the final merge).
+    """
+    from talentscope.operators import labels
+
+    master = Workforce(spark, data_dir).master
+    preview = master.orderBy("employee_id").limit(rows)
+    return preview.select("employee_id", "department_name", "location_name", "job_title", "job_level",
+                          "latest_performance_rating", "performance_trend", "total_learning_hours",
+                          "salary_growth_rate", *labels.success_columns(), *labels.flight_risk_columns(),
+                          *labels.potential_columns(), *labels.readiness_columns())

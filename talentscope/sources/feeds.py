@@ -66,6 +66,22 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "location_codes": LOCATION_CODES,
 }
 
+# Alternative spellings under which feed columns arrive, checked in this order
+# after the declared name.
+COLUMN_VARIANTS: dict[str, dict[str, list[str]]] = {
+    "workforce_feed": {"startDate": ["start_date", "START_DATE", "startDateCalc", "effectiveStartDate"]},
+    "learning_feed": {
+        "userId": ["userID"],
+        "componentID": ["componentId"],
+        "learningItemId": ["learningItemID"],
+        "completionDate": ["completion_date"],
+        "totalHours": ["hoursCompleted", "cpeHours"],
+        "finalScore": ["score"],
+        "completionStatusId": ["completionStatusID"],
+        "completionStatus": ["completion_status"],
+    },
+}
+
 # First column of each input, used as its natural key in load reports.
 FEED_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in FEED_SCHEMAS.items()}
 
@@ -87,9 +103,39 @@ def stream_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def conform_columns(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a feed from whatever columns the file carries.
+
+    Each declared column is taken from its own name or the first present
+    alternative spelling, cast to the declared type; a column found under no
+    spelling becomes a typed NULL, so the conforming steps apply their
+    defaults. This is decided from the file's schema when the plan is built.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    variants = COLUMN_VARIANTS.get(name, {})
+    cols = []
+    for field in FEED_SCHEMAS[name].fields:
+        source = next((c for c in [field.name, *variants.get(field.name, [])] if c in present), None)
+        value = F.col(f"`{source}`").cast(field.dataType) if source else F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one feed or code list with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
+    """Read one feed or code list as its declared schema.
+
+    A file that carries exactly the declared columns is read with the
+    declared schema (no inference); otherwise its own schema is read from
+    the file footers and the columns are conformed by ``conform_columns``.
+    """
+    path = feed_path(data_dir, name)
+    found = spark.read.parquet(path)
+    declared = FEED_SCHEMAS[name]
+    if [f.name for f in found.schema.fields] == declared.fieldNames():
+        return spark.read.schema(declared).parquet(path)
+    return conform_columns(found, name)
 
 
 class Feeds:

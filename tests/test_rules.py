@@ -96,3 +96,25 @@ def test_pseudonyms_are_stable(spark):
     out = df.select(conform.first_name(F.col("k")).alias("f"), conform.last_name(F.col("k")).alias("l")).collect()
     assert out[0] == out[1]
     assert all(r.f in conform.FIRST_NAMES and r.l in conform.LAST_NAMES for r in out)
+
+
+def test_feed_columns_under_other_spellings(spark, tmp_path):
+    from talentscope.sources.feeds import read_feed
+
+    # made-up learning rows whose columns use alternative spellings and lack some columns
+    rows = [("C-1", "u1", "2024-01-01", "3", "COURSE-COMPL")]
+    df = spark.createDataFrame(rows, "componentId string, userID string, completion_date string, "
+                                     "hoursCompleted string, completion_status string")
+    df.write.parquet(str(tmp_path / "learning_feed.parquet"))
+    out = read_feed(spark, str(tmp_path), "learning_feed").first()
+    assert (out.componentID, out.userId, out.completionDate, out.totalHours, out.completionStatus) == \
+        ("C-1", "u1", "2024-01-01", "3", "COURSE-COMPL")
+    assert out.learningItemName is None and out.lastModifiedDateTime is None
+
+
+def test_patch_record(spark):
+    from talentscope.operators.complete import patch_record
+
+    df = spark.createDataFrame([("1", "Analyst", 3.0), ("2", "Engineer", 0.0)], "k string, title string, r double")
+    out = {r.k: (r.title, r.r) for r in patch_record(df, "k", "2", {"r": 3.5}, F.col("r") <= 0).collect()}
+    assert out == {"1": ("Analyst", 3.0), "2": ("Engineer", 3.5)}
