@@ -44,6 +44,21 @@ class ModelNotFound(FileNotFoundError):
     """No saved model at the expected location."""
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def right_sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition model input to about ``rows_per_partition`` rows per partition.
+
+    Spark ML makes several passes per tree level or boosting round; on small
+    inputs the cost is task overhead, so few partitions (and several fits
+    running side by side) are faster, while large inputs keep one partition
+    per ~50k rows.
+    """
+    rows = df.count() if rows is None else rows
+    return df.repartition(max(1, -(-rows // rows_per_partition)))
+
+
 def safe_names(n: int) -> list[str]:
     return [f"f{i:03d}" for i in range(n)]
 
@@ -170,6 +185,7 @@ def train_classifier(name: str, kind: str, matrix: DataFrame, features: list[str
     data = positional(matrix.join(split, "employee_id"), features, ["employee_id", "label", "split"])
     data = data.withColumn("label", F.col("label").cast("double")).checkpoint()
     counts = {(r["split"], r["label"]): r["count"] for r in data.groupBy("split", "label").count().collect()}
+    data = right_sized(data, sum(counts.values())).checkpoint()
     train_sizes = {lbl: n for (part, lbl), n in counts.items() if part == "train"}
     if len(train_sizes) < 2:
         raise TrainingRefused(f"{name}: the training split has only class {sorted(train_sizes)}")
@@ -193,6 +209,7 @@ def train_regressor(name: str, matrix: DataFrame, features: list[str], one_hot:
     data = positional(matrix.join(target, "employee_id").join(split, "employee_id"), features,
                       ["employee_id", "label", "split"]).checkpoint()
     counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    data = right_sized(data, sum(counts.values())).checkpoint()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     model = fit(train, len(features), "gbt_regressor", **params)

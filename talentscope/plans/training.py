@@ -311,7 +311,7 @@ def score_workforce(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("gbt", "rf", "logistic"),
-                   folds: int = 5) -> DataFrame:
+                   folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Cross-validated AUC of each candidate model kind per label; the best is chosen.
 
     Folds are stratified: within each class of the train split rows are
@@ -329,14 +329,14 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
         folded = hash_rank(split, "employee_id", ["label"]).withColumn(
             "fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "split")
         data = models.positional(td.matrix.join(folded, "employee_id"), td.feature_list,
-                                 ["employee_id", "label", "fold"]).withColumn("label", F.col("label").cast("double")) \
-            .checkpoint()
+                                 ["employee_id", "label", "fold"]).withColumn("label", F.col("label").cast("double"))
+        data = models.right_sized(data).checkpoint()
         for kind in kinds:
             pipe = models.pipeline(len(td.feature_list), models.estimator(kind))
             cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(),
                                 evaluator=BinaryClassificationEvaluator(labelCol="label",
                                                                         rawPredictionCol="rawPrediction"),
-                                foldCol="fold", numFolds=folds, parallelism=4, seed=models.SEED)
+                                foldCol="fold", numFolds=folds, parallelism=parallelism, seed=models.SEED)
             rows.append((label_name, kind, float(cv.fit(data).avgMetrics[0])))
     df = spark.createDataFrame(rows, "label_name string, candidate string, cv_auc double")
     from pyspark.sql.window import Window
@@ -345,13 +345,14 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 5,
-                          seed: int = models.SEED) -> DataFrame:
+                          seed: int = models.SEED, parallelism: int = 16) -> DataFrame:
     """Seeded random search over model settings with k-fold cross-validation, per model.
 
     Each model gets ``trials`` settings drawn from fixed ranges with a seeded
     generator; a CrossValidator over the folds scores them (AUC for the
-    classifiers, R squared for readiness) with parallel fits. One row per
-    model and trial, the best trial flagged.
+    classifiers, R squared for readiness) with ``parallelism`` fits running
+    side by side (boosted-tree fits are bound by per-round job latency, not
+    by cores). One row per model and trial, the best trial flagged.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
     from pyspark.ml.tuning import CrossValidator
@@ -362,11 +363,11 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30,
 
     def draw(kind: str) -> dict:
         if kind in ("gbt", "gbt_regressor"):
-            return {"maxIter": rng.randint(10, 60), "maxDepth": rng.randint(3, 8),
-                    "stepSize": round(10 ** rng.uniform(-2, -0.5), 4),
+            return {"maxIter": rng.randint(5, 25), "maxDepth": rng.randint(3, 6),
+                    "stepSize": round(10 ** rng.uniform(-1.3, -0.5), 4),
                     "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)}
         if kind == "rf":
-            return {"numTrees": rng.randint(20, 120), "maxDepth": rng.randint(3, 12),
+            return {"numTrees": rng.randint(20, 80), "maxDepth": rng.randint(3, 10),
                     "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)}
         return {"regParam": round(10 ** rng.uniform(-4, 0), 5), "elasticNetParam": round(rng.uniform(0, 1), 3)}
 
@@ -385,12 +386,13 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30,
         folded = folded.withColumn("fold", (F.col("_rank") % folds).cast("int"))
         data = models.positional(td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"),
                                  td.feature_list, ["employee_id", "label", "fold"]) \
-            .withColumn("label", F.col("label").cast("double")).checkpoint()
+            .withColumn("label", F.col("label").cast("double"))
+        data = models.right_sized(data).checkpoint()
         est = models.estimator(kind)
         settings = [draw(kind) for _ in range(trials)]
         maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
         cv = CrossValidator(estimator=models.pipeline(len(td.feature_list), est), estimatorParamMaps=maps,
-                            evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=8, seed=seed)
+                            evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
         metrics = cv.fit(data).avgMetrics
         for i, (s, m) in enumerate(zip(settings, metrics)):
             out.append((name, kind, i + 1, str(s), float(m)))
@@ -412,8 +414,8 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep_share
     names = list(td.feature_list)
     target_count = max(minimum, int(keep_share * len(names)))
     split = td.split(label_name).filter(F.col("split") == "train")
-    base = td.matrix.join(split.select("employee_id", "label"), "employee_id") \
-        .withColumn("label", F.col("label").cast("double")).checkpoint()
+    base = models.right_sized(td.matrix.join(split.select("employee_id", "label"), "employee_id")
+                              .withColumn("label", F.col("label").cast("double"))).checkpoint()
     rows, round_no = [], 0
     while len(names) > target_count:
         round_no += 1
@@ -439,9 +441,9 @@ def stacked_model(spark: SparkSession, data_dir: str, label_name: str = "promoti
     td = TrainingData(spark, data_dir)
     split = td.split(label_name).filter(F.col("split") == "train")
     folded = hash_rank(split, "employee_id", ["label"]).withColumn("fold", (F.col("_rank") % inner_folds).cast("int"))
-    data = models.positional(td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"),
-                             td.feature_list, ["employee_id", "label", "fold"]) \
-        .withColumn("label", F.col("label").cast("double")).checkpoint()
+    data = models.right_sized(models.positional(
+        td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"), td.feature_list,
+        ["employee_id", "label", "fold"]).withColumn("label", F.col("label").cast("double"))).checkpoint()
     kinds = {"rf": {"numTrees": 100, "maxDepth": 8}, "gbt": {"maxIter": 40, "maxDepth": 6}, "logistic": {}}
     oof = None
     for kind, params in kinds.items():
