@@ -124,24 +124,27 @@ def label_long(labels: DataFrame) -> DataFrame:
 def top_decile_labels(labels: DataFrame, share: float = 0.1) -> DataFrame:
     """Each label as is when it has a positive; else the top share by score marked 1.
 
-    One plan, no driver round trip: per-label row and positive counts are a
-    three-row aggregate joined back by label name. Only rows of labels
-    without any positive enter the ranking window (score descending, NULLs
-    last, ties by employee_id), and only they can be marked by it; for a
-    label with positives the window sees no rows at all.
+    Per-label row and positive counts are one three-row aggregate. Labels
+    with a positive pass through unchanged; a label without one is ranked
+    (score descending, NULLs last, ties by employee_id) with the distributed
+    exact rank of ``ordered_rank``, and its first max(1, floor(share * n))
+    rows are marked, so a label's rows are never gathered in one task.
     """
-    from pyspark.sql.window import Window
+    from talentscope.operators.ranking import ordered_rank
 
     long = label_long(labels)
-    stats = long.groupBy("label_name").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos"))
-    with_stats = long.join(stats, "label_name")
-    keep = with_stats.filter(F.col("_pos") > 0).select("label_name", "employee_id", F.col("label").alias("label_value"))
-    quota = F.greatest(F.lit(1), F.floor(F.lit(share) * F.col("_n")))
-    rank = F.row_number().over(Window.partitionBy("label_name").orderBy(F.col("score").desc_nulls_last(),
-                                                                        F.col("employee_id").asc()))
-    fallback = with_stats.filter(F.col("_pos") == 0).withColumn("_rk", rank).select(
-        "label_name", "employee_id", F.when(F.col("_rk") <= quota, 1).otherwise(0).alias("label_value"))
-    return keep.unionByName(fallback).select("label_name", "employee_id", F.col("label_value").cast("int"))
+    stats = {r["label_name"]: (r["n"], r["pos"] or 0) for r in long.groupBy("label_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
+    fallback = [name for name, (n, pos) in stats.items() if n > 0 and pos == 0]
+    out = long.filter(~F.col("label_name").isin(fallback)) \
+        .select("label_name", "employee_id", F.col("label").alias("label_value"))
+    for name in fallback:
+        quota = max(1, int(share * stats[name][0]))
+        rows = long.filter(F.col("label_name") == F.lit(name))
+        ranked = ordered_rank(rows, [F.col("score").isNull(), -F.col("score"), F.col("employee_id")], out="_rk")
+        out = out.unionByName(ranked.select("label_name", "employee_id",
+                                            F.when(F.col("_rk") <= quota, 1).otherwise(0).alias("label_value")))
+    return out.select("label_name", "employee_id", F.col("label_value").cast("int"))
 
 
 def class_distribution(labels: DataFrame) -> DataFrame:
@@ -217,11 +220,25 @@ def _promotion_flag(pay: DataFrame, employees: DataFrame, days: int = PROMOTION_
     return joined.withColumn("promotion", F.coalesce(within, F.lit(False))).drop("_emp", "current_job_start_date")
 
 
+def previous_pay(pay: DataFrame) -> DataFrame:
+    """Each pay row with the base salary of the person's previous row (NULL for the first).
+
+    Rows are numbered per person by (effective_date, comp_id) with the
+    distributed exact rank and matched to the row numbered one lower by an
+    equi-join, so a person with a very long history is not sorted in one
+    task.
+    """
+    from talentscope.operators.ranking import ordered_rank
+
+    numbered = ordered_rank(pay.filter(F.col("employee_id").isNotNull()),
+                            [F.col("effective_date"), F.col("comp_id")], ["employee_id"], out="_rn")
+    prev = numbered.select("employee_id", (F.col("_rn") + 1).alias("_rn"), F.col("base_salary").alias("_prev"))
+    return numbered.join(prev, ["employee_id", "_rn"], "left")
+
+
 def pay_band_check(pay: DataFrame, reviews: DataFrame, employees: DataFrame) -> DataFrame:
     """Each pay increase against the band its nearest review rating (or promotion) implies."""
-    w = Window.partitionBy("employee_id").orderBy("effective_date", "comp_id")
-    seq = pay.filter(F.col("employee_id").isNotNull()).withColumn("_prev", F.lag("base_salary").over(w)) \
-        .withColumn("_rn", F.row_number().over(w))
+    seq = previous_pay(pay)
     changes = seq.filter((F.col("_rn") > 1) & F.col("_prev").isNotNull() & (F.col("_prev") != 0)
                          & F.col("base_salary").isNotNull())
     changes = changes.withColumn("increase", F.col("base_salary").cast("double") / F.col("_prev") - 1)

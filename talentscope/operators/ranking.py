@@ -47,3 +47,38 @@ def hash_rank(df: DataFrame, key: str, groups: Sequence[str] = (), out: str = "_
     ranked = with_h.join(offsets, [*groups, "_b"]) \
         .withColumn(out, (F.col("_off") + F.row_number().over(w_in)).cast("long"))
     return ranked.drop("_h", "_b", "_off")
+
+
+def ordered_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), out: str = "_rank",
+                 partitions: int | None = None) -> DataFrame:
+    """Add the exact 1-based rank of each row within ``groups`` by ``order`` (ascending sort keys).
+
+    The order must be total (end it with a unique key). Rows are
+    range-partitioned on (groups, order), so every partition holds a
+    contiguous stretch of the order and a large group is cut across many
+    partitions; rows per (group, partition) are counted into a small table
+    whose running sums give each partition's offset, and rows are numbered
+    within their partition only. No task ever holds a whole group.
+
+    The range-partitioned rows are checkpointed (into ``spark.checkpoint.dir``)
+    before they are counted and numbered: range bounds come from sampling,
+    and both uses must see the same partition of every row.
+    """
+    from talentscope.session import checkpoint_root
+
+    groups = list(groups)
+    keys = [o.alias(f"_ok{i}") for i, o in enumerate(order)]
+    key_names = [f"_ok{i}" for i in range(len(order))]
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select("*", *keys).repartitionByRange(n, *groups, *key_names) \
+        .withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    w_off = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if groups \
+        else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_off), F.lit(0))).drop("_cnt")
+    w_in = Window.partitionBy("_pid", *groups).orderBy(*key_names)
+    ranked = ranged.join(offsets, ["_pid", *groups]) \
+        .withColumn(out, (F.col("_off") + F.row_number().over(w_in)).cast("long"))
+    return ranked.drop("_pid", "_off", *key_names)

@@ -97,3 +97,19 @@ def test_assign_managers_laws(spark):
     eng = [v for k, v in out.items() if k.startswith("c") and k != "c-alone"]
     assert set(eng) == {f"m{i}" for i in range(5)}
     assert out == {r.employee_id: r.manager_id for r in assign_managers(active).collect()}
+
+
+def test_ordered_rank_matches_window(spark):
+    from talentscope.operators.ranking import ordered_rank
+
+    rng = random.Random(11)
+    rows = [(f"e{i:05d}", "hot" if i % 3 else f"g{i % 7}", rng.choice([None, 1.0, 2.5, rng.random()]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, g string, s double")
+    order = [F.col("s").isNull(), -F.col("s"), F.col("id")]
+    fast = {r.id: r._rank for r in ordered_rank(df, order, ["g"], partitions=7).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("s").desc_nulls_last(), F.col("id"))
+    slow = {r.id: r.rk for r in df.select("id", F.row_number().over(w).alias("rk")).collect()}
+    assert fast == slow
+    whole = {r.id: r._rank for r in ordered_rank(df, [F.col("id")], partitions=5).collect()}
+    assert whole == {r: i + 1 for i, r in enumerate(sorted(whole))}
