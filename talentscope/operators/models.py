@@ -56,7 +56,11 @@ def right_sized(df: DataFrame, rows: int | None = None, rows_per_partition: int
     per ~50k rows.
     """
     rows = df.count() if rows is None else rows
-    return df.repartition(max(1, -(-rows // rows_per_partition)))
+    n = max(1, -(-rows // rows_per_partition))
+    if "employee_id" in df.columns:
+        # Hash placement and a fixed order inside each partition keep fits reproducible run to run.
+        return df.repartition(n, "employee_id").sortWithinPartitions("employee_id")
+    return df.repartition(n)
 
 
 def safe_names(n: int) -> list[str]:
@@ -134,9 +138,8 @@ class ModelBundle:
         return out.select(*keep, value.cast("double").alias("score"))
 
 
-def save_bundle(bundle: ModelBundle, path: str) -> None:
+def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
     """Save the pipeline and, beside it, the ordered feature list, one-hot definitions and metrics."""
-    spark = SparkSession.getActiveSession()
     bundle.model.write().overwrite().save(os.path.join(path, "model"))
     meta = {"features": bundle.features, "one_hot": [list(p) for p in bundle.one_hot], "kind": bundle.kind,
             "metrics": bundle.metrics}

@@ -8,6 +8,7 @@ return what was written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,10 +169,14 @@ def load_all_feeds(spark: SparkSession, data_dir: str, schema: str = tables.DEFA
     w = Workforce(spark, data_dir, as_of)
     tables.ensure_schema(spark, schema)
     employees = tables.write_table(w.employees, "employees", schema)
-    tables.write_table(complete.complete_reviews(w.reviews, employees, as_of), "performance", schema)
-    tables.write_table(complete.complete_learning(w.learning, employees, as_of), "learning", schema)
-    tables.write_table(w.goals, "goals", schema)
-    tables.write_table(w.compensation, "compensation", schema)
+    # The other four tables depend only on the stored employees; their writes
+    # are independent Spark jobs and run side by side.
+    writes = [(complete.complete_reviews(w.reviews, employees, as_of), "performance"),
+              (complete.complete_learning(w.learning, employees, as_of), "learning"),
+              (w.goals, "goals"), (w.compensation, "compensation")]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(tables.write_table, df, name, schema) for df, name in writes]:
+            f.result()
     return tables.table_counts(spark, LOADED_TABLES, schema)
 
 

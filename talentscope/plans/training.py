@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
@@ -216,7 +217,7 @@ def _train_label(td: TrainingData, label_name: str, model_dir: str, kind: str |
     name, default_kind = models.CLASSIFIER_FOR_LABEL[label_name]
     result = models.train_classifier(name, kind or default_kind, td.matrix, td.feature_list, td.one_hot,
                                      td.split(label_name), **params)
-    models.save_bundle(result.bundle, os.path.join(model_dir, name))
+    models.save_bundle(td.spark, result.bundle, os.path.join(model_dir, name))
     return result
 
 
@@ -224,7 +225,7 @@ def _train_readiness(td: TrainingData, model_dir: str, **params) -> models.Train
     target = labels.readiness_score(td.master).select("employee_id", F.col("readiness_score").alias("label"))
     result = models.train_regressor(models.READINESS_MODEL, td.matrix, td.feature_list, td.one_hot, target,
                                     td.readiness_split(), **params)
-    models.save_bundle(result.bundle, os.path.join(model_dir, models.READINESS_MODEL))
+    models.save_bundle(td.spark, result.bundle, os.path.join(model_dir, models.READINESS_MODEL))
     return result
 
 
@@ -263,11 +264,15 @@ def train_all_models(spark: SparkSession, data_dir: str, model_dir: str | None =
     stored = tables.write_table(Workforce(spark, data_dir).master, "master_features", schema, key="employee_id")
     td = TrainingData(spark, data_dir, master=stored)
     report = validate_training_data(spark, data_dir, td)
-    results = []
     for label_name in CLASS_LABELS:
         require_trainable(report, label_name)
-        results.append(_train_label(td, label_name, model_dir))
-    results.append(_train_readiness(td, model_dir))
+    # Shared inputs are built once here; the four fits then run side by side
+    # (each is a chain of small Spark jobs, bound by job latency, not cores).
+    td.top_decile, td.matrix, td.feature_list
+    tasks = [lambda name=name: _train_label(td, name, model_dir) for name in CLASS_LABELS]
+    tasks.append(lambda: _train_readiness(td, model_dir))
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        results = [f.result() for f in [pool.submit(t) for t in tasks]]
     rows = [(r.name, r.metric, r.value, r.rows_train, r.rows_test) for r in results]
     return spark.createDataFrame(rows, "model string, metric string, value double, rows_train bigint, rows_test bigint")
 

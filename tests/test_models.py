@@ -62,3 +62,11 @@ def test_stratified_split_laws(spark, small_dir):
         members = [r for r in rows if r.label == label]
         test = sum(1 for r in members if r.split == "test")
         assert test == -(-len(members) * 2 // 10)
+
+
+def test_same_input_same_probabilities(spark, small_dir):
+    first = {r.employee_id: r.probability for r in
+             training.train_potential_model(spark, small_dir, tempfile.mkdtemp(prefix="models-")).collect()}
+    second = {r.employee_id: r.probability for r in
+              training.train_potential_model(spark, small_dir, tempfile.mkdtemp(prefix="models-")).collect()}
+    assert first == second
