@@ -328,21 +328,26 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     td = TrainingData(spark, data_dir)
-    rows = []
+    data_by_label = {}
     for label_name in CLASS_LABELS:
         split = td.split(label_name).filter(F.col("split") == "train")
         folded = hash_rank(split, "employee_id", ["label"]).withColumn(
             "fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "split")
         data = models.positional(td.matrix.join(folded, "employee_id"), td.feature_list,
                                  ["employee_id", "label", "fold"]).withColumn("label", F.col("label").cast("double"))
-        data = models.right_sized(data).checkpoint()
-        for kind in kinds:
-            pipe = models.pipeline(len(td.feature_list), models.estimator(kind))
-            cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(),
-                                evaluator=BinaryClassificationEvaluator(labelCol="label",
-                                                                        rawPredictionCol="rawPrediction"),
-                                foldCol="fold", numFolds=folds, parallelism=parallelism, seed=models.SEED)
-            rows.append((label_name, kind, float(cv.fit(data).avgMetrics[0])))
+        data_by_label[label_name] = models.right_sized(data).checkpoint()
+
+    def cv_auc(label_name: str, kind: str) -> tuple:
+        pipe = models.pipeline(len(td.feature_list), models.estimator(kind))
+        cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(),
+                            evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction"),
+                            foldCol="fold", numFolds=folds, parallelism=parallelism, seed=models.SEED)
+        return label_name, kind, float(cv.fit(data_by_label[label_name]).avgMetrics[0])
+
+    # Each cross-validation is a chain of small jobs; the label x model grid runs side by side.
+    jobs = [(label_name, kind) for label_name in CLASS_LABELS for kind in kinds]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        rows = [f.result() for f in [pool.submit(cv_auc, *job) for job in jobs]]
     df = spark.createDataFrame(rows, "label_name string, candidate string, cv_auc double")
     from pyspark.sql.window import Window
     best = Window.partitionBy("label_name").orderBy(F.col("cv_auc").desc(), F.col("candidate").asc())
@@ -378,6 +383,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30,
 
     jobs = [(models.CLASSIFIER_FOR_LABEL[label][0], kind, label) for label, (_, kind) in
             models.CLASSIFIER_FOR_LABEL.items()] + [(models.READINESS_MODEL, "gbt_regressor", None)]
+    prepared = []
     for name, kind, label_name in jobs:
         if label_name:
             split = td.split(label_name).filter(F.col("split") == "train")
@@ -392,15 +398,20 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30,
         data = models.positional(td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"),
                                  td.feature_list, ["employee_id", "label", "fold"]) \
             .withColumn("label", F.col("label").cast("double"))
-        data = models.right_sized(data).checkpoint()
-        est = models.estimator(kind)
         settings = [draw(kind) for _ in range(trials)]
+        prepared.append((name, kind, models.right_sized(data).checkpoint(), evaluator, settings))
+
+    def search(name: str, kind: str, data: DataFrame, evaluator, settings: list) -> list:
+        est = models.estimator(kind)
         maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
         cv = CrossValidator(estimator=models.pipeline(len(td.feature_list), est), estimatorParamMaps=maps,
                             evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
         metrics = cv.fit(data).avgMetrics
-        for i, (s, m) in enumerate(zip(settings, metrics)):
-            out.append((name, kind, i + 1, str(s), float(m)))
+        return [(name, kind, i + 1, str(s), float(m)) for i, (s, m) in enumerate(zip(settings, metrics))]
+
+    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+        for f in [pool.submit(search, *p) for p in prepared]:
+            out.extend(f.result())
     df = spark.createDataFrame(out, "model string, kind string, trial int, settings string, cv_metric double")
     from pyspark.sql.window import Window
     best = Window.partitionBy("model").orderBy(F.col("cv_metric").desc(), F.col("trial").asc())
