@@ -2,7 +2,7 @@
 
 These common table expressions (DuckDB dialect, over views named like the
 feeds) define the same tables as the Spark jobs, written independently from
-the contract of each step. Query-level SQL in the ``*_sql`` modules is built
+the stated rules of each step. Query-level SQL in the ``*_sql`` modules is built
 from them with ``with_ctes``; the test suite runs both engines and compares.
 """
 
