@@ -7,9 +7,12 @@ order-independent and idempotent, so batches may arrive in any order and a
 rerun of a batch changes nothing; the conformed employees columns are
 derived from the stored versions when read.
 
-Each merge writes a new table version (a folder per version) and reads the
-previous one; versions are never modified in place, so a failed merge
-leaves the last good version intact.
+The table is split into a fixed number of hash buckets of the person id and
+is copied on write by bucket: merge number N writes ``m=N/bucket=b`` for the
+buckets its batch touches and nothing else, and readers take, per bucket,
+the newest merge that committed it (Spark's ``_SUCCESS`` marker). A merge
+therefore reads and rewrites only the people that share a bucket with the
+batch, and a failed merge leaves every bucket at its last good copy.
 """
 
 from __future__ import annotations
@@ -17,53 +20,89 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talentscope.operators.conform import AS_OF, conform_employee_rows, newest_versions
+from talentscope.operators.conform import AS_OF, conform_employee_rows, newest_versions, version_order
+from talentscope.operators.latest import latest_per_key
 from talentscope.sources.feeds import WORKFORCE_FEED
 
 MERGE_COLUMNS = ["employee_id", "job_title", "department_name", "location_name", "base_salary",
                  "employment_status", "tenure_months"]
 
+# Buckets per table; fixed for the life of a table (the bucket of a person must not move).
+BUCKETS = 64
 
-def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Newest raw version per person over the stored versions and a new extract."""
-    incoming = batch.select(*WORKFORCE_FEED.fieldNames())
-    both = incoming if current is None else current.select(*WORKFORCE_FEED.fieldNames()).unionByName(incoming)
-    return newest_versions(both)
 
+def bucket_of(user: Column, buckets: int = BUCKETS) -> Column:
+    """Hash bucket of a person id (0 .. buckets - 1)."""
+    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
-def _versions(table_path: str) -> list[int]:
-    if not os.path.isdir(table_path):
+
+def _numbered(folder: str, prefix: str) -> list[int]:
+    if not os.path.isdir(folder):
         return []
-    out = []
-    for name in os.listdir(table_path):
-        if name.startswith("v=") and os.path.exists(os.path.join(table_path, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(int(name[len(prefix):]) for name in os.listdir(folder)
+                  if name.startswith(prefix) and name[len(prefix):].isdigit())
 
 
-def current_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of the stored raw versions, or None for a new table."""
-    versions = _versions(table_path)
-    if not versions:
-        return None
-    return spark.read.schema(WORKFORCE_FEED).parquet(os.path.join(table_path, f"v={versions[-1]}"))
+def _committed_merges(table_path: str) -> list[int]:
+    return [m for m in _numbered(table_path, "m=") if os.path.exists(os.path.join(table_path, f"m={m}", "_SUCCESS"))]
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
-    """Merge one extract into the table; returns the new version number."""
-    current = current_versions(spark, table_path)
-    merged = merge_versions(current, batch)
-    versions = _versions(table_path)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(os.path.join(table_path, f"v={version}"))
-    return version
+def bucket_paths(table_path: str) -> dict[int, str]:
+    """Folder of the newest committed copy of each bucket."""
+    out: dict[int, str] = {}
+    for m in _committed_merges(table_path):
+        folder = os.path.join(table_path, f"m={m}")
+        for b in _numbered(folder, "bucket="):
+            out[b] = os.path.join(folder, f"bucket={b}")
+    return out
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(WORKFORCE_FEED).parquet(*paths)
+
+
+def current_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored raw versions (newest copy of every bucket), or None for a new table."""
+    paths = bucket_paths(table_path)
+    return _read(spark, [paths[b] for b in sorted(paths)]) if paths else None
+
+
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = BUCKETS) -> int:
+    """Merge one extract into the table; returns the merge number (unchanged for an empty batch).
+
+    The batch is first reduced to its newest version per person (map-side
+    combined, so a person repeated many times costs one row per task), then
+    joined by union with the stored copies of the buckets it touches and
+    reduced again per (bucket, person) after one shuffle by bucket, which
+    also gives one output task per bucket.
+    """
+    fields = WORKFORCE_FEED.fieldNames()
+    incoming = newest_versions(batch.select(*fields)).withColumn("bucket", bucket_of(F.col("userId"), buckets))
+    # At most `buckets` small integers reach the driver.
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    done = _committed_merges(table_path)
+    if not touched:
+        return done[-1] if done else 0
+    stored = bucket_paths(table_path)
+    both = incoming
+    kept = [stored[b] for b in touched if b in stored]
+    if kept:
+        both = _read(spark, kept).withColumn("bucket", bucket_of(F.col("userId"), buckets)) \
+            .select(*incoming.columns).unionByName(incoming)
+    merged = latest_per_key(both.repartition(len(touched), "bucket"), ["bucket", "userId"], version_order(),
+                            fields)
+    number = max(_numbered(table_path, "m=") or [0]) + 1
+    merged.select(*fields, "bucket").write.mode("overwrite").partitionBy("bucket") \
+        .parquet(os.path.join(table_path, f"m={number}"))
+    return number
 
 
 def read_employees(spark: SparkSession, table_path: str, department_codes: DataFrame,
                    location_codes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Conformed employee columns of the current table version."""
+    """Conformed employee columns of the current table."""
     current = current_versions(spark, table_path)
     if current is None:
         current = spark.createDataFrame([], WORKFORCE_FEED)

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from talentscope.operators.conform import conform_learning, conform_reviews
 from talentscope.operators.features import latest_review
 from talentscope.sources.feeds import LEARNING_FEED, REVIEW_FEED, WORKFORCE_FEED
@@ -87,3 +89,26 @@ def test_employee_merge_is_order_independent_and_idempotent(spark):
         rows = employee_merge.read_employees(spark, table, codes, locations).collect()
         results.append(sorted((r.employee_id, r.job_title) for r in rows))
     assert results[0] == results[1] == results[2] == [("u1", "Lead Analyst"), ("u2", "Senior Engineer")]
+
+
+def test_employee_merge_rewrites_only_touched_buckets(spark):
+    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
+    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
+    people = [f"u{i}" for i in range(12)]
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+    first = [workforce_row(p, dt.date(2020, 1, 1), 1, "Analyst", i) for i, p in enumerate(people)]
+    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(first, WORKFORCE_FEED), buckets=4) == 1
+    # The same person many times over in one batch; only the newest row counts.
+    repeated = [workforce_row("u3", dt.date(2021, 1, 1), s, f"Lead {s}", s) for s in range(1, 30)]
+    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(repeated, WORKFORCE_FEED), buckets=4) == 2
+    bucket = spark.range(1).select(employee_merge.bucket_of(F.lit("u3"), 4)).first()[0]
+    written = sorted(n for n in os.listdir(os.path.join(table, "m=2")) if n.startswith("bucket="))
+    assert written == [f"bucket={bucket}"]
+    # A merge that never committed (no _SUCCESS marker) is not read.
+    os.makedirs(os.path.join(table, "m=3", f"bucket={bucket}"))
+    rows = employee_merge.read_employees(spark, table, codes, locations).collect()
+    titles = dict((r.employee_id, r.job_title) for r in rows)
+    assert len(rows) == 12 and titles["u3"] == "Lead 29"
+    assert all(titles[p] == "Analyst" for p in people if p != "u3")
+    empty = spark.createDataFrame([], WORKFORCE_FEED)
+    assert employee_merge.merge_batch(spark, table, empty, buckets=4) == 2
