@@ -61,3 +61,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), kind, uuid.uuid4().hex)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def folder_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder on the file system Spark writes to ([] when it does not exist).
+
+    Paths resolve as Spark's own reader and writer resolve them, so a folder
+    under a shared ``hdfs://`` or object-store checkpoint root is listed there
+    rather than on the driver's local disk.
+    """
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system Spark writes to."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))

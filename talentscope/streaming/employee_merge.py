@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from talentscope.operators.conform import AS_OF, conform_employee_rows, newest_versions, version_order
 from talentscope.operators.latest import latest_per_key
+from talentscope.session import folder_entries, path_exists
 from talentscope.sources.feeds import WORKFORCE_FEED
 
 MERGE_COLUMNS = ["employee_id", "job_title", "department_name", "location_name", "base_salary",
@@ -39,23 +40,22 @@ def bucket_of(user: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
-def _numbered(folder: str, prefix: str) -> list[int]:
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(name[len(prefix):]) for name in os.listdir(folder)
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(name[len(prefix):]) for name in folder_entries(spark, folder)
                   if name.startswith(prefix) and name[len(prefix):].isdigit())
 
 
-def _committed_merges(table_path: str) -> list[int]:
-    return [m for m in _numbered(table_path, "m=") if os.path.exists(os.path.join(table_path, f"m={m}", "_SUCCESS"))]
+def _committed_merges(spark: SparkSession, table_path: str) -> list[int]:
+    return [m for m in _numbered(spark, table_path, "m=")
+            if path_exists(spark, os.path.join(table_path, f"m={m}", "_SUCCESS"))]
 
 
-def bucket_paths(table_path: str) -> dict[int, str]:
+def bucket_paths(spark: SparkSession, table_path: str) -> dict[int, str]:
     """Folder of the newest committed copy of each bucket."""
     out: dict[int, str] = {}
-    for m in _committed_merges(table_path):
+    for m in _committed_merges(spark, table_path):
         folder = os.path.join(table_path, f"m={m}")
-        for b in _numbered(folder, "bucket="):
+        for b in _numbered(spark, folder, "bucket="):
             out[b] = os.path.join(folder, f"bucket={b}")
     return out
 
@@ -66,7 +66,7 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def current_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The stored raw versions (newest copy of every bucket), or None for a new table."""
-    paths = bucket_paths(table_path)
+    paths = bucket_paths(spark, table_path)
     return _read(spark, [paths[b] for b in sorted(paths)]) if paths else None
 
 
@@ -83,10 +83,10 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets:
     incoming = newest_versions(batch.select(*fields)).withColumn("bucket", bucket_of(F.col("userId"), buckets))
     # At most `buckets` small integers reach the driver.
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    done = _committed_merges(table_path)
+    done = _committed_merges(spark, table_path)
     if not touched:
         return done[-1] if done else 0
-    stored = bucket_paths(table_path)
+    stored = bucket_paths(spark, table_path)
     both = incoming
     kept = [stored[b] for b in touched if b in stored]
     if kept:
@@ -94,7 +94,7 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets:
             .select(*incoming.columns).unionByName(incoming)
     merged = latest_per_key(both.repartition(len(touched), "bucket"), ["bucket", "userId"], version_order(),
                             fields)
-    number = max(_numbered(table_path, "m=") or [0]) + 1
+    number = max(_numbered(spark, table_path, "m=") or [0]) + 1
     merged.select(*fields, "bucket").write.mode("overwrite").partitionBy("bucket") \
         .parquet(os.path.join(table_path, f"m={number}"))
     return number
