@@ -81,8 +81,9 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets:
     """
     fields = WORKFORCE_FEED.fieldNames()
     incoming = newest_versions(batch.select(*fields)).withColumn("bucket", bucket_of(F.col("userId"), buckets))
-    # At most `buckets` small integers reach the driver.
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    # Read from the batch's id column alone; at most `buckets` small integers reach the driver.
+    touched = sorted(r[0] for r in batch.select(bucket_of(F.col("userId"), buckets).alias("bucket"))
+                     .distinct().collect())
     done = _committed_merges(spark, table_path)
     if not touched:
         return done[-1] if done else 0
