@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.operators import features, labels
 from talentscope.plans.common import Workforce
+from talentscope.session import checkpoint_root
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,16 @@ def readiness_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_decile_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classification label, with the top tenth by score marked when it has no positives."""
-    return labels.top_decile_labels(_labels(spark, data_dir))
+    """Each classification label, with the top tenth by score marked when it has no positives.
+
+    Deciding which labels fall back needs their counts before the labels are
+    produced; the narrow label columns are checkpointed into the shared
+    checkpoint folder first, so both passes read them instead of computing
+    the feature table twice.
+    """
+    checkpoint_root(spark)
+    columns = ["employee_id", *[c for pair in labels.LABELS.values() for c in pair]]
+    return labels.top_decile_labels(_labels(spark, data_dir).select(*columns).checkpoint())
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
