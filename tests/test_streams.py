@@ -112,3 +112,15 @@ def test_employee_merge_rewrites_only_touched_buckets(spark):
     assert all(titles[p] == "Analyst" for p in people if p != "u3")
     empty = spark.createDataFrame([], WORKFORCE_FEED)
     assert employee_merge.merge_batch(spark, table, empty, buckets=4) == 2
+
+
+def test_employee_merge_accepts_a_uri_table_path(spark):
+    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
+    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
+    table = "file://" + os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+    older = [workforce_row("u1", dt.date(2020, 1, 1), 1, "Analyst", 1), workforce_row("u2", None, 1, "Engineer", 2)]
+    newer = [workforce_row("u1", dt.date(2023, 1, 1), 1, "Principal Analyst", 3)]
+    for rows in (newer, older):
+        employee_merge.merge_batch(spark, table, spark.createDataFrame(rows, WORKFORCE_FEED))
+    rows = employee_merge.read_employees(spark, table, codes, locations).collect()
+    assert sorted((r.employee_id, r.job_title) for r in rows) == [("u1", "Principal Analyst"), ("u2", "Engineer")]
