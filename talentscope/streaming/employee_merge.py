@@ -13,6 +13,8 @@ buckets its batch touches and nothing else, and readers take, per bucket,
 the newest merge that committed it (Spark's ``_SUCCESS`` marker). A merge
 therefore reads and rewrites only the people that share a bucket with the
 batch, and a failed merge leaves every bucket at its last good copy.
+``compact`` writes the whole table once as ``full=N``; readers start from
+the newest full copy, so older merge folders are no longer listed.
 """
 
 from __future__ import annotations
@@ -45,21 +47,40 @@ def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
                   if name.startswith(prefix) and name[len(prefix):].isdigit())
 
 
-def _committed_merges(spark: SparkSession, table_path: str) -> list[int]:
-    return [m for m in _numbered(spark, table_path, "m=")
-            if path_exists(spark, os.path.join(table_path, f"m={m}", "_SUCCESS"))]
+def _is_committed(spark: SparkSession, table_path: str, name: str) -> bool:
+    return path_exists(spark, os.path.join(table_path, name, "_SUCCESS"))
+
+
+def _last_committed(spark: SparkSession, table_path: str) -> int:
+    """Number of the newest committed merge or full copy (0 for a new table)."""
+    numbers = [(n, f"{prefix}{n}") for prefix in ("m=", "full=") for n in _numbered(spark, table_path, prefix)]
+    return max((n for n, name in numbers if _is_committed(spark, table_path, name)), default=0)
 
 
 def bucket_paths(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Folder of the newest committed copy of each bucket."""
+    """Folder of the newest committed copy of each bucket.
+
+    Reading starts from the newest committed full copy (see ``compact``) and
+    overlays the merges numbered after it, so merges older than a full copy
+    are neither listed nor read.
+    """
     out: dict[int, str] = {}
-    for m in _committed_merges(spark, table_path):
-        folder = os.path.join(table_path, f"m={m}")
+    fulls = [n for n in _numbered(spark, table_path, "full=") if _is_committed(spark, table_path, f"full={n}")]
+    start = fulls[-1] if fulls else 0
+    folders = [f"full={start}"] if fulls else []
+    folders += [f"m={m}" for m in _numbered(spark, table_path, "m=")
+                if m > start and _is_committed(spark, table_path, f"m={m}")]
+    for name in folders:
+        folder = os.path.join(table_path, name)
         for b in _numbered(spark, folder, "bucket="):
             out[b] = os.path.join(folder, f"bucket={b}")
     return out
 
 
+def _next_number(spark: SparkSession, table_path: str) -> int:
+    return max(_numbered(spark, table_path, "m=") + _numbered(spark, table_path, "full=") or [0]) + 1
+
+
 def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(WORKFORCE_FEED).parquet(*paths)
 
@@ -84,9 +105,8 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets:
     # Read from the batch's id column alone; at most `buckets` small integers reach the driver.
     touched = sorted(r[0] for r in batch.select(bucket_of(F.col("userId"), buckets).alias("bucket"))
                      .distinct().collect())
-    done = _committed_merges(spark, table_path)
     if not touched:
-        return done[-1] if done else 0
+        return _last_committed(spark, table_path)
     stored = bucket_paths(spark, table_path)
     both = incoming
     kept = [stored[b] for b in touched if b in stored]
@@ -95,12 +115,30 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets:
             .select(*incoming.columns).unionByName(incoming)
     merged = latest_per_key(both.repartition(len(touched), "bucket"), ["bucket", "userId"], version_order(),
                             fields)
-    number = max(_numbered(spark, table_path, "m=") or [0]) + 1
+    number = _next_number(spark, table_path)
     merged.select(*fields, "bucket").write.mode("overwrite").partitionBy("bucket") \
         .parquet(os.path.join(table_path, f"m={number}"))
     return number
 
 
+def compact(spark: SparkSession, table_path: str, buckets: int = BUCKETS) -> int:
+    """Write the current table as one full copy (``full=N``); returns N (0 for a new table).
+
+    Readers then start from this copy, so the listing work of a read stays
+    bounded however many merges came before; the folders numbered below the
+    newest committed full copy are no longer read, and the table's owner may
+    remove them. Run it between merges, not during one.
+    """
+    paths = bucket_paths(spark, table_path)
+    if not paths:
+        return 0
+    rows = _read(spark, [paths[b] for b in sorted(paths)]).withColumn("bucket", bucket_of(F.col("userId"), buckets))
+    number = _next_number(spark, table_path)
+    rows.repartition(len(paths), "bucket").write.mode("overwrite").partitionBy("bucket") \
+        .parquet(os.path.join(table_path, f"full={number}"))
+    return number
+
+
 def read_employees(spark: SparkSession, table_path: str, department_codes: DataFrame,
                    location_codes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Conformed employee columns of the current table."""

@@ -124,3 +124,24 @@ def test_employee_merge_accepts_a_uri_table_path(spark):
         employee_merge.merge_batch(spark, table, spark.createDataFrame(rows, WORKFORCE_FEED))
     rows = employee_merge.read_employees(spark, table, codes, locations).collect()
     assert sorted((r.employee_id, r.job_title) for r in rows) == [("u1", "Principal Analyst"), ("u2", "Engineer")]
+
+
+def test_employee_merge_reads_from_the_newest_full_copy(spark):
+    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
+    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+    assert employee_merge.compact(spark, table) == 0
+    first = [workforce_row(f"u{i}", dt.date(2020, 1, 1), 1, "Analyst", i) for i in range(6)]
+    employee_merge.merge_batch(spark, table, spark.createDataFrame(first, WORKFORCE_FEED))
+    employee_merge.merge_batch(spark, table, spark.createDataFrame(
+        [workforce_row("u1", dt.date(2021, 1, 1), 1, "Lead", 7)], WORKFORCE_FEED))
+    before = sorted(map(tuple, employee_merge.read_employees(spark, table, codes, locations).collect()))
+    assert employee_merge.compact(spark, table) == 3
+    assert sorted(map(tuple, employee_merge.read_employees(spark, table, codes, locations).collect())) == before
+    # An older version arriving after compaction does not win; a newer one does.
+    late = [workforce_row("u1", dt.date(2020, 6, 1), 1, "Old", 8), workforce_row("u2", dt.date(2022, 1, 1), 1, "Head", 9)]
+    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(late, WORKFORCE_FEED)) == 4
+    titles = dict((r.employee_id, r.job_title) for r in
+                  employee_merge.read_employees(spark, table, codes, locations).collect())
+    assert titles["u1"] == "Lead" and titles["u2"] == "Head" and len(titles) == 6
+    assert all(("/full=3/" in p) or ("/m=4/" in p) for p in employee_merge.bucket_paths(spark, table).values())
