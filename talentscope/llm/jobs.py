@@ -52,7 +52,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes, what repeated passages took from it, and a digest of the rest."""
-    docs = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    docs = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -251,7 +251,9 @@ def repeats_in(texts: np.ndarray, before: np.ndarray, after: np.ndarray, first:
             continue
         window = right.classes(LENGTH - offset)[rows] * np.int64(len(first) + 1) + left.classes(offset)[rows]
         order = np.lexsort((first[rows], window))
-        again = rows[order[1:][window[order][1:] == window[order][:-1]]]
+        new = np.append(True, np.diff(window[order]) != 0)
+        place = first[rows][order]
+        again = rows[order[place > place[new][np.cumsum(new) - 1]]]
         low[again] = np.minimum(low[again], offset)
         high[again] = offset
     return low, high
@@ -269,10 +271,11 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Places in the order of the corpus; of each text, the first place is the one that may stay.
         order = np.lexsort((positions, docs))
         docs, positions, which = docs[order], positions[order], which[order]
+        place = np.cumsum(np.append(False, (np.diff(docs) != 0) | (np.diff(positions) != 0)))
         first = np.full(len(texts), len(which))
-        np.minimum.at(first, which, np.arange(len(which)))
+        np.minimum.at(first, which, place)
         low, high = repeats_in(texts, before, after, first)
-        later = first[which] < np.arange(len(which))
+        later = first[which] < place
         least = np.where(later, np.maximum(0, LENGTH - after[which]), low[which])
         most = np.where(later, np.minimum(BEFORE, before[which]), high[which])
         found = most >= least
@@ -338,19 +341,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left = F.pandas_udf(without_repeats, "kept binary, kept_text string, n_removed long, "
                                          "spans array<struct<start:int,stop:int>>")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed, _ = with_document_key(docs.drop("kept", "kept_text", "n_removed", "spans"), id_col, text_col, "_key")
-    texts = keyed.select(F.col("_key").alias("key"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
-    chosen = texts.mapInArrow(choose(n), "bucket int, hashes array<long>, docs array<long>, positions array<int>")
+    texts, _ = with_document_key(docs.drop("kept", "kept_text", "n_removed", "spans"), id_col, text_col, "_key")
+    data = F.coalesce(text_col, F.lit("")).cast("binary").alias("data")
+    chosen = texts.select(F.col("_key").alias("key"), data) \
+        .mapInArrow(choose(n), "bucket int, hashes array<long>, docs array<long>, positions array<int>")
     shared = chosen.repartition(n, "bucket").sortWithinPartitions("bucket") \
-        .mapInArrow(keep_shared, "doc long, positions array<int>") \
-        .groupBy("doc").agg(F.flatten(F.collect_list("positions")).alias("positions"))
-    # A left join here and below, so that both read the same shuffled copy of the texts.
-    around = texts.join(shared, texts["key"] == shared["doc"], "left").select("key", "data", "positions") \
+        .mapInArrow(keep_shared, "_doc long, _positions array<int>") \
+        .groupBy("_doc").agg(F.flatten(F.collect_list("_positions")).alias("_positions"))
+    # Both joins keep all rows and need all columns ("rest" is there for that), so one shuffle of the texts serves both.
+    rest = F.struct(*(c for c in texts.columns if c not in (text_col, "_key")), F.lit(0)).alias("rest")
+    around = texts.join(shared, F.col("_key") == F.col("_doc"), "left") \
+        .select(F.col("_key").alias("key"), data, F.col("_positions").alias("positions"), rest) \
         .mapInArrow(surroundings(n), "bucket int, texts binary, before array<short>, after array<short>, "
                                      "docs array<long>, positions array<int>, which array<int>")
     repeats = around.repartition(n, "bucket").sortWithinPartitions("bucket") \
-        .mapInArrow(find_repeats, "doc long, start int, stop int") \
-        .groupBy("doc").agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
-    return keyed.join(repeats, keyed["_key"] == repeats["doc"], "left") \
-        .withColumn("_left", left(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), "_starts", "_stops")) \
-        .select(*(c for c in keyed.columns if c != "_key"), "_left.*")
+        .mapInArrow(find_repeats, "_doc long, _start int, _stop int") \
+        .groupBy("_doc").agg(F.collect_list("_start").alias("_starts"), F.collect_list("_stop").alias("_stops"))
+    return texts.join(repeats, F.col("_key") == F.col("_doc"), "left") \
+        .withColumn("_left", left(data, "_starts", "_stops")) \
+        .select(*(c for c in texts.columns if c != "_key"), "_left.*")
