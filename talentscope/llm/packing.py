@@ -87,7 +87,7 @@ def pack_block(ids: np.ndarray, offsets: np.ndarray, docs: list[int | None], sta
                                       names=[part.split()[0] for part in SCHEMA.split(", ")])
 
 
-def pack_stream(width: int, block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def pack_stream(width: int, block: int, encode: Callable[[], Callable[[str], np.ndarray]] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, int | None, int]] = []
         waiting = 0
@@ -96,14 +96,14 @@ def pack_stream(width: int, block: int) -> Callable[[Iterator[pa.RecordBatch]],
             return pack_block(np.concatenate([h[0] for h in held]), np.cumsum([0, *(len(h[0]) for h in held)]),
                               [h[1] for h in held], np.array([h[2] for h in held]), width)
 
+        coder = encode() if encode else None
         for batch in batches:
-            lists = batch.column("ids")
-            offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-            for doc, a, b in zip(batch.column("doc").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+            for doc, value in zip(batch.column("doc").to_pylist(), batch.column("value")):
+                ids = coder(value.as_py() or "") if coder else (value.values.to_numpy() if value.is_valid else np.empty(0))
                 # A document longer than a block is cut at whole rows.
-                for at in range(a, b, block):
-                    part = values[at:min(b, at + block)]
-                    held.append((part.copy(), doc, at - a))
+                for at in range(0, len(ids), block):
+                    part = ids[at:at + block].astype(np.uint32)
+                    held.append((part, doc, at))
                     waiting += len(part)
                     if waiting >= block:
                         yield packed()
@@ -114,8 +114,8 @@ def pack_stream(width: int, block: int) -> Callable[[Iterator[pa.RecordBatch]],
     return work
 
 
-def pack_documents(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", width: int = ROW_TOKENS,
-                   block: int = BLOCK_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", tokens_col: str = "ids", width: int = ROW_TOKENS,
+                   block: int = BLOCK_TOKENS, encode: Callable[[], Callable[[str], np.ndarray]] | None = None) -> DataFrame:
     """Pack the token ids of all documents into rows of ``width``; one row of the result is one row of the matrix.
 
     ``tokens`` holds ``width`` little-endian unsigned 32-bit ids, zeros after
@@ -127,10 +127,11 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids"
     Rows are packed where they are read, ``block`` tokens at a time, so
     documents don't move between machines. Documents without tokens (null or
     empty) have no segment; repeated rows are packed as often as they occur; a
-    missing id stays null. ``block`` is a multiple of ``width``.
+    missing id stays null. ``tokens_col`` holds arrays of ids, or texts if
+    ``encode`` is given; called in a task, it returns what turns a text into ids.
     """
-    return docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids")) \
-        .mapInArrow(pack_stream(width, max(width, block // width * width)), SCHEMA)
+    return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(tokens_col).alias("value")) \
+        .mapInArrow(pack_stream(width, max(width, block // width * width), encode), SCHEMA)
 
 
 def matrix(rows: list[bytes]) -> np.ndarray:
