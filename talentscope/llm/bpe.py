@@ -16,15 +16,20 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
 #: Letters that form a piece of their own after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: The same pieces as a pattern, for libraries that take one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_PIECES = 1 << 20
+#: Pieces whose merges a worker remembers, twice at most.
+_CACHED_PIECES = 1 << 17
+#: Documents that a worker has in memory as text and tokens at once.
+_AT_ONCE = 256
 #: White space by Unicode: these ranges of code points.
 _WHITE = ((9, 13), (32, 32), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A), (0x2028, 0x2029),
           (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000))
@@ -87,6 +92,7 @@ class Vocabulary:
         self.data = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self._merged: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     @classmethod
     def parse(cls, lines: Iterable[str]) -> Vocabulary:
@@ -143,10 +149,12 @@ class Vocabulary:
 
     def _learn(self, pieces: list[str]) -> None:
         if len(self._merged) > _CACHED_PIECES:
-            self._merged.clear()
+            # What is still in use comes over from the pieces before.
+            self._earlier, self._merged = self._merged, {}
         for piece in set(pieces):
             if piece not in self._merged:
-                self._merged[piece] = np.array(self.merge(piece.encode("utf-8")), np.int32).tobytes()
+                self._merged[piece] = self._earlier.get(piece) or \
+                    np.array(self.merge(piece.encode("utf-8")), np.int32).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; strings of special tokens are ordinary text."""
@@ -190,19 +198,6 @@ class SharedVocabulary:
         return _open[self.path]
 
 
-def encode(text: Column, shared: SharedVocabulary) -> Column:
-    """Column of a text's tokens: a struct of ``ids`` and ``ends``, their ends in the text's UTF-8 bytes."""
-    @F.pandas_udf("ids array<int>, ends array<int>")
-    def tokens(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = shared.open()
-        for texts in parts:
-            ids = [vocabulary.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "ends": pd.Series([vocabulary.ends(i).astype(np.int32) for i in ids], dtype=object)})
-
-    return tokens(text)
-
-
 def decode(ids: Column, shared: SharedVocabulary) -> Column:
     """Column of the bytes that arrays of token ids stand for; null gives null."""
     @F.pandas_udf("binary")
@@ -214,8 +209,31 @@ def decode(ids: Column, shared: SharedVocabulary) -> Column:
     return data(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` and ``ends`` to every row; null and empty texts have no tokens. Columns of these names are replaced."""
+def encode_documents(docs: DataFrame, vocabulary_path: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Add to every row ``ids``, its tokens, and ``ends``, where each ends in the text's UTF-8 bytes.
+
+    With ``decoded``, the bytes that the ids stand for are added under that
+    name, so that a round trip can be checked. Null and empty texts have no
+    tokens. Repeated rows and other columns stay; columns of the new names are
+    replaced.
+    """
     shared = SharedVocabulary(docs.sparkSession, vocabulary_path)
-    return docs.withColumn("_tokens", encode(F.col(text_col), shared)) \
-        .withColumn("ids", F.col("_tokens.ids")).withColumn("ends", F.col("_tokens.ends")).drop("_tokens")
+    added = {"ids": pa.list_(pa.int32()), "ends": pa.list_(pa.int32())} | ({"decoded": pa.binary()} if decoded else {})
+    kept = docs.drop(*added)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.open()
+        for batch in batches:
+            for at in range(0, batch.num_rows, _AT_ONCE):
+                part = batch.slice(at, _AT_ONCE)
+                ids = [vocabulary.encode(t) for t in part.column(text_col).to_pylist()]
+                values = {"ids": ids, "ends": [vocabulary.ends(i).astype(np.int32) for i in ids]}
+                if decoded:
+                    values["decoded"] = [vocabulary.decode(i) for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(values[name], kind) for name, kind in added.items())],
+                    names=[*part.schema.names, *added])
+
+    schema = StructType(kept.schema.fields + [StructField("ids", ArrayType(IntegerType())), StructField("ends", ArrayType(IntegerType()))]
+                        + ([StructField("decoded", BinaryType())] if decoded else []))
+    return kept.mapInArrow(rows, schema)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.llm.bpe import PATTERN, SharedVocabulary, decode, encode_documents
+from talentscope.llm.bpe import PATTERN, SharedVocabulary, encode_documents
 from talentscope.llm.mixing import mix_sources
 from talentscope.llm.near_duplicates import near_duplicate_groups
 from talentscope.llm.packing import pack_documents
@@ -66,29 +66,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, a digest of their ids, and a digest of what they decode to."""
-    path = vocabulary_path()
-    tokens = encode_documents(read_table(spark, data_dir, "documents"), path)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = encode_documents(docs, vocabulary_path(), decoded=True)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("ids"), SharedVocabulary(spark, path)), 256).alias("decoded_sha256"))
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def token_ids(text: Column, vocabulary: SharedVocabulary) -> Column:
-    """Token ids by the tiktoken library; null texts have none."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        import tiktoken
-
-        coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.open().ranks, special_tokens={})
-        return pd.Series([coder.encode_to_numpy(t or "").astype(np.int32) for t in texts], dtype=object)
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, encoded by the tiktoken library, as rows of token ids of equal length, ready for training."""
+    vocabulary = SharedVocabulary(spark, vocabulary_path())
 
-    return ids(text)
+    def coder() -> Callable[[str], np.ndarray]:
+        import tiktoken
 
+        return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.open().ranks,
+                                 special_tokens={}).encode_to_numpy
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as rows of token ids of equal length, ready to be written for training."""
-    ids = token_ids(F.col("text"), SharedVocabulary(spark, vocabulary_path()))
-    return pack_documents(read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")))
+    return pack_documents(read_table(spark, data_dir, "documents"), tokens_col="text", encode=coder)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
