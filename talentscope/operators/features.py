@@ -58,8 +58,9 @@ def active_employees(employees: DataFrame) -> DataFrame:
 
 
 def review_order() -> list:
-    """Greater is more recent: review date (NULL lowest), then numeric review id."""
-    return [F.col("review_date").isNotNull(), F.col("review_date"), F.col("review_id").cast("bigint")]
+    """Greater is more recent: review date (NULL lowest), then numeric review id, then the id as text."""
+    return [F.col("review_date").isNotNull(), F.col("review_date"), F.col("review_id").try_cast("bigint"),
+            F.col("review_id").cast("string")]
 
 
 def latest_review(reviews: DataFrame) -> DataFrame:

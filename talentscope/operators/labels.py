@@ -203,7 +203,7 @@ def nearest_review(pay: DataFrame, reviews: DataFrame, days: int = REVIEW_MATCH_
     bucket = lambda d: F.floor(F.unix_date(d) / F.lit(days)).cast("bigint")
     r = reviews.filter(F.col("employee_id").isNotNull() & F.col("review_date").isNotNull()).select(
         F.col("employee_id").alias("_emp"), F.col("review_date").alias("_rdate"),
-        F.col("review_id").cast("bigint").alias("_rid"), F.col("overall_rating").alias("_rating"),
+        F.col("review_id").try_cast("bigint").alias("_rid"), F.col("overall_rating").alias("_rating"),
         bucket(F.col("review_date")).alias("_bucket"))
     p = pay.select("comp_id", "employee_id", "effective_date",
                    F.explode(F.array(*[bucket(F.col("effective_date")) + F.lit(k) for k in (-1, 0, 1)])).alias("_bucket"))

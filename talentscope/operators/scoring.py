@@ -56,14 +56,14 @@ def scoring_inputs(master: DataFrame) -> DataFrame:
 def adjusted_scores(inputs: DataFrame) -> DataFrame:
     """Normalise base scores and adjust readiness and risk.
 
-    ``inputs`` carries base_potential (0-1, capped at 1), base_readiness
+    ``inputs`` carries base_potential (0-1, capped at 1; 0.5 if NULL), base_readiness
     (0-100; a value <= 1 is read as a share) and base_risk (clamped to 0-1),
     with performance_rating, engagement_score, months_in_current_role,
     tenure_months and total_learning_hours. Adds potential_probability,
     readiness_adjusted and risk_adjusted.
     """
     p_raw, b_raw, k_raw = F.col("base_potential"), F.col("base_readiness"), F.col("base_risk")
-    p = F.coalesce(F.least(F.lit(1.0), p_raw), F.lit(0.5))
+    p = F.when(p_raw.isNull(), 0.5).otherwise(F.least(F.lit(1.0), p_raw))
     b = F.when(b_raw <= 1, b_raw * 100).otherwise(b_raw)
     k = clamp(k_raw, 0.0, 1.0)
     r, e, m = F.col("performance_rating"), F.col("engagement_score"), F.col("months_in_current_role")

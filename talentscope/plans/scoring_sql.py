@@ -3,7 +3,7 @@
 from talentscope.plans.base_sql import WITH_LABELS, with_ctes
 
 ADJUSTED = """
-SELECT l.employee_id, coalesce(least(1.0, l.potential_score), 0.5) AS potential_probability,
+SELECT l.employee_id, CASE WHEN l.potential_score IS NULL THEN 0.5 ELSE least(1.0, l.potential_score) END AS potential_probability,
   least(greatest(CASE WHEN l.readiness_score <= 1 THEN l.readiness_score * 100 ELSE l.readiness_score END
                  + 8 * (en.performance_rating - 3) + least(10.0, m.total_learning_hours / 5.0)
                  + CASE WHEN m.months_in_current_role < 12 THEN -5 WHEN m.months_in_current_role < 24 THEN 5

@@ -138,13 +138,18 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform_columns(found, name)
 
 
+#: Feeds that not every company delivers.
+OPTIONAL_FEEDS = ("goal_plan", "pay_history")
+
+
 class Feeds:
     """Lazy access to all inputs of one data folder.
 
     ``Feeds(spark, dir).workforce_feed`` returns the DataFrame of that feed;
     each attribute builds a fresh scan, which is cheap because nothing is read
-    until an action runs. A feed whose files are missing reads as an empty
-    frame with the declared schema, so downstream tables keep their schema.
+    until an action runs. Goals and pay changes may be absent and then read as
+    an empty frame with the declared schema; any other missing feed is an
+    error, so that a mistyped folder never empties a table.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -152,10 +157,12 @@ class Feeds:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in FEED_SCHEMAS:
+        if name in OPTIONAL_FEEDS:
             frame, _ = first_available([lambda: read_feed(self.spark, self.data_dir, name),
                                         lambda: self.spark.createDataFrame([], FEED_SCHEMAS[name])])
             return frame
+        if name in FEED_SCHEMAS:
+            return read_feed(self.spark, self.data_dir, name)
         raise AttributeError(name)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,17 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
                 key: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as ``schema.table`` (overwrite, schema replaced) and read it back.
 
-    With ``key`` the written files are checked before the table is declared:
-    a NULL or repeated key raises KeyViolation and the table is not
-    registered; otherwise the key is recorded as the table's primary key in
-    its properties.
+    Each write goes to a folder of its own, and the table points to it once it
+    is complete and checked. With ``key``, a NULL or repeated key raises
+    KeyViolation and the table keeps its previous rows; otherwise the key is
+    recorded as the table's primary key in its properties. Folders of earlier
+    writes stay for the table's owner to remove.
     """
     spark = df.sparkSession
     ensure_schema(spark, schema)
     name = f"`{schema}`.`{table}`"
-    path = table_location(spark, schema, table)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = os.path.join(table_location(spark, schema, table), uuid.uuid4().hex)
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

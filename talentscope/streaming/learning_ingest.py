@@ -25,8 +25,9 @@ from talentscope.sources.feeds import LEARNING_FEED
 
 
 def raw_row_key(columns: list[str]) -> F.Column:
-    """Identity of a raw feed row: SHA-256 of all its columns as JSON (NULLs included)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+    """Identity of a raw feed row: SHA-256 of all its columns as JSON (NULLs included, timestamps to the microsecond)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def learning_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
