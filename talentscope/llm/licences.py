@@ -13,11 +13,15 @@ SPELLINGS = (("licence", "license"), ("sub-?licens", "sublicens"), ("acknowledge
              ("merchantibility", "merchantability"), ("non-?infringement", "noninfringement"), ("organis", "organiz"),
              ("per cent", "percent"), ("utilis", "utiliz"), ("whilst", "while"), ("wilful", "willful"),
              ("https?://", ""), ("copyright (owner|holder)", "copyright holder"))
+#: Lines that name the owner, after marks of a comment or list. Lines of a licence's own that happen to begin with
+#: "copyright", as in "copyright holders", stay.
+OWNER_LINES = (r"(?m)^[ \t#*/;%.-]*+(?:(?:copyright\b(?!\s+(?:and|conditions|holders?|interests?|laws?|licen[cs]es?|notices?|or"
+               r"|owners?|statements?)\b)|\(c\)|©).*|all rights reserved[ \t#*/;%.-]*+)$")
 
 
 def normalised(text: Column) -> Column:
     """Lower case without copyright lines, with one spelling, and words parted by single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$|^\W*all rights reserved\W*$", " ")
+    plain = F.regexp_replace(F.lower(text), OWNER_LINES, " ")
     for pattern, written in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, written)
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -177,6 +178,17 @@ def test_licences_match_whole_texts_only(spark):
     assert {r.id: r.licence for r in rows} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
 
 
+def test_licences_with_other_line_breaks_or_text_before_the_owner(spark):
+    """The texts are made up for this test."""
+    text = licences.LICENCE_TEXTS["MIT"]
+    rewrapped = re.sub(r"\s+(copyright|\(c\))", r"\n\1", re.sub(r"\s+", " ", text), flags=re.I)
+    foreign = "Пример текста\n" * 20_000
+    made_up = [(1, "# Copyright The Authors\n# All rights reserved.\n" + rewrapped), (2, "Пример\nCopyright 2020 A\n" + text),
+               (3, foreign + "(c) 2020 A\n" + text), (4, foreign)]
+    rows = licences.scan_licences(spark.createDataFrame(made_up, "id int, text string"), licences.known_licences(spark)).collect()
+    assert {r.id: r.licence for r in rows} == {1: "MIT", 2: None, 3: None, 4: None}
+
+
 def test_tool_calls(spark):
     """The calls are made up for this test."""
     calls = [(1, 1, "b", "add", '{"y": 2, "x": 1}', ["a"], None), (1, 2, "a", "add", '{"x": "1"}', [], None),
