@@ -42,7 +42,7 @@ def clamp(c: Column, low: float, high: float) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.least(F.greatest(c, F.lit(low)), F.lit(high)))
 
 
-def kept_in_order(candidates: Sequence[tuple[Column, str]], limit: int) -> Column:
+def kept_in_order(candidates: Sequence[tuple[Column, str | Column]], limit: int) -> Column:
     """Array of the texts whose condition holds, in order, at most ``limit``.
 
     Used for factor lists: ``slice(filter(array(when(c1, t1), ...), notnull), 1, n)``.

@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -100,7 +101,8 @@ def pipeline(n_features: int, est) -> Pipeline:
 
 def positional(aligned: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rename aligned feature columns to their positional input names."""
-    return aligned.select(*keep, *[F.col(f"`{n}`").alias(s) for n, s in zip(names, safe_names(len(names)))])
+    rows, at = prep.by_position(aligned)
+    return rows.select(*[F.col(at[k]).alias(k) for k in keep], *[F.col(at[n]).alias(s) for n, s in zip(names, safe_names(len(names)))])
 
 
 def positive_probability() -> F.Column:
@@ -177,6 +179,19 @@ def fit(train: DataFrame, n_features: int, kind: str, **params) -> PipelineModel
     return pipeline(n_features, estimator(kind, **params)).fit(train)
 
 
+def out_of_fold(data: DataFrame, n_features: int, kind: str, folds: int, **params) -> DataFrame:
+    """Class-1 probability (``score``) of every row from a model fitted on the other folds.
+
+    ``data`` holds employee_id, positional inputs, label and ``fold`` (0 to ``folds`` - 1).
+    """
+    parts = []
+    for k in range(folds):
+        balanced, _ = prep.oversample(data.where(F.col("fold") != k), "label")
+        scored = fit(balanced.drop("_copy"), n_features, kind, **params).transform(data.where(F.col("fold") == k))
+        parts.append(scored.select("employee_id", "label", "fold", positive_probability().alias("score")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def train_classifier(name: str, kind: str, matrix: DataFrame, features: list[str], one_hot: list,
                      split: DataFrame, **params) -> TrainingResult:
     """Fit a classifier on the train split (balanced when needed) and score the test split.

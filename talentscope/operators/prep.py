@@ -46,10 +46,18 @@ def numeric_matrix(master: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
     return master.select("employee_id", *[clean_double(F.col(f)).alias(f) for f in features])
 
 
+def by_position(wide: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The table with numbered columns, and the number of each name: names may differ in case alone or hold dots."""
+    numbered = [f"_c{i}" for i in range(len(wide.columns))]
+    return wide.toDF(*numbered), dict(zip(wide.columns, numbered))
+
+
 def to_long(wide: DataFrame, features: Sequence[str], name: str = "feature", value: str = "value",
             ids: Sequence[str] = ("employee_id",)) -> DataFrame:
     """Unpivot feature columns into (ids..., feature, value) rows."""
-    return wide.unpivot(list(ids), list(features), name, value)
+    rows, at = by_position(wide)
+    structs = [F.struct(F.lit(f).alias(name), F.col(at[f]).alias(value)) for f in features]
+    return rows.select(*[F.col(at[i]).alias(i) for i in ids], F.explode(F.array(*structs)).alias("_r")).select(*ids, "_r.*")
 
 
 def _single_row_to_rows(row_df: DataFrame, features: Sequence[str], fields: dict[str, str]) -> DataFrame:
@@ -169,16 +177,17 @@ def model_matrix(master: DataFrame, values: list[tuple[str, str]]) -> DataFrame:
 
 def align(wide: DataFrame, names: Sequence[str], keep: Sequence[str] = ("employee_id",)) -> DataFrame:
     """Columns of ``names`` in that order; missing ones 0.0, extras dropped."""
-    present = set(wide.columns)
-    cols = [clean_double(F.col(n)).alias(n) if n in present else F.lit(0.0).alias(n) for n in names]
-    return wide.select(*[F.col(k) for k in keep], *cols)
+    rows, at = by_position(wide)
+    cols = [(clean_double(F.col(at[n])) if n in at else F.lit(0.0)).alias(n) for n in names]
+    return rows.select(*[F.col(at[k]).alias(k) for k in keep], *cols)
 
 
 def align_long(aligned: DataFrame, names: Sequence[str]) -> DataFrame:
     """(employee_id, position, feature, value) rows of an aligned matrix."""
-    structs = [F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("feature"), F.col(f"`{n}`").alias("value"))
+    rows, at = by_position(aligned)
+    structs = [F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("feature"), F.col(at[n]).alias("value"))
                for i, n in enumerate(names)]
-    return aligned.select("employee_id", F.explode(F.array(*structs)).alias("_r")).select(
+    return rows.select(F.col(at["employee_id"]).alias("employee_id"), F.explode(F.array(*structs)).alias("_r")).select(
         "employee_id", "_r.position", "_r.feature", "_r.value")
 
 

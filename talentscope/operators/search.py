@@ -1,0 +1,80 @@
+"""Random search over model settings, each judged by cross-validation.
+
+The loss is the log loss of a classifier and the mean squared error of a
+regressor, averaged over the folds. Boosted trees are grown one after another,
+so a fit with many rounds contains the fits with fewer: settings that differ
+only in their number of rounds share one fit for each fold.
+"""
+
+from __future__ import annotations
+
+import random
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from talentscope.operators import models
+
+BOOSTED = ("gbt", "gbt_regressor")
+#: Numbers of rounds tried with each form of boosted trees.
+ROUNDS_PER_FORM = 5
+# Lowest and highest number of boosting rounds and of trees in a forest.
+BOOSTING_ROUNDS = (10, 60)
+FOREST_TREES = (20, 100)
+
+
+def draw_settings(kind: str, trials: int, rng: random.Random) -> list[dict]:
+    """``trials`` random settings of one kind of model."""
+    if kind in BOOSTED:
+        forms = [{"maxDepth": rng.randint(3, 6), "stepSize": round(10 ** rng.uniform(-1.3, -0.5), 4),
+                  "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)} for _ in range(-(-trials // ROUNDS_PER_FORM))]
+        return [{"maxIter": rng.randint(*BOOSTING_ROUNDS), **forms[i // ROUNDS_PER_FORM]} for i in range(trials)]
+    if kind == "rf":
+        return [{"numTrees": rng.randint(*FOREST_TREES), "maxDepth": rng.randint(3, 10),
+                 "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)} for _ in range(trials)]
+    return [{"regParam": round(10 ** rng.uniform(-4, 0), 5), "elasticNetParam": round(rng.uniform(0, 1), 3)}
+            for _ in range(trials)]
+
+
+def _shared_fits(kind: str, settings: list[dict]) -> Iterator[list[int]]:
+    """Positions of the settings that one fit can judge together."""
+    groups: dict = {}
+    for i, s in enumerate(settings):
+        groups.setdefault(tuple(v for k, v in s.items() if k != "maxIter") if kind in BOOSTED else i, []).append(i)
+    yield from groups.values()
+
+
+def fold_losses(kind: str, settings: list[dict], train: DataFrame, test: DataFrame) -> list[float]:
+    """Losses on ``test`` of settings that share one fit on ``train`` (both hold ``features`` and ``label``)."""
+    if kind not in BOOSTED:
+        judge = MulticlassClassificationEvaluator(metricName="logLoss", labelCol="label")
+        return [judge.evaluate(models.estimator(kind, **s).fit(train).transform(test)) for s in settings]
+    rounds = [s["maxIter"] for s in settings]
+    fitted = models.estimator(kind, **{**settings[0], "maxIter": max(rounds)}).fit(train)
+    if kind == "gbt_regressor":
+        losses = fitted.evaluateEachIteration(test, "squared")
+    else:
+        losses = [loss / 2 for loss in fitted.evaluateEachIteration(test)]  # Spark reports twice the log loss
+    return [losses[r - 1] for r in rounds]
+
+
+def cross_validate(kind: str, settings: list[dict], data: DataFrame, folds: int, pool: ThreadPoolExecutor) -> list:
+    """Start all fits of the settings; returns (positions, future of their losses) for each fit.
+
+    ``data`` holds ``features``, ``label`` and ``fold`` (0 to ``folds`` - 1).
+    """
+    parts = [(data.where(F.col("fold") != k), data.where(F.col("fold") == k)) for k in range(folds)]
+    return [(group, pool.submit(fold_losses, kind, [settings[i] for i in group], train, test))
+            for group in _shared_fits(kind, settings) for train, test in parts]
+
+
+def mean_losses(n: int, folds: int, fits: list) -> list[float]:
+    """The loss of each of ``n`` settings, averaged over the folds."""
+    total = [0.0] * n
+    for group, losses in fits:
+        for i, loss in zip(group, losses.result()):
+            total[i] += loss / folds
+    return total

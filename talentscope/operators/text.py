@@ -19,9 +19,8 @@ ENGINEERING_WORD_IN_DEPARTMENT = "engineering"
 TEAM_LISTED = 20
 
 DEFAULT_INSTRUCTION = (
-    "You analyse one employee record of a workforce talent table, including the scores "
-    "calculated for it.\n\nIn a single sentence, explain why this employee is or is not ready "
-    "for promotion, using the employee's first name. Output only the analysis.\n\nEmployee record:\n"
+    "Prepare a manager for a career talk. List the two strongest values and the weakest value of the record below, "
+    "then suggest one next step. Do not use facts that the record lacks.\n"
 )
 
 

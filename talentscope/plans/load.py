@@ -214,13 +214,11 @@ def assign_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete.assign_managers(Workforce(spark, data_dir).active)
 
 
-# The record that the demo workflow guarantees in the employees table.
-DEMO_EMPLOYEE = {
-    "employee_id": "100038", "person_id": "PER150038", "age": 32, "gender": "F",
-    "department": "1034", "job_title": "Software Engineer", "job_level": 1, "location": "43",
-    "employment_type": "Full-time", "base_salary": 110000, "tenure_months": 18,
-    "months_in_current_role": 17, "employment_status": "Active", "first_name": "Alex",
-    "last_name": "Smith",
+# An invented person, who is put into the employees table when the caller gives no record.
+SAMPLE_EMPLOYEE = {
+    "employee_id": "900001", "person_id": "SAMPLE-1", "age": 47, "gender": "M", "department": "1030",
+    "job_title": "Data Engineer", "job_level": 2, "location": "41", "employment_type": "Part-time", "base_salary": 84500,
+    "tenure_months": 63, "months_in_current_role": 29, "employment_status": "Active", "first_name": "Ilse", "last_name": "Birch",
 }
 
 
@@ -248,15 +246,15 @@ def upsert_record(spark: SparkSession, data_dir: str, record: dict | None = None
                   schema: str | None = tables.DEFAULT_SCHEMA, as_of: dt.date = AS_OF) -> DataFrame:
     """Employees with one given record guaranteed: replaced by key, else appended."""
     employees = Workforce(spark, data_dir, as_of).employees
-    rec = _record_frame(spark, data_dir, record or DEMO_EMPLOYEE, as_of)
+    rec = _record_frame(spark, data_dir, record or SAMPLE_EMPLOYEE, as_of)
     merged = complete.upsert(employees, rec)
     if schema:
         merged = tables.write_table(merged, "employees", schema, key="employee_id")
     return merged.select("employee_id", "job_title", "department_name", "base_salary", "employment_status")
 
 
-def entity_lookup(spark: SparkSession, data_dir: str, employee_id: str = "100038",
-                  person_id: str = "PER150038") -> DataFrame:
+def entity_lookup(spark: SparkSession, data_dir: str, employee_id: str = "100007",
+                  person_id: str = "PER150007") -> DataFrame:
     """One employee by id, else by person id, else the first employee, in one job."""
     employees = Workforce(spark, data_dir).employees
     priority = (F.when(F.col("employee_id") == F.lit(employee_id), F.lit(0))

@@ -69,7 +69,7 @@ GROUP BY department_name, employment_status""")
 ENTITY_LOOKUP_SQL = with_ctes(CONFORMED, """
 SELECT CASE p WHEN 0 THEN 'id' WHEN 1 THEN 'person' ELSE 'any' END AS match, employee_id, person_id, job_title,
        department_name
-FROM (SELECT *, CASE WHEN employee_id = '100038' THEN 0 WHEN person_id = 'PER150038' THEN 1 ELSE 2 END AS p
+FROM (SELECT *, CASE WHEN employee_id = '100007' THEN 0 WHEN person_id = 'PER150007' THEN 1 ELSE 2 END AS p
       FROM employees) ORDER BY p, employee_id LIMIT 1""")
 
 LOAD_ALL_FEEDS_SQL = with_ctes(CONFORMED, """

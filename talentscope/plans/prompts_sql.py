@@ -70,8 +70,8 @@ FROM (SELECT DISTINCT userId AS employee_id FROM workforce_feed)"""
 
 UPSERT_RECORD_SQL = with_ctes(CONFORMED, """
 SELECT employee_id, job_title, department_name, base_salary, employment_status FROM employees
-WHERE employee_id <> '100038'
+WHERE employee_id <> '900001'
 UNION ALL
-SELECT '100038', 'Software Engineer', coalesce((SELECT department_name FROM department_codes WHERE code = 1034), 'Unknown'),
-       110000, 'Active'""")
+SELECT '900001', 'Data Engineer', coalesce((SELECT department_name FROM department_codes WHERE code = 1030), 'Unknown'),
+       84500, 'Active'""")
 

@@ -1,6 +1,7 @@
 """SQL statements of the role-matching results, for cross-checking the Spark jobs."""
 
-from talentscope.operators.roles import ENGINEERING_LADDER, RISK_TEXTS, ROLE_BASE_MULTIPLIER, ROLE_BASELINE_MONTHS
+from talentscope.operators.roles import (ENGINEERING_LADDER, EXPERT_MEASURES, LEADING_MEASURES, RISK_TEXTS,
+                                         ROLE_BASE_MULTIPLIER, ROLE_BASELINE_MONTHS, STRENGTHS)
 from talentscope.plans.base_sql import with_ctes
 from talentscope.plans.scoring_sql import SCORED
 
@@ -75,30 +76,16 @@ _RISKS = (f"list_filter([CASE WHEN performance_rating < 3.5 THEN {_q(RISK_TEXTS[
           f"CASE WHEN contains(role_title, 'Manager') AND leadership_readiness < 70 THEN {_q(RISK_TEXTS['leadership'])} END, "
           f"CASE WHEN is_cross_functional THEN {_q(RISK_TEXTS['cross'])} END], lambda x: x IS NOT NULL)[1:2]")
 
-_R = "coalesce(performance_rating, 3.0)"
-_H = "coalesce(total_learning_hours, 0)"
-_M = "coalesce(CASE WHEN months_in_current_role <> 0 THEN months_in_current_role END, 12)"
-_L = "coalesce(leadership_readiness, 60.0)"
-_P = "coalesce(potential_score, 70.0)"
-_E = "coalesce(engagement_score, 70.0)"
-_RS = "coalesce(readiness_score, 70.0)"
-_BRANCH = f"""CASE
-  WHEN contains(role_title, 'Senior Software Engineer') THEN [CASE WHEN {_R} >= 4 THEN 'Consistent high performance' END,
-       CASE WHEN {_H} > 20 THEN 'Strong technical learning' END, CASE WHEN {_M} >= 18 THEN 'Solid tenure in current role' END]
-  WHEN contains(role_title, 'Tech Lead') THEN ['Strong technical skills', CASE WHEN {_L} >= 70 THEN 'Emerging leadership skills' END,
-       CASE WHEN {_P} >= 75 THEN 'High potential identified' END]
-  WHEN contains(role_title, 'Engineering Manager') THEN [CASE WHEN {_L} >= 70 THEN 'Proven leadership potential' END,
-       CASE WHEN {_M} >= 24 THEN 'Established track record' END, CASE WHEN {_E} >= 80 THEN 'High team engagement' END]
-  WHEN contains(role_title, 'Product Manager') THEN ['Technical background advantage',
-       CASE WHEN {_P} >= 75 THEN 'High potential for cross-functional success' END,
-       CASE WHEN {_H} > 25 THEN 'Strong learning agility' END]
-  WHEN contains(role_title, 'Solutions Architect') THEN [CASE WHEN {_R} >= 4 THEN 'Strong technical performance' END,
-       CASE WHEN {_H} > 30 THEN 'Broad technical knowledge' END, CASE WHEN {_P} >= 75 THEN 'High technical potential' END]
-  ELSE CAST([] AS VARCHAR[]) END"""
-_FOUND = f"list_filter(list_concat([CASE WHEN {_R} >= 4 THEN 'Strong performance track record' END], {_BRANCH}), lambda x: x IS NOT NULL)"
-_FALLBACK = (f"list_filter([CASE WHEN {_RS} >= 75 THEN 'High promotion readiness' END, "
-             f"CASE WHEN {_H} > 20 THEN 'Strong learning commitment' END], lambda x: x IS NOT NULL)")
-_SUCCESS = f"(CASE WHEN len({_FOUND}) < 2 THEN list_concat({_FOUND}, {_FALLBACK}) ELSE {_FOUND} END)[1:3]"
+
+
+def _strengths(measures: list[str]) -> str:
+    items = ", ".join(f"CASE WHEN {m} >= {STRENGTHS[m][0]} THEN replace({_q(STRENGTHS[m][1])}, '%d', "
+                      f"CAST(CAST(floor({m}) AS BIGINT) AS VARCHAR)) END" for m in measures)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)[1:3]"
+
+
+_SUCCESS = (f"CASE WHEN contains(role_title, 'Manager') OR contains(role_title, 'Lead') THEN {_strengths(LEADING_MEASURES)} "
+            f"ELSE {_strengths(EXPERT_MEASURES)} END")
 
 PREDICTIONS = f"""
 SELECT employee_id, role_title, target_level, is_cross_functional, role_rank, probability,

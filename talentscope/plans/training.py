@@ -8,10 +8,11 @@ from the feeds.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -19,19 +20,20 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.operators import evaluate, labels, models, prep
+from talentscope.operators import evaluate, labels, models, prep, search
 from talentscope.operators.features import NUMERIC_FEATURES
 from talentscope.operators.ranking import hash_rank
 from talentscope.plans.common import Workforce
 from talentscope.session import checkpoint_root, warehouse_dir
 from talentscope.sources import tables
+from talentscope.sources.feeds import data_version
 
 CLASS_LABELS = list(labels.LABELS)
 
 
-def default_model_dir(spark: SparkSession) -> str:
-    """Models live under the warehouse folder (shared storage on a cluster)."""
-    return os.path.join(warehouse_dir(spark), "talentscope", "models")
+def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the models fitted on one data folder as it is now, under the warehouse (shared storage on a cluster)."""
+    return os.path.join(warehouse_dir(spark), "talentscope", "models", data_version(spark, data_dir))
 
 
 class TrainingData:
@@ -81,6 +83,11 @@ class TrainingData:
     def matrix(self) -> DataFrame:
         return prep.align(prep.model_matrix(self.master, self.one_hot), self.feature_list)
 
+    @property
+    def readiness(self) -> DataFrame:
+        """The readiness score as a label."""
+        return labels.readiness_score(self.master).select("employee_id", F.col("readiness_score").alias("label"))
+
     def readiness_split(self) -> DataFrame:
         """Unstratified 80/20 split by the hash order of employee_id."""
         ids = self.master.select("employee_id", F.lit(0).alias("label"))
@@ -222,8 +229,7 @@ def _train_label(td: TrainingData, label_name: str, model_dir: str, kind: str |
 
 
 def _train_readiness(td: TrainingData, model_dir: str, **params) -> models.TrainingResult:
-    target = labels.readiness_score(td.master).select("employee_id", F.col("readiness_score").alias("label"))
-    result = models.train_regressor(models.READINESS_MODEL, td.matrix, td.feature_list, td.one_hot, target,
+    result = models.train_regressor(models.READINESS_MODEL, td.matrix, td.feature_list, td.one_hot, td.readiness,
                                     td.readiness_split(), **params)
     models.save_bundle(td.spark, result.bundle, os.path.join(model_dir, models.READINESS_MODEL))
     return result
@@ -236,31 +242,31 @@ def _classifier_rows(result: models.TrainingResult) -> DataFrame:
 def train_success_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save the career-success classifier; test employees with probabilities."""
     td = TrainingData(spark, data_dir)
-    return _classifier_rows(_train_label(td, "promotion_ready", model_dir or default_model_dir(spark)))
+    return _classifier_rows(_train_label(td, "promotion_ready", model_dir or default_model_dir(spark, data_dir)))
 
 
 def train_retention_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save the retention-risk classifier; test employees with probabilities."""
     td = TrainingData(spark, data_dir)
-    return _classifier_rows(_train_label(td, "high_flight_risk", model_dir or default_model_dir(spark)))
+    return _classifier_rows(_train_label(td, "high_flight_risk", model_dir or default_model_dir(spark, data_dir)))
 
 
 def train_potential_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save the high-potential classifier; test employees with probabilities."""
     td = TrainingData(spark, data_dir)
-    return _classifier_rows(_train_label(td, "high_potential", model_dir or default_model_dir(spark)))
+    return _classifier_rows(_train_label(td, "high_potential", model_dir or default_model_dir(spark, data_dir)))
 
 
 def train_readiness_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save the readiness regressor; test employees with actual and predicted readiness."""
     td = TrainingData(spark, data_dir)
-    return _train_readiness(td, model_dir or default_model_dir(spark)).test_predictions
+    return _train_readiness(td, model_dir or default_model_dir(spark, data_dir)).test_predictions
 
 
 def train_all_models(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                      schema: str = tables.DEFAULT_SCHEMA) -> DataFrame:
     """Features, labels, validation, four models trained, evaluated and saved; one metric row per model."""
-    model_dir = model_dir or default_model_dir(spark)
+    model_dir = model_dir or default_model_dir(spark, data_dir)
     stored = tables.write_table(Workforce(spark, data_dir).master, "master_features", schema, key="employee_id")
     td = TrainingData(spark, data_dir, master=stored)
     report = validate_training_data(spark, data_dir, td)
@@ -297,7 +303,7 @@ def score_workforce(spark: SparkSession, data_dir: str, model_dir: str | None =
     With ``train_missing`` absent models are trained first; otherwise a
     missing model raises ModelNotFound.
     """
-    model_dir = model_dir or default_model_dir(spark)
+    model_dir = model_dir or default_model_dir(spark, data_dir)
     get = (lambda n: _bundle_or_train(spark, data_dir, model_dir, n)) if train_missing else \
         (lambda n: models.load_bundle(spark, os.path.join(model_dir, n)))
     bundles = {"potential_probability": get("high_potential"), "readiness_predicted": get(models.READINESS_MODEL),
@@ -354,68 +360,43 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
     return df.withColumn("chosen", F.row_number().over(best) == 1)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 5,
-                          seed: int = models.SEED, parallelism: int = 16) -> DataFrame:
-    """Seeded random search over model settings with k-fold cross-validation, per model.
+def hyperparameter_search(spark: SparkSession, data_dir: str, model_dir: str | None = None, trials: int = 30,
+                          folds: int = 5, seed: int = models.SEED, parallelism: int = 16) -> DataFrame:
+    """Random search over the settings of each model by cross-validation; the best are trained and saved.
 
-    Each model gets ``trials`` settings drawn from fixed ranges with a seeded
-    generator; a CrossValidator over the folds scores them (AUC for the
-    classifiers, R squared for readiness) with ``parallelism`` fits running
-    side by side (boosted-tree fits are bound by per-round job latency, not
-    by cores). One row per model and trial, the best trial flagged.
+    Every model gets ``trials`` settings from a seeded generator. One row per
+    model and trial with its loss (log loss; squared error for readiness). The
+    models with the lowest losses are saved under ``tuned`` in the model folder.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-    from pyspark.ml.tuning import CrossValidator
-
     td = TrainingData(spark, data_dir)
     rng = random.Random(seed)
-    out = []
-
-    def draw(kind: str) -> dict:
-        if kind in ("gbt", "gbt_regressor"):
-            return {"maxIter": rng.randint(5, 25), "maxDepth": rng.randint(3, 6),
-                    "stepSize": round(10 ** rng.uniform(-1.3, -0.5), 4),
-                    "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)}
-        if kind == "rf":
-            return {"numTrees": rng.randint(20, 80), "maxDepth": rng.randint(3, 10),
-                    "subsamplingRate": round(rng.uniform(0.6, 1.0), 3)}
-        return {"regParam": round(10 ** rng.uniform(-4, 0), 5), "elasticNetParam": round(rng.uniform(0, 1), 3)}
-
-    jobs = [(models.CLASSIFIER_FOR_LABEL[label][0], kind, label) for label, (_, kind) in
-            models.CLASSIFIER_FOR_LABEL.items()] + [(models.READINESS_MODEL, "gbt_regressor", None)]
-    prepared = []
-    for name, kind, label_name in jobs:
+    assembler = VectorAssembler(inputCols=models.safe_names(len(td.feature_list)), outputCol="features")
+    searches = []
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for label_name, (name, kind) in {**models.CLASSIFIER_FOR_LABEL, None: (models.READINESS_MODEL, "gbt_regressor")}.items():
+            if label_name:
+                folded = hash_rank(td.split(label_name).where("split = 'train'"), "employee_id", ["label"])
+            else:
+                folded = hash_rank(td.readiness_split().where("split = 'train'").join(td.readiness, "employee_id"), "employee_id")
+            folded = folded.select("employee_id", F.col("label").cast("double").alias("label"),
+                                   (F.col("_rank") % folds).cast("int").alias("fold"))
+            rows = models.positional(td.matrix.join(folded, "employee_id"), td.feature_list, ["employee_id", "label", "fold"])
+            data = models.right_sized(assembler.transform(rows).select("employee_id", "features", "label", "fold")).checkpoint()
+            settings = search.draw_settings(kind, trials, rng)
+            searches.append((label_name, name, kind, settings, search.cross_validate(kind, settings, data, folds, pool)))
+        out, best = [], {}
+        for label_name, name, kind, settings, fits in searches:
+            losses = search.mean_losses(trials, folds, fits)
+            first = losses.index(min(losses))
+            best[label_name] = settings[first]
+            out += [(name, kind, i + 1, json.dumps(s), loss, i == first) for i, (s, loss) in enumerate(zip(settings, losses))]
+    tuned = os.path.join(model_dir or default_model_dir(spark, data_dir), "tuned")
+    for label_name, settings in best.items():
         if label_name:
-            split = td.split(label_name).filter(F.col("split") == "train")
-            folded = hash_rank(split, "employee_id", ["label"])
-            evaluator = BinaryClassificationEvaluator(labelCol="label")
+            _train_label(td, label_name, tuned, **settings)
         else:
-            target = labels.readiness_score(td.master).select("employee_id", F.col("readiness_score").alias("label"))
-            split = td.readiness_split().filter(F.col("split") == "train").join(target, "employee_id")
-            folded = hash_rank(split, "employee_id")
-            evaluator = RegressionEvaluator(labelCol="label", metricName="r2")
-        folded = folded.withColumn("fold", (F.col("_rank") % folds).cast("int"))
-        data = models.positional(td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"),
-                                 td.feature_list, ["employee_id", "label", "fold"]) \
-            .withColumn("label", F.col("label").cast("double"))
-        settings = [draw(kind) for _ in range(trials)]
-        prepared.append((name, kind, models.right_sized(data).checkpoint(), evaluator, settings))
-
-    def search(name: str, kind: str, data: DataFrame, evaluator, settings: list) -> list:
-        est = models.estimator(kind)
-        maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
-        cv = CrossValidator(estimator=models.pipeline(len(td.feature_list), est), estimatorParamMaps=maps,
-                            evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
-        metrics = cv.fit(data).avgMetrics
-        return [(name, kind, i + 1, str(s), float(m)) for i, (s, m) in enumerate(zip(settings, metrics))]
-
-    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
-        for f in [pool.submit(search, *p) for p in prepared]:
-            out.extend(f.result())
-    df = spark.createDataFrame(out, "model string, kind string, trial int, settings string, cv_metric double")
-    from pyspark.sql.window import Window
-    best = Window.partitionBy("model").orderBy(F.col("cv_metric").desc(), F.col("trial").asc())
-    return df.withColumn("best", F.row_number().over(best) == 1)
+            _train_readiness(td, tuned, **settings)
+    return spark.createDataFrame(out, "model string, kind string, trial int, settings string, cv_loss double, best boolean")
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep_share: float = 0.8,
@@ -444,66 +425,62 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep_share
     return spark.createDataFrame(rows, "round int, dropped_feature string, importance double, remaining int")
 
 
+def _folded(td: TrainingData, label_name: str, folds: int) -> DataFrame:
+    """Model inputs of the train split with a fold number, each class dealt evenly."""
+    ranked = hash_rank(td.split(label_name).where("split = 'train'"), "employee_id", ["label"])
+    folded = ranked.select("employee_id", F.col("label").cast("double").alias("label"), (F.col("_rank") % folds).cast("int").alias("fold"))
+    return models.right_sized(models.positional(td.matrix.join(folded, "employee_id"), td.feature_list,
+                                                ["employee_id", "label", "fold"])).checkpoint()
+
+
+STACKED = {"rf": {"numTrees": 100, "maxDepth": 8}, "gbt": {"maxIter": 100, "maxDepth": 6}, "logistic": {}}
+
+
 def stacked_model(spark: SparkSession, data_dir: str, label_name: str = "promotion_ready",
-                  inner_folds: int = 3) -> DataFrame:
-    """Stack forest, boosted trees and logistic regression under a logistic meta-model.
-
-    Base models are fitted on all but one inner fold of the train split and
-    predict the held-out fold (out-of-fold predictions); the meta-model is
-    evaluated by the same folds on those predictions. The stack is kept when
-    its cross-validated AUC beats the best single base model. One row per
-    candidate.
+                  folds: int = 3, model_dir: str | None = None) -> DataFrame:
+    """Stack forest, boosted trees and logistic regression under a logistic meta-model; the better way is saved.
+
+    The meta-model learns from out-of-fold predictions of the train split and
+    is judged by the same folds. If its AUC beats the best single model, the
+    three models and the meta-model are saved under ``stacked`` in the model
+    folder, else the best single model alone. One row per candidate.
     """
     td = TrainingData(spark, data_dir)
-    split = td.split(label_name).filter(F.col("split") == "train")
-    folded = hash_rank(split, "employee_id", ["label"]).withColumn("fold", (F.col("_rank") % inner_folds).cast("int"))
-    data = models.right_sized(models.positional(
-        td.matrix.join(folded.select("employee_id", "label", "fold"), "employee_id"), td.feature_list,
-        ["employee_id", "label", "fold"]).withColumn("label", F.col("label").cast("double"))).checkpoint()
-    kinds = {"rf": {"numTrees": 100, "maxDepth": 8}, "gbt": {"maxIter": 40, "maxDepth": 6}, "logistic": {}}
-    oof = None
-    for kind, params in kinds.items():
-        parts = []
-        for k in range(inner_folds):
-            model = models.fit(data.filter(F.col("fold") != k), len(td.feature_list), kind, **params)
-            parts.append(model.transform(data.filter(F.col("fold") == k))
-                         .select("employee_id", "label", "fold", models.positive_probability().alias(kind)))
-        pred = parts[0]
-        for p in parts[1:]:
-            pred = pred.unionByName(p)
-        oof = pred if oof is None else oof.join(pred.select("employee_id", kind), "employee_id")
-    oof = oof.checkpoint()
-    rows = []
-    for kind in kinds:
-        rows.append((kind, evaluate.auc(oof, "label", kind).first()["auc"]))
-    meta_parts = []
-    assembler = VectorAssembler(inputCols=list(kinds), outputCol="features")
-    for k in range(inner_folds):
-        meta = LogisticRegression(featuresCol="features", labelCol="label").fit(
-            assembler.transform(oof.filter(F.col("fold") != k)))
-        meta_parts.append(meta.transform(assembler.transform(oof.filter(F.col("fold") == k)))
-                          .select("label", models.positive_probability().alias("stacked")))
-    meta_pred = meta_parts[0]
-    for p in meta_parts[1:]:
-        meta_pred = meta_pred.unionByName(p)
-    stacked_auc = evaluate.auc(meta_pred, "label", "stacked").first()["auc"]
-    best_single = max((a for _, a in rows if a is not None), default=None)
-    stack_wins = stacked_auc is not None and best_single is not None and stacked_auc > best_single
-    single_kept = next((kind for kind, a in rows if a == best_single), None)
-    out = [(label_name, kind, a, not stack_wins and kind == single_kept) for kind, a in rows]
-    out.append((label_name, "stacked", stacked_auc, stack_wins))
-    return spark.createDataFrame(out, "label_name string, candidate string, cv_auc double, kept boolean")
-
-
-def calibrate_probabilities(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Monotone (isotonic) calibration of the success model's test probabilities."""
-    rows = train_success_model(spark, data_dir, model_dir).checkpoint()
-    data = rows.select("employee_id", F.col("label").cast("double").alias("label"),
-                       F.col("probability").alias("raw"))
-    iso = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated", isotonic=True).fit(data)
-    out = iso.transform(data)
-    return out.select("employee_id", F.col("label").cast("int").alias("label"), "raw",
-                      F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0)).alias("calibrated"))
+    data = _folded(td, label_name, folds)
+    with ThreadPoolExecutor(max_workers=len(STACKED)) as pool:
+        scored = list(pool.map(lambda kind: models.out_of_fold(data, len(td.feature_list), kind, folds, **STACKED[kind])
+                               .withColumnRenamed("score", kind), STACKED))
+    oof = scored[0]
+    for more in scored[1:]:
+        oof = oof.join(more.drop("label", "fold"), "employee_id")
+    oof = VectorAssembler(inputCols=list(STACKED), outputCol="features").transform(oof.checkpoint())
+    meta = LogisticRegression(featuresCol="features", labelCol="label")
+    judged = [meta.fit(oof.where(F.col("fold") != k)).transform(oof.where(F.col("fold") == k))
+              .select("label", models.positive_probability().alias("stacked")) for k in range(folds)]
+    aucs = {kind: evaluate.auc(oof, "label", kind).first()["auc"] for kind in STACKED}
+    aucs["stacked"] = evaluate.auc(reduce(DataFrame.unionByName, judged), "label", "stacked").first()["auc"]
+    kept = max(aucs, key=lambda c: (aucs[c] or 0.0, c != "stacked"))
+    folder = os.path.join(model_dir or default_model_dir(spark, data_dir), "stacked", label_name)
+    for kind in STACKED if kept == "stacked" else [kept]:
+        _train_label(td, label_name, os.path.join(folder, kind), kind, **STACKED[kind])
+    if kept == "stacked":
+        meta.fit(oof).write().overwrite().save(os.path.join(folder, "meta"))
+    return spark.createDataFrame([(label_name, c, a, c == kept) for c, a in aucs.items()],
+                                 "label_name string, candidate string, cv_auc double, kept boolean")
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str, model_dir: str | None = None, folds: int = 5) -> DataFrame:
+    """The success model's test probabilities, calibrated by an isotonic fit on out-of-fold scores of the train split.
+
+    Equal scores are merged into one weighted point before the fit.
+    """
+    td = TrainingData(spark, data_dir)
+    kind = models.CLASSIFIER_FOR_LABEL["promotion_ready"][1]
+    result = _train_label(td, "promotion_ready", model_dir or default_model_dir(spark, data_dir))
+    scores = models.out_of_fold(_folded(td, "promotion_ready", folds), len(td.feature_list), kind, folds)
+    points = scores.groupBy("score").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("rows"))
+    iso = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="rows", predictionCol="calibrated").fit(points)
+    return iso.transform(result.test_predictions).select("employee_id", "label", F.col("score").alias("raw"), "calibrated")
 
 
 DISPLAY_PREFIXES = ["gender_", "department_", "location_", "employment_type_", "performance_trend_"]
@@ -517,7 +494,7 @@ def display_name(feature: F.Column) -> F.Column:
 
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 15) -> DataFrame:
     """The most important inputs of the saved success model, with display names."""
-    bundle = _bundle_or_train(spark, data_dir, model_dir or default_model_dir(spark), "success")
+    bundle = _bundle_or_train(spark, data_dir, model_dir or default_model_dir(spark, data_dir), "success")
     pairs = models.feature_importances(bundle)
     df = spark.createDataFrame(pairs, "feature string, importance double")
     from pyspark.sql.window import Window
@@ -537,7 +514,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
     feature with only that feature replaced, the model scores them together
     and the AUC is computed per feature.
     """
-    model_dir = model_dir or default_model_dir(spark)
+    model_dir = model_dir or default_model_dir(spark, data_dir)
     td = TrainingData(spark, data_dir)
     bundle = _bundle_or_train(spark, data_dir, model_dir, "success")
     names = bundle.features

@@ -138,6 +138,23 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform_columns(found, name)
 
 
+def data_version(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes when a feed file of the folder is added, removed or written again.
+
+    Spark lists the files; their contents aren't read.
+    """
+    from pyspark.sql import functions as F
+
+    from talentscope.session import path_exists
+
+    paths = [p for p in (feed_path(data_dir, name) for name in FEED_SCHEMAS) if path_exists(spark, p)]
+    if not paths:
+        raise FileNotFoundError(f"no feeds in {data_dir}")
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    total = files.agg(F.sum(F.col("file").cast("decimal(38,0)")).alias("files")).select(F.hex(F.xxhash64("files")))
+    return total.first()[0].lower()
+
+
 #: Feeds that not every company delivers.
 OPTIONAL_FEEDS = ("goal_plan", "pay_history")
 

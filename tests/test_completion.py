@@ -34,11 +34,11 @@ def test_complete_learning_laws(spark, small_dir):
 def test_upsert_record_laws(spark, small_dir):
     before = load.load_employees(spark, small_dir, schema=None).count()
     once = load.upsert_record(spark, small_dir, schema=None)
-    existed = load.load_employees(spark, small_dir, schema=None).filter(F.col("employee_id") == "100038").count()
+    existed = load.load_employees(spark, small_dir, schema=None).filter(F.col("employee_id") == "900001").count()
     assert once.count() == before + (0 if existed else 1)
     assert once.groupBy("employee_id").count().filter(F.col("count") > 1).count() == 0
-    row = once.filter(F.col("employee_id") == "100038").first()
-    assert row.job_title == "Software Engineer" and row.base_salary == 110000
+    row = once.filter(F.col("employee_id") == "900001").first()
+    assert row.job_title == "Data Engineer" and row.base_salary == 84500
 
 
 def test_entity_lookup_fallbacks(spark, small_dir):
