@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -184,11 +185,13 @@ def out_of_fold(data: DataFrame, n_features: int, kind: str, folds: int, **param
 
     ``data`` holds employee_id, positional inputs, label and ``fold`` (0 to ``folds`` - 1).
     """
-    parts = []
-    for k in range(folds):
+    def held_out(k: int) -> DataFrame:
         balanced, _ = prep.oversample(data.where(F.col("fold") != k), "label")
         scored = fit(balanced.drop("_copy"), n_features, kind, **params).transform(data.where(F.col("fold") == k))
-        parts.append(scored.select("employee_id", "label", "fold", positive_probability().alias("score")))
+        return scored.select("employee_id", "label", "fold", positive_probability().alias("score"))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(held_out, range(folds)))
     return reduce(DataFrame.unionByName, parts)
 
 
