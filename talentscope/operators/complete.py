@@ -115,6 +115,13 @@ def patch_record(table: DataFrame, key: str, value: object, updates: dict[str, o
         if c in updates else F.col(c) for c in table.columns])
 
 
+def fill_record(table: DataFrame, key: str, value: object, known: dict[str, object], blank: str) -> DataFrame:
+    """Fill columns of the row whose key equals ``value`` where they are NULL or hold ``blank``; nothing else changes."""
+    for column, new in known.items():
+        table = patch_record(table, key, value, {column: new}, F.col(column).isNull() | (F.col(column).cast("string") == blank))
+    return table
+
+
 def upsert(table: DataFrame, record: DataFrame, key: str = "employee_id") -> DataFrame:
     """Replace the rows whose key is in ``record``, otherwise append the record."""
     return table.join(record.select(key), key, "left_anti").unionByName(record.select(*table.columns))

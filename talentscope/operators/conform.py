@@ -9,6 +9,7 @@ they are fixed lists of a few hundred rows).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -242,9 +243,9 @@ EMPLOYEE_COLUMNS = [
 ]
 
 
-def conform_employee_rows(versions: DataFrame, department_codes: DataFrame,
-                          location_codes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Typed employee rows from workforce records (one per record given)."""
+def conform_employee_rows(versions: DataFrame, department_codes: DataFrame, location_codes: DataFrame,
+                          as_of: dt.date = AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed employee rows from workforce records (one per record given), with the columns in ``keep`` as they are."""
     uid = F.col("userId")
     digits = whole_number(digits_only(uid))
     person_fallback = F.when(digits.isNotNull(),
@@ -271,10 +272,11 @@ def conform_employee_rows(versions: DataFrame, department_codes: DataFrame,
         months_before(as_of, in_role).alias("current_job_start_date"),
         first_name(uid).alias("first_name"),
         last_name(uid).alias("last_name"),
+        *keep,
     )
     typed = with_department_name(typed, "department", department_codes)
     typed = with_location_name(typed, "location", location_codes)
-    return typed.select(*EMPLOYEE_COLUMNS)
+    return typed.select(*EMPLOYEE_COLUMNS, *keep)
 
 
 def conform_employees(workforce_feed: DataFrame, department_codes: DataFrame,

@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from talentscope.functions.rules import round_half_up
+from talentscope.operators.latest import latest_per_key
 
 ENGINEERING_WORDS_IN_TITLE = ["engineer", "developer", "software"]
 ENGINEERING_WORD_IN_DEPARTMENT = "engineering"
 TEAM_LISTED = 20
+DEPARTMENT_LISTED = 15
 
 DEFAULT_INSTRUCTION = (
     "Prepare a manager for a career talk. List the two strongest values and the weakest value of the record below, "
@@ -68,6 +71,27 @@ def team_summary(members: DataFrame, title: str = "Engineering Team Analysis", l
     return joined.select("members", listed_n.alias("listed"), more.alias("more"), summary.alias("summary"))
 
 
+def department_summaries(members: DataFrame, listed: int = DEPARTMENT_LISTED) -> DataFrame:
+    """A text block per department: its size, the first ``listed`` members by id, and how many more there are.
+
+    ``members`` needs employee_id, department_name, first_name, last_name,
+    job_title, performance_rating and potential_score. Spark keeps only the
+    first rows of each department before it shuffles them.
+    """
+    first = Window.partitionBy("department_name").orderBy("employee_id")
+    line = _fmt("\n• %s %s - %s\n Performance: %.1f/5, Potential: %.0f%%", F.col("first_name"), F.col("last_name"),
+                F.coalesce("job_title", F.lit("Unknown")), F.col("performance_rating"), F.col("potential_score"))
+    top = members.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= listed)
+    lines = top.groupBy("department_name").agg(F.array_sort(F.collect_list(F.struct("_n", line.alias("line")))).alias("_lines"))
+    sizes = members.groupBy("department_name").agg(F.count(F.lit(1)).alias("members"))
+    shown = F.least(F.col("members"), F.lit(listed))
+    more = F.col("members") - shown
+    return sizes.join(lines, "department_name").select(
+        "department_name", "members", shown.alias("listed"), more.alias("more"),
+        F.concat(_fmt("%s Team (%d members):", F.col("department_name"), F.col("members")), F.array_join("_lines.line", ""),
+                 F.when(more > 0, _fmt("\n... and %d more team members", more)).otherwise("")).alias("summary"))
+
+
 def candidate_summary(candidates: DataFrame) -> DataFrame:
     """Numbered text of ranked candidates (rank, names, role, department and scores)."""
     block = F.concat(
@@ -107,6 +131,17 @@ def profile_text(employees: DataFrame, learning: DataFrame, goals: DataFrame, la
                          "mean_goal_achievement", text.alias("profile_text"))
 
 
+def stored_explanations(talent: DataFrame, replies: DataFrame) -> DataFrame:
+    """Fill ``llm_response`` from stored replies and add ``reply_id``; both are NULL without a usable reply.
+
+    Usable replies have status 'ok' and some text. The latest one of an
+    employee counts, among equal times the one with the higher id.
+    """
+    usable = replies.where((F.col("status") == "ok") & F.col("reply").rlike(r"(?U)\S"))
+    latest = latest_per_key(usable, ["employee_id"], [F.col("replied_at"), F.col("reply_id")], ["reply_id", "reply"])
+    return talent.drop("llm_response").join(latest, "employee_id", "left").withColumnRenamed("reply", "llm_response")
+
+
 def explain_rows(talent: DataFrame, answer: Callable[[list[str]], list[str]],
                  instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
     """Fill ``llm_response`` by sending each row's prompt to a language-model client.

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.functions.parse import non_blank
-from talentscope.operators import complete, conform
+from talentscope.operators import complete, conform, readable
 from talentscope.operators.conform import AS_OF
 from talentscope.plans.common import Workforce
 from talentscope.sources import tables
@@ -253,6 +254,33 @@ def upsert_record(spark: SparkSession, data_dir: str, record: dict | None = None
     return merged.select("employee_id", "job_title", "department_name", "base_salary", "employment_status")
 
 
+def patch_record(spark: SparkSession, data_dir: str, employee_id: str | None = None,
+                 known: dict[str, object] | None = None, schema: str | None = tables.DEFAULT_SCHEMA) -> DataFrame:
+    """Employees with the missing values of one record filled in; known values and other rows stay.
+
+    By default the first employee without a known department gets Engineering.
+    """
+    employees = Workforce(spark, data_dir).employees
+    unknown = conform.DEFAULT_DEPARTMENT_NAME
+    if employee_id is None:
+        employee_id = employees.where(F.col("department_name") == unknown).agg(F.min("employee_id")).first()[0]
+    patched = complete.fill_record(employees, "employee_id", employee_id, known or {"department_name": "Engineering"}, unknown)
+    if schema:
+        patched = tables.write_table(patched, "employees", schema)
+    return patched.select("employee_id", "job_title", "department_name", "base_salary", "employment_status")
+
+
+def quarantine_unreadable(spark: SparkSession, data_dir: str, schema: str = tables.DEFAULT_SCHEMA) -> DataFrame:
+    """Missing and unreadable values per checked feed column; the unreadable ones are written to ``schema.quarantine``."""
+    feeds = Feeds(spark, data_dir)
+    found = reduce(DataFrame.unionByName, [
+        readable.checked_values(getattr(feeds, feed), feed, columns,
+                                {"department": feeds.department_codes, "location": feeds.location_codes})
+        for feed, columns in readable.CHECKED.items()])
+    tables.write_table(found.where("unreadable").drop("missing", "unreadable"), "quarantine", schema)
+    return readable.fault_counts(found, spark)
+
+
 def entity_lookup(spark: SparkSession, data_dir: str, employee_id: str = "100007",
                   person_id: str = "PER150007") -> DataFrame:
     """One employee by id, else by person id, else the first employee, in one job."""

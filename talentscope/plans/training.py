@@ -447,7 +447,11 @@ def stacked_model(spark: SparkSession, data_dir: str, label_name: str = "promoti
     """
     td = TrainingData(spark, data_dir)
     data = _folded(td, label_name, folds)
-    with ThreadPoolExecutor(max_workers=len(STACKED)) as pool:
+    name, _ = models.CLASSIFIER_FOR_LABEL[label_name]
+    # The fits on all train rows don't depend on the folds' outcome; side by side they take no longer than the folds.
+    with ThreadPoolExecutor(max_workers=2 * len(STACKED)) as pool:
+        whole = {kind: pool.submit(models.train_classifier, name, kind, td.matrix, td.feature_list, td.one_hot,
+                                   td.split(label_name), **settings) for kind, settings in STACKED.items()}
         scored = list(pool.map(lambda kind: models.out_of_fold(data, len(td.feature_list), kind, folds, **STACKED[kind])
                                .withColumnRenamed("score", kind), STACKED))
     oof = scored[0]
@@ -462,7 +466,7 @@ def stacked_model(spark: SparkSession, data_dir: str, label_name: str = "promoti
     kept = max(aucs, key=lambda c: (aucs[c] or 0.0, c != "stacked"))
     folder = os.path.join(model_dir or default_model_dir(spark, data_dir), "stacked", label_name)
     for kind in STACKED if kept == "stacked" else [kept]:
-        _train_label(td, label_name, os.path.join(folder, kind), kind, **STACKED[kind])
+        models.save_bundle(spark, whole[kind].result().bundle, os.path.join(folder, kind, name))
     if kept == "stacked":
         meta.fit(oof).write().overwrite().save(os.path.join(folder, "meta"))
     return spark.createDataFrame([(label_name, c, a, c == kept) for c, a in aucs.items()],
@@ -559,3 +563,28 @@ def ml_talent_table(spark: SparkSession, data_dir: str, model_dir: str | None =
                             F.col("retention_probability").alias("base_risk")), "employee_id")
     scored = scoring.talent_scores(scoring.adjusted_scores(inputs))
     return scoring.talent_table(scored, ml_model_used=True)
+
+
+def ml_career_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                          schema: str | None = tables.DEFAULT_SCHEMA) -> DataFrame:
+    """Candidate roles ranked by the saved success model, their timeline from the saved readiness model.
+
+    Written as ``schema.ml_career_predictions``; a missing model is trained first.
+    """
+    from talentscope.operators import roles, scoring
+    from talentscope.plans.roles import ROLE_INPUTS
+
+    model_dir = model_dir or default_model_dir(spark, data_dir)
+    master = TrainingData(spark, data_dir).master
+    people = scoring.scoring_inputs(master).select(*[c for c in ROLE_INPUTS if c != "readiness_score"])
+    for name, column in [("success", "success_probability"), (models.READINESS_MODEL, "readiness_score")]:
+        scores = _bundle_or_train(spark, data_dir, model_dir, name).score(master)
+        people = people.join(scores.withColumnRenamed("score", column), "employee_id")
+    candidates = roles.next_roles(people).withColumn("multiplier", roles.compatibility_multiplier()) \
+        .withColumn("penalty", roles.skill_gap_penalty()) \
+        .withColumn("fit", F.col("success_probability") * F.col("multiplier"))
+    readiness, timeline = roles.readiness_timeline()
+    out = roles.role_probability(candidates, "fit").select(
+        "employee_id", "role_title", "success_probability", "multiplier", "role_rank", "probability", "confidence",
+        F.col("readiness_score").alias("base_readiness"), readiness.alias("readiness"), timeline.alias("timeline"))
+    return tables.write_table(out, "ml_career_predictions", schema) if schema else out

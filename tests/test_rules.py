@@ -118,3 +118,31 @@ def test_patch_record(spark):
     df = spark.createDataFrame([("1", "Analyst", 3.0), ("2", "Engineer", 0.0)], "k string, title string, r double")
     out = {r.k: (r.title, r.r) for r in patch_record(df, "k", "2", {"r": 3.5}, F.col("r") <= 0).collect()}
     assert out == {"1": ("Analyst", 3.0), "2": ("Engineer", 3.5)}
+
+
+def test_fixed_success_factors(spark):
+    from talentscope.operators.roles import fixed_success_factors
+
+    rows = spark.createDataFrame([
+        ("Tech Lead", 4.0, 70.0, 80.0, 80.0, 0, 0, 50.0), ("Tech Lead", 3.0, 60.0, 70.0, 70.0, 21, 0, 80.0),
+        ("Legal Manager", 3.0, 60.0, 70.0, 70.0, 20, 0, 75.0), ("Solutions Architect", 4.0, 0.0, 0.0, 0.0, 30, 0, 90.0),
+    ], "role_title string, performance_rating double, leadership_readiness double, potential_score double, engagement_score double, "
+       "total_learning_hours int, months_in_current_role int, readiness_adjusted double")
+    assert [r[0] for r in rows.select(fixed_success_factors()).collect()] == [
+        ["Strong performance track record", "Strong technical skills", "Emerging leadership skills"],
+        ["Strong technical skills", "High promotion readiness", "Strong learning commitment"],
+        ["High promotion readiness"],
+        ["Strong performance track record", "Strong technical performance"]]
+
+
+def test_latest_usable_reply_explains(spark):
+    from talentscope.operators.text import stored_explanations
+
+    # Invented replies: a later failed or blank one never displaces a usable one.
+    replies = spark.createDataFrame([
+        (1, "a", 1, "ok", "first"), (2, "a", 2, "ok", " second "), (3, "a", 2, "ok", "third"), (3, "a", 2, "ok", "third"),
+        (4, "a", 3, "failed", "no"), (5, "a", 4, "ok", " \t\n"), (6, "b", 1, "ok", None), (7, "x", 1, "ok", "left")],
+        "reply_id long, employee_id string, replied_at int, status string, reply string")
+    talent = spark.createDataFrame([("a", None), ("b", None), ("c", None)], "employee_id string, llm_response string")
+    found = {r.employee_id: (r.reply_id, r.llm_response) for r in stored_explanations(talent, replies).collect()}
+    assert found == {"a": (3, "third"), "b": (None, None), "c": (None, None)}
