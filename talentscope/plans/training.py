@@ -283,42 +283,55 @@ def train_all_models(spark: SparkSession, data_dir: str, model_dir: str | None =
     return spark.createDataFrame(rows, "model string, metric string, value double, rows_train bigint, rows_test bigint")
 
 
-def _bundle_or_train(spark: SparkSession, data_dir: str, model_dir: str, name: str) -> models.ModelBundle:
-    try:
-        return models.load_bundle(spark, os.path.join(model_dir, name))
-    except models.ModelNotFound:
-        td = TrainingData(spark, data_dir)
-        if name == models.READINESS_MODEL:
-            _train_readiness(td, model_dir)
-        else:
-            label = next(k for k, (n, _) in models.CLASSIFIER_FOR_LABEL.items() if n == name)
-            _train_label(td, label, model_dir)
-        return models.load_bundle(spark, os.path.join(model_dir, name))
+def _bundles(td: TrainingData, model_dir: str, names: list[str], train_missing: bool = True) -> list[models.ModelBundle]:
+    """Saved models by name; absent ones are trained side by side on the same training data, or raise ModelNotFound."""
+    labels_of = {name: label for label, (name, _) in models.CLASSIFIER_FOR_LABEL.items()}
+
+    def saved(name: str) -> models.ModelBundle | None:
+        try:
+            return models.load_bundle(td.spark, os.path.join(model_dir, name))
+        except models.ModelNotFound:
+            if not train_missing:
+                raise
+            return None
+
+    found = {name: saved(name) for name in names}
+    missing = [name for name in names if found[name] is None]
+    if missing:
+        td.top_decile, td.matrix, td.feature_list  # shared inputs are built once, before the fits start
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            fits = {name: pool.submit(_train_readiness, td, model_dir) if name == models.READINESS_MODEL else
+                    pool.submit(_train_label, td, labels_of[name], model_dir) for name in missing}
+            found.update({name: fit.result().bundle for name, fit in fits.items()})
+    return [found[name] for name in names]
 
 
 def score_workforce(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                    train_missing: bool = True) -> DataFrame:
+                    train_missing: bool = True, td: TrainingData | None = None) -> DataFrame:
     """Score every active employee with the saved potential, readiness and retention models.
 
     With ``train_missing`` absent models are trained first; otherwise a
     missing model raises ModelNotFound.
     """
     model_dir = model_dir or default_model_dir(spark, data_dir)
-    get = (lambda n: _bundle_or_train(spark, data_dir, model_dir, n)) if train_missing else \
-        (lambda n: models.load_bundle(spark, os.path.join(model_dir, n)))
-    bundles = {"potential_probability": get("high_potential"), "readiness_predicted": get(models.READINESS_MODEL),
-               "retention_probability": get("retention")}
-    checkpoint_root(spark)
-    master = Workforce(spark, data_dir).master
-    inputs: dict = {}
-    out = None
+    td = td or TrainingData(spark, data_dir)
+    columns = {"high_potential": "potential_probability", models.READINESS_MODEL: "readiness_predicted",
+               "retention": "retention_probability"}
+    return _scores(td, dict(zip(columns.values(), _bundles(td, model_dir, list(columns), train_missing))))
+
+
+def _scores(td: TrainingData, bundles: dict[str, models.ModelBundle]) -> DataFrame:
+    """One score column per model; models with the same inputs score the same rows one after another, without a join."""
+    sharing: dict = {}
     for column, bundle in bundles.items():
-        key = (tuple(bundle.features), tuple(bundle.one_hot))
-        if key not in inputs:
-            inputs[key] = bundle.inputs(master).checkpoint()
-        scored = bundle.score_inputs(inputs[key]).withColumnRenamed("score", column)
-        out = scored if out is None else out.join(scored, "employee_id")
-    return out.select("employee_id", "potential_probability", "readiness_predicted", "retention_probability")
+        sharing.setdefault((tuple(bundle.features), tuple(bundle.one_hot)), {})[column] = bundle
+    parts = []
+    for group in sharing.values():
+        rows = next(iter(group.values())).inputs(td.master)
+        for column, bundle in group.items():
+            rows = bundle.score_inputs(rows, rows.columns).withColumnRenamed("score", column)
+        parts.append(rows.select("employee_id", *group))
+    return reduce(lambda a, b: a.join(b, "employee_id"), parts).select("employee_id", *bundles)
 
 
 def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("gbt", "rf", "logistic"),
@@ -498,7 +511,7 @@ def display_name(feature: F.Column) -> F.Column:
 
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 15) -> DataFrame:
     """The most important inputs of the saved success model, with display names."""
-    bundle = _bundle_or_train(spark, data_dir, model_dir or default_model_dir(spark, data_dir), "success")
+    [bundle] = _bundles(TrainingData(spark, data_dir), model_dir or default_model_dir(spark, data_dir), ["success"])
     pairs = models.feature_importances(bundle)
     df = spark.createDataFrame(pairs, "feature string, importance double")
     from pyspark.sql.window import Window
@@ -520,7 +533,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
     """
     model_dir = model_dir or default_model_dir(spark, data_dir)
     td = TrainingData(spark, data_dir)
-    bundle = _bundle_or_train(spark, data_dir, model_dir, "success")
+    [bundle] = _bundles(td, model_dir, ["success"])
     names = bundle.features
     test = td.split("promotion_ready").filter(F.col("split") == "test").select("employee_id", "label")
     matrix = prep.align(prep.model_matrix(td.master, bundle.one_hot), names)
@@ -555,8 +568,9 @@ def ml_talent_table(spark: SparkSession, data_dir: str, model_dir: str | None =
     """
     from talentscope.operators import scoring
 
-    scores = score_workforce(spark, data_dir, model_dir, train_missing)
-    inputs = scoring.scoring_inputs(Workforce(spark, data_dir).master) \
+    td = TrainingData(spark, data_dir)
+    scores = score_workforce(spark, data_dir, model_dir, train_missing, td)
+    inputs = scoring.scoring_inputs(td.master) \
         .drop("base_potential", "base_readiness", "base_risk") \
         .join(scores.select("employee_id", F.col("potential_probability").alias("base_potential"),
                             F.col("readiness_predicted").alias("base_readiness"),
@@ -575,11 +589,10 @@ def ml_career_predictions(spark: SparkSession, data_dir: str, model_dir: str | N
     from talentscope.plans.roles import ROLE_INPUTS
 
     model_dir = model_dir or default_model_dir(spark, data_dir)
-    master = TrainingData(spark, data_dir).master
-    people = scoring.scoring_inputs(master).select(*[c for c in ROLE_INPUTS if c != "readiness_score"])
-    for name, column in [("success", "success_probability"), (models.READINESS_MODEL, "readiness_score")]:
-        scores = _bundle_or_train(spark, data_dir, model_dir, name).score(master)
-        people = people.join(scores.withColumnRenamed("score", column), "employee_id")
+    td = TrainingData(spark, data_dir)
+    success, readiness_model = _bundles(td, model_dir, ["success", models.READINESS_MODEL])
+    people = scoring.scoring_inputs(td.master).select(*[c for c in ROLE_INPUTS if c != "readiness_score"]) \
+        .join(_scores(td, {"success_probability": success, "readiness_score": readiness_model}), "employee_id")
     candidates = roles.next_roles(people).withColumn("multiplier", roles.compatibility_multiplier()) \
         .withColumn("penalty", roles.skill_gap_penalty()) \
         .withColumn("fit", F.col("success_probability") * F.col("multiplier"))
