@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.operators import conform, features
-from talentscope.sources.feeds import Feeds
+from talentscope.sources.feeds import Feeds, data_version
+from talentscope.sources.tables import stored_once
 
 
 class Workforce:
@@ -55,6 +56,11 @@ class Workforce:
 
     @cached_property
     def master(self) -> DataFrame:
+        """The feature table, computed once for the feeds as they are now and read from storage by later jobs."""
+        return stored_once(self.computed_master, "features", data_version(self.spark, self.data_dir))
+
+    @cached_property
+    def computed_master(self) -> DataFrame:
         return features.master_features(self.employees, self.reviews, self.learning, self.goals,
                                         self.compensation, self.as_of)
 

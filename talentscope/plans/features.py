@@ -58,12 +58,8 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_features(spark: SparkSession, data_dir: str, schema: str | None = tables.DEFAULT_SCHEMA,
                     as_of: dt.date = AS_OF) -> DataFrame:
-    """Build the feature table of the active workforce and write it (``schema.master_features``).
-
-    The written table is returned, so label and training jobs start from the
-    stored features rather than re-deriving them from the feeds.
-    """
-    master = Workforce(spark, data_dir, as_of).master
+    """Build the feature table of the active workforce and write it (``schema.master_features``)."""
+    master = Workforce(spark, data_dir, as_of).computed_master
     if schema:
         return tables.write_table(master, "master_features", schema, key="employee_id")
     return master

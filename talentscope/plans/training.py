@@ -47,10 +47,8 @@ class TrainingData:
 
     @cached_property
     def master(self) -> DataFrame:
-        """The feature table: a stored copy when given, else computed once and checkpointed."""
-        if self._stored_master is not None:
-            return self._stored_master
-        return self.workforce.master.checkpoint()
+        """The stored feature table, or the copy that was given."""
+        return self.workforce.master if self._stored_master is None else self._stored_master
 
     @cached_property
     def rule_labels(self) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.session import warehouse_dir
+from talentscope.session import folder_entries, path_exists, warehouse_dir
 
 DEFAULT_SCHEMA = "talent"
 
@@ -96,6 +96,21 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
     return spark.table(name)
 
 
+def stored_once(df: DataFrame, kind: str, version: str) -> DataFrame:
+    """``df`` as an earlier job with the same plan and input version stored it; written now if there is none.
+
+    Each write has a folder of its own and counts once it is complete, so
+    jobs may store the same rows at once and a stopped write does no harm.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(warehouse_dir(spark), "talentscope", kind, f"{version}-{df.semanticHash() % 2**32:08x}")
+    complete = [name for name in folder_entries(spark, folder) if path_exists(spark, os.path.join(folder, name, "_SUCCESS"))]
+    path = os.path.join(folder, min(complete) if complete else uuid.uuid4().hex)
+    if not complete:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_counts(spark: SparkSession, tables: Sequence[str], schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Row count of each table, computed in one job."""
     parts = [spark.table(f"`{schema}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count"))

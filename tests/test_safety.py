@@ -54,3 +54,13 @@ def test_stand_in_reviews_have_an_order(spark):
 def test_huge_tenure_has_no_start_date(spark):
     row = spark.createDataFrame([(99_999_999,), (2,)], "m int").select(months_before(AS_OF, F.col("m")).alias("d")).collect()
     assert [r.d for r in row] == [None, AS_OF - dt.timedelta(days=60)]
+
+
+def test_rows_are_stored_once_per_version(spark):
+    from talentscope.sources.tables import stored_once
+
+    rows = spark.range(3).withColumn("n", F.col("id") + 1)
+    first, again = stored_once(rows, "stored-once", "a"), stored_once(rows, "stored-once", "a")
+    assert first.inputFiles() == again.inputFiles() and sorted(r.n for r in again.collect()) == [1, 2, 3]
+    assert stored_once(rows, "stored-once", "b").inputFiles() != first.inputFiles()
+    assert sorted(r.n for r in stored_once(rows.withColumn("n", F.col("n") + 1), "stored-once", "a").collect()) == [2, 3, 4]
