@@ -111,3 +111,16 @@ def test_search_keeps_the_best_settings(spark, small_dir):
 def test_data_folders_do_not_share_models(spark, small_dir, medium_dir):
     folders = [training.default_model_dir(spark, d) for d in (small_dir, medium_dir, small_dir)]
     assert folders[0] == folders[2] != folders[1]
+
+
+def test_roles_ranked_by_models(spark, small_dir):
+    rows = training.ml_career_predictions(spark, small_dir, tempfile.mkdtemp(prefix="models-"), schema=None).collect()
+    people: dict = {}
+    for r in rows:
+        assert 0 <= r.success_probability <= 1 and 35 <= r.readiness <= 90
+        people.setdefault(r.employee_id, []).append(r)
+    for own in people.values():
+        own.sort(key=lambda r: r.role_rank)
+        assert [r.role_rank for r in own] == list(range(len(own)))
+        fits = [r.success_probability * r.multiplier for r in own]
+        assert fits == sorted(fits, reverse=True)
