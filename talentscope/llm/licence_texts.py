@@ -1,4 +1,12 @@
-"""Full texts of short public licences, by SPDX identifier."""
+"""Full texts of common public licences, by SPDX identifier.
+
+Longer ones are files in ``licence_files``. The GNU licences go by name and
+version; their texts don't tell whether later versions may be chosen.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
 WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
@@ -55,4 +63,24 @@ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
 OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
 SOFTWARE.""",
+} | {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in (resources.files(__package__) / "licence_files").iterdir()}
+
+#: Headings that may stand above texts that have none of their own.
+HEADINGS = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD License", "BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD License", "BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License", "The zlib License", "The zlib/libpng License"],
 }
+#: Lines after which a text only tells how to apply it; many copies end there.
+ENDS = ("END OF TERMS AND CONDITIONS", "ADDENDUM: How to use this License")
+
+
+def licence_versions(licence: str) -> list[str]:
+    """The text of a licence as it is found: with or without a heading, and with or without advice on its use."""
+    text = LICENCE_TEXTS[licence]
+    terms = [text.partition(end)[0] for end in ENDS]
+    return [text, *terms, f"{terms[0]}{ENDS[0]}", *(f"{heading}\n\n{text}" for heading in HEADINGS.get(licence, []))]

@@ -5,23 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.llm.licence_texts import LICENCE_TEXTS
+from talentscope.llm.licence_texts import LICENCE_TEXTS, licence_versions
 
 #: Spellings that make no difference, each as (pattern, written as).
 SPELLINGS = (("licence", "license"), ("sub-?licens", "sublicens"), ("acknowledgement", "acknowledgment"),
              ("authoris", "authoriz"), ("favour", "favor"), ("fulfilment", "fulfillment"), ("judgement", "judgment"),
              ("merchantibility", "merchantability"), ("non-?infringement", "noninfringement"), ("organis", "organiz"),
              ("per cent", "percent"), ("utilis", "utiliz"), ("whilst", "while"), ("wilful", "willful"),
-             ("https?://", ""), ("copyright (owner|holder)", "copyright holder"))
+             ("https?://", ""), (r"copyright\s+(owner|holder)", "copyright holder"),
+             (r"regents\s+(and|or)\s+contributors", "copyright holders $1 contributors"),
+             (r"copyright\s+holders?", "copyright holder"),
+             (r"neither\s+the\s+names?\s+of\s[^;:]{1,99}?\snor\s+the\s+names\s+of\s+\w+\s+contributors", "neither contributors"))
+#: Notices inside a licence's own text, wherever its lines break: the copyright and the addresses of the Free Software
+#: Foundation, and owners yet to be filled in. Commas and full stops are gone by then.
+OWN_NOTICES = (r"copyright\s+(\(c\)\s+)?([\d\s]+free\s+software\s+foundation\s+inc|_+(\s+all\s+rights\s+reserved)?"
+               r"|\S*(yyyy|year|19yy|19xx)\S*\s+\S?(name\s+of\s+(author|copyright\s+owner)|your\s+name)\S?)"
+               r"|<https?://fsforg/?>|(51\s+franklin\s+st(reet)?\s+fifth\s+floor\s+boston|59\s+temple\s+place\s+(-\s+)?suite\s+330\s+boston"
+               r"|675\s+mass\s+ave\s+cambridge)\s+ma\s+[\d-]+(\s+usa)?")
 #: Lines that name the owner, after marks of a comment or list. Lines of a licence's own that happen to begin with
-#: "copyright", as in "copyright holders", stay.
-OWNER_LINES = (r"(?m)^[ \t#*/;%.-]*+(?:(?:copyright\b(?!\s+(?:and|conditions|holders?|interests?|laws?|licen[cs]es?|notices?|or"
-               r"|owners?|statements?)\b)|\(c\)|©).*|all rights reserved[ \t#*/;%.-]*+)$")
+#: "copyright" or "(c)", as in "copyright holders", stay.
+OWNER_LINES = (r"(?m)^[ \t#*/;%.-]*+(?:(?:copyright\b(?!\W+(?:and|are|conditions|disclaimer|doctrines|holders?|if|in|interests?|laws?|like"
+               r"|licen[cs]es?|notices?|of|on|or|owners?|ownership|patent|permissions?|resulting|statements?|the\s+(?:library|software)|treaty)\b)"
+               r"|\(c\)(?!\s+(?:representations|the\s+licenses|under|you)\b)|©).*|all rights reserved[ \t#*/;%.-]*+)$")
 
 
 def normalised(text: Column) -> Column:
     """Lower case without copyright lines, with one spelling, and words parted by single spaces."""
-    plain = F.regexp_replace(F.lower(text), OWNER_LINES, " ")
+    plain = F.replace(F.replace(F.lower(text), F.lit(",")), F.lit("."))
+    plain = F.regexp_replace(F.regexp_replace(plain, OWN_NOTICES, " "), OWNER_LINES, " ")
     for pattern, written in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, written)
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
@@ -34,8 +45,9 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licences that come with the library: ``licence`` and ``text``."""
-    return spark.createDataFrame(list(LICENCE_TEXTS.items()), "licence string, text string")
+    """The licences that come with the library: ``licence`` and ``text``, a row for each version of a text."""
+    return spark.createDataFrame([(licence, text) for licence in LICENCE_TEXTS for text in licence_versions(licence)],
+                                 "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:

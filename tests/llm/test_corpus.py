@@ -204,3 +204,17 @@ def test_tool_calls(spark):
     assert rows["c"].errors == ["circular", "unknown tool"] and rows["d"].errors == ["circular", "unreadable arguments"]
     assert rows["b"].record == '{"arguments":{"x":1,"y":2},"id":"b","name":"add"}'
     assert json.loads(rows["a"].record)["result"] == "3"
+
+
+def test_whole_files_of_common_licences(spark):
+    """The files are made up for this test from the licences' texts."""
+    texts = licences.LICENCE_TEXTS
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    changes = [lambda t: t, str.upper, lambda t: re.sub(r"\s+", " ", t), lambda t: re.sub("[,.]", "", t),
+               *(lambda t, n=n: re.sub(rf"((?:\S+\s+){{{n}}})", r"\1\n", re.sub(r"\s+", " ", t)) for n in (5, 9, 12))]
+    made_up = [(name, i, "Copyright (c) 2020 Someone\n\n" + change(text)) for name, text in texts.items() for i, change in enumerate(changes)]
+    made_up += [("MIT", 20, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + texts["MIT"]),
+                ("Apache-2.0", 20, texts["Apache-2.0"].partition("END OF TERMS")[0]),
+                ("BSD-3-Clause", 20, texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"))]
+    rows = licences.scan_licences(spark.createDataFrame(made_up, "name string, change int, text string"), licences.known_licences(spark))
+    assert [(r.name, r.change, r.licence) for r in rows.collect() if r.name != r.licence] == []
