@@ -82,21 +82,25 @@ def search_shards(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, ids, vectors, tree = None, [], [], None
         for batch in batches:
-            size = len(batch.column("vector")[0]) if batch.num_rows else 0
-            values = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size) if size else \
-                np.zeros((batch.num_rows, 0))
             found = []
-            for at, query, own, floor, row in zip(batch.column("shard").to_pylist(), batch.column("query").to_pylist(),
-                                                  batch.column("id").to_pylist(), batch.column("floor").to_pylist(), values):
-                if at != shard:
-                    shard, ids, vectors, tree = at, [], [], None
-                if not query:
-                    ids.append(own)
-                    vectors.append(row)
-                    continue
-                if tree is None:
-                    tree = BallTree(np.array(ids, np.int64), np.array(vectors).reshape(len(ids), size))
-                found += [(own, -i, s) for s, i in tree.search(own, row, k, -np.inf if floor is None else floor)]
+            # A batch may hold several shards, and so vectors of several lengths.
+            places = batch.column("shard").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)] if len(places) else []
+            for start, stop in zip(cuts, cuts[1:]):
+                part = batch.slice(start, stop - start)
+                if places[start] != shard:
+                    shard, ids, vectors, tree = places[start], [], [], None
+                size = len(part.column("vector")[0])
+                values = part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(stop - start, size)
+                for query, own, floor, row in zip(part.column("query").to_pylist(), part.column("id").to_pylist(),
+                                                  part.column("floor").to_pylist(), values):
+                    if not query:
+                        ids.append(own)
+                        vectors.append(row)
+                        continue
+                    if tree is None:
+                        tree = BallTree(np.array(ids, np.int64), np.array(vectors).reshape(len(ids), size))
+                    found += [(own, -i, s) for s, i in tree.search(own, row, k, -np.inf if floor is None else floor)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in
                                               enumerate((pa.int64(), pa.int64(), pa.float64()))], names=["query", "id", "score"])
 

@@ -206,6 +206,18 @@ def test_tool_calls(spark):
     assert json.loads(rows["a"].record)["result"] == "3"
 
 
+def test_vectors_of_other_lengths_stay_apart(spark):
+    ship_library(spark)
+    rows = [(0, []), (1, []), (2, [3.0]), (3, [5.0]), *((i, [float(i), 1.0]) for i in range(4, 12))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>").coalesce(1)
+    found = {}
+    for r in top_k.top_inner_products(table, table, k=2).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    assert found[0] == {1: (1, 0.0)} and found[2] == {1: (3, 15.0)} and found[3] == {1: (2, 15.0)}
+    assert all(found[i] == {1: (11 - (i == 11), i * (11.0 - (i == 11)) + 1), 2: (10 - (i >= 10), i * (10.0 - (i >= 10)) + 1)}
+               for i in range(4, 12))
+
+
 def test_whole_files_of_common_licences(spark):
     """The files are made up for this test from the licences' texts."""
     texts = licences.LICENCE_TEXTS
