@@ -71,6 +71,10 @@ class BallTree:
             for i in np.flatnonzero(scores >= floor):
                 row = int(self.ids[node[2] + i])
                 if row != own and (len(best) < k or (scores[i], -row) > best[0]):
+                    if same := [b for b in best if b[1] == -row]:  # another row of this id
+                        best[best.index(same[0])] = max(same[0], (float(scores[i]), -row))
+                        heapq.heapify(best)
+                        continue
                     (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (float(scores[i]), -row))
             if len(best) == k:
                 floor = max(floor, best[0][0])
@@ -119,8 +123,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     Vectors are arrays of numbers, all of whole numbers for exact scores
     (below 2^53). Rows without an id, and vectors that are null or hold null
     or non-finite numbers, take no part; vectors are compared with those of
-    their length. A query never finds rows with its own id. Ties go to the
-    smaller id. Other columns are ignored.
+    their length. A query never finds rows with its own id. Where an id has
+    several rows, among vectors or queries, each pair of ids counts once, by
+    its best score. Ties go to the smaller id. Other columns are ignored.
     """
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
@@ -128,7 +133,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
             .where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
                                                       & ~F.isnan(x)))
 
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).distinct()
     shards = max(1, -(-rows.count() // shard))
 
     def placed(df: DataFrame, at: F.Column, query: bool, floor: F.Column) -> DataFrame:
@@ -143,11 +148,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
 
     home = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards))
     first = materialise(answered(placed(asked, home, True, F.lit(None).cast("double"))))
-    reached = first.groupBy("query").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("reached")) \
+    reached = first.groupBy("query").agg(F.when(F.count_distinct("id") >= k, F.min("score")).alias("reached")) \
         .withColumnRenamed("query", "_asked")
     others = asked.join(reached, F.col("id") == F.col("_asked"), "left") \
         .withColumn("at", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))).where(F.col("at") != home)
     found = first.union(answered(placed(others, F.col("at"), True, F.col("reached")))) if shards > 1 else first
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+    return found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")

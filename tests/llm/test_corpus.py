@@ -230,3 +230,22 @@ def test_whole_files_of_common_licences(spark):
                 ("BSD-3-Clause", 20, texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"))]
     rows = licences.scan_licences(spark.createDataFrame(made_up, "name string, change int, text string"), licences.known_licences(spark))
     assert [(r.name, r.change, r.licence) for r in rows.collect() if r.name != r.licence] == []
+
+
+def test_repeated_ids_take_one_place(spark):
+    ship_library(spark)
+    rng = np.random.default_rng(6)
+    rows = [(i % 60, rng.integers(-9, 9, 4).astype(float).tolist()) for i in range(80)]
+    rows += rows[:30] + rows[:5]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    expected = set()
+    for q in range(60):
+        scores = {}
+        for own, a in rows:
+            for i, b in rows if own == q else ():
+                if i != q:
+                    scores[i] = max(scores.get(i, -np.inf), float(np.dot(a, b)))
+        expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(sorted((-s, i) for i, s in scores.items())[:5])}
+    for shard in (20, 1000):
+        found = [tuple(r) for r in top_k.top_inner_products(table, table, shard=shard).collect()]
+        assert len(found) == len(expected) and set(found) == expected
