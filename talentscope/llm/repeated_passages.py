@@ -10,11 +10,16 @@ one whose first ``SEED`` bytes have the smallest hash. Equal windows choose
 the same suffix, so each pair of them meets at a common one. Suffixes whose
 first bytes occur once are dropped; the rest are sorted, with the text that
 precedes them, in buckets of equal first bytes.
+
+A bucket is held in memory, so there are more of them for a larger corpus, and
+suffixes whose first bytes are very common go to none. The windows that choose
+these are compared by digest instead, first within each stretch of text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from talentscope.llm.storage import with_document_key
 from talentscope.llm.suffix_sort import SortedSuffixes, sort_suffixes
@@ -33,6 +39,10 @@ OFFSETS = LENGTH - SEED + 1
 BEFORE = OFFSETS - 1
 #: Bytes of text looked at together; longer documents are read in overlapping stretches.
 STRETCH = 1 << 21
+#: Chosen suffixes of one bucket, about.
+BUCKET = 1 << 19
+#: Suffixes with the same first bytes that a bucket takes at most.
+CROWD = 1 << 13
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -58,8 +68,8 @@ def seed_hashes(data: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def chosen_suffixes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the suffixes chosen by the windows inside the documents [start, stop) of ``data``."""
+def window_choices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all suffixes of ``data``, the windows inside its documents [start, stop), and the suffix that each chooses."""
     hashes = seed_hashes(data)
     place = np.uint64(STRETCH * 2 - 1)
     least = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
@@ -74,8 +84,15 @@ def chosen_suffixes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     fits = stops - starts >= LENGTH
     np.add.at(inside, starts[fits], 1)
     np.add.at(inside, stops[fits] - LENGTH + 1, -1)
+    windows = np.flatnonzero(np.cumsum(inside)[:len(least)] > 0)
+    return hashes, windows, (least[windows] & place).astype(np.int64)
+
+
+def chosen_suffixes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the suffixes chosen by the windows inside the documents [start, stop) of ``data``."""
+    hashes, _, choices = window_choices(data, starts, stops)
     chosen = np.zeros(len(data), bool)
-    chosen[(least[np.cumsum(inside)[:len(least)] > 0] & place).astype(np.int64)] = True
+    chosen[choices] = True
     positions = np.flatnonzero(chosen)
     return positions, hashes[positions]
 
@@ -128,28 +145,96 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks])
 
 
-def choose(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents to their chosen suffixes, dealt to buckets by hash."""
+def chosen_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, documents and positions of the chosen suffixes of a batch."""
+    keys = batch.column("key").to_numpy()
+    data, offsets = column_bytes(batch.column("data"))
+    found, latest = [(np.empty(0, np.uint64), keys[:0], np.empty(0, np.int64))], -1
+    for first, last, a, b in stretches(offsets):
+        if b - a < LENGTH:
+            continue
+        starts, stops = np.maximum(offsets[first:last], a) - a, np.minimum(offsets[first + 1:last + 1], b) - a
+        positions, hashes = chosen_suffixes(data[a:b], starts, stops)
+        # Overlapping stretches of one document may both choose the suffix between them.
+        new = positions + a > latest
+        positions, hashes = positions[new], hashes[new]
+        latest = int(positions[-1]) + a if len(positions) else latest
+        row = first + np.searchsorted(starts, positions, "right") - 1
+        found.append((hashes, keys[row], positions + a - offsets[row]))
+    hashes, docs, positions = map(np.concatenate, zip(*found))
+    return hashes, docs, positions
+
+
+def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many chosen suffixes of a batch share each hash, if more than one does; with a null hash, how many there are."""
+    for batch in batches:
+        hashes, places = np.unique(chosen_in(batch)[0], return_counts=True)
+        often = places > 1
+        yield pa.RecordBatch.from_arrays([pa.array([None, *hashes[often].view(np.int64).tolist()], pa.int64()),
+                                          pa.array(np.append(places.sum(), places[often]).astype(np.int64))], names=["seed", "places"])
+
+
+def choose(buckets: int, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents to their chosen suffixes but those with ``crowded`` hashes, dealt to buckets by hash."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, docs, positions = chosen_in(batch)
+            if len(crowded):
+                rest = ~np.isin(hashes, crowded)
+                hashes, docs, positions = hashes[rest], docs[rest], positions[rest]
+            if len(hashes):
+                yield dealt(hashes % np.uint64(buckets),
+                            {"hashes": hashes.view(np.int64), "docs": docs, "positions": positions.astype(np.int32)})
+
+    return work
+
+
+def crowded_windows(crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents to their windows that choose a suffix with a ``crowded`` hash.
+
+    Windows that an earlier place in the same stretch of text has too come as
+    runs without a digest; the others, one for each text, with theirs.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
             data, offsets = column_bytes(batch.column("data"))
-            found, latest = [], -1
             for first, last, a, b in stretches(offsets):
                 if b - a < LENGTH:
                     continue
                 starts, stops = np.maximum(offsets[first:last], a) - a, np.minimum(offsets[first + 1:last + 1], b) - a
-                positions, hashes = chosen_suffixes(data[a:b], starts, stops)
-                # Overlapping stretches of one document may both choose the suffix between them.
-                new = positions + a > latest
-                positions, hashes = positions[new], hashes[new]
-                latest = int(positions[-1]) + a if len(positions) else latest
-                row = first + np.searchsorted(starts, positions, "right") - 1
-                found.append((hashes.view(np.int64), keys[row], (positions + a - offsets[row])))
-            if found:
-                hashes, docs, positions = map(np.concatenate, zip(*found))
-                yield dealt(hashes.view(np.uint64) % np.uint64(buckets),
-                            {"hashes": hashes, "docs": docs, "positions": positions.astype(np.int32)})
+                hashes, windows, choices = window_choices(data[a:b], starts, stops)
+                chosen = np.zeros(b - a, bool)
+                chosen[choices] = True
+                positions = np.flatnonzero(chosen)
+                chosen[positions] = np.isin(hashes[positions], crowded)
+                windows = windows[chosen[choices]]
+                if not len(windows):
+                    continue
+                row = first + np.searchsorted(starts, windows, "right") - 1
+                docs, places = keys[row], windows + a - offsets[row]
+                mixed = np.zeros(len(windows), np.uint64)
+                for lane, at in enumerate((*range(0, LENGTH - SEED, SEED), LENGTH - SEED)):
+                    mixed = (mixed ^ hashes[windows + at]) * _MIX[lane]
+                    mixed ^= mixed >> np.uint64(32)
+                order = np.lexsort((places, docs, mixed))
+                new = np.append(True, np.diff(mixed[order]) != 0)
+                lead = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+                texts = np.lib.stride_tricks.sliding_window_view(data[a:b], LENGTH)
+                if not all((texts[windows[order[i:i + 65536]]] == texts[windows[lead[i:i + 65536]]]).all()
+                           for i in range(0, len(order), 65536)):
+                    lead = order
+                later = (docs[order] != docs[lead]) | (places[order] != places[lead])
+                again, lone = np.sort(order[later]), order[~later]
+                ends = np.flatnonzero(np.append((np.diff(windows[again]) != 1) | (np.diff(row[again]) != 0), True)) if len(again) else again
+                begins = np.append(0, ends[:-1] + 1) if len(again) else again
+                raw = data[a:b].tobytes()
+                digests = [blake2b(raw[w:w + LENGTH], digest_size=16).digest() for w in windows[lone].tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None] * len(ends) + digests, pa.binary()), pa.array(np.append(docs[again[ends]], docs[lone])),
+                     pa.array(np.append(places[again[begins]], places[lone]).astype(np.int32)),
+                     pa.array((np.append(places[again[ends]], places[lone]) + LENGTH).astype(np.int32))],
+                    names=["_digest", "_doc", "_start", "_stop"])
 
     return work
 
@@ -326,7 +411,7 @@ def without_repeats(data: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.
     return pd.DataFrame(rows, columns=["kept", "kept_text", "n_removed", "spans"])
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """Add to every row ``kept`` (bytes), ``kept_text``, ``n_removed`` and ``spans`` (start and stop in bytes).
 
     ``kept`` is the text's UTF-8 without every byte that a repeated string of
@@ -343,8 +428,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts, _ = with_document_key(docs.drop("kept", "kept_text", "n_removed", "spans"), id_col, text_col, "_key")
     data = F.coalesce(text_col, F.lit("")).cast("binary").alias("data")
-    chosen = texts.select(F.col("_key").alias("key"), data) \
-        .mapInArrow(choose(n), "bucket int, hashes array<long>, docs array<long>, positions array<int>")
+    plain = texts.select(F.col("_key").alias("key"), data)
+    counts = {r["seed"]: r["places"] for r in plain.mapInArrow(count_seeds, "seed long, places long").groupBy("seed")
+              .agg(F.sum("places").alias("places")).where(F.col("seed").isNull() | (F.col("places") > crowd)).collect()}
+    buckets = max(n, counts.pop(None, 0) // BUCKET)
+    crowded = np.array(sorted(counts), np.int64).view(np.uint64)
+    chosen = plain.mapInArrow(choose(buckets, crowded), "bucket int, hashes array<long>, docs array<long>, positions array<int>")
     shared = chosen.repartition(n, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(keep_shared, "_doc long, _positions array<int>") \
         .groupBy("_doc").agg(F.flatten(F.collect_list("_positions")).alias("_positions"))
@@ -352,11 +441,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rest = F.struct(*(c for c in texts.columns if c not in (text_col, "_key")), F.lit(0)).alias("rest")
     around = texts.join(shared, F.col("_key") == F.col("_doc"), "left") \
         .select(F.col("_key").alias("key"), data, F.col("_positions").alias("positions"), rest) \
-        .mapInArrow(surroundings(n), "bucket int, texts binary, before array<short>, after array<short>, "
+        .mapInArrow(surroundings(buckets), "bucket int, texts binary, before array<short>, after array<short>, "
                                      "docs array<long>, positions array<int>, which array<int>")
     repeats = around.repartition(n, "bucket").sortWithinPartitions("bucket") \
-        .mapInArrow(find_repeats, "_doc long, _start int, _stop int") \
-        .groupBy("_doc").agg(F.collect_list("_start").alias("_starts"), F.collect_list("_stop").alias("_stops"))
+        .mapInArrow(find_repeats, "_doc long, _start int, _stop int")
+    if len(crowded):
+        # Runs are repeats already; they are parted by document so that they don't meet.
+        places = Window.partitionBy("_digest", F.when(F.col("_digest").isNull(), F.col("_doc"))).orderBy("_doc", "_start")
+        repeats = repeats.union(plain.mapInArrow(crowded_windows(crowded), "_digest binary, _doc long, _start int, _stop int")
+                                .withColumn("_rank", F.rank().over(places)).where("_digest is null or _rank > 1")
+                                .select("_doc", "_start", "_stop"))
+    repeats = repeats.groupBy("_doc").agg(F.collect_list("_start").alias("_starts"), F.collect_list("_stop").alias("_stops"))
     return texts.join(repeats, F.col("_key") == F.col("_doc"), "left") \
         .withColumn("_left", left(data, "_starts", "_stops")) \
         .select(*(c for c in texts.columns if c != "_key"), "_left.*")

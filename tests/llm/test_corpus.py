@@ -249,3 +249,21 @@ def test_repeated_ids_take_one_place(spark):
     for shard in (20, 1000):
         found = [tuple(r) for r in top_k.top_inner_products(table, table, shard=shard).collect()]
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_very_common_passages_stay_out_of_the_buckets(spark, docs, odd):
+    """The documents are made up for this test."""
+    shared = prose(1, 60)
+    common = [(i, f"{prose(100 + i, i % 30)} {shared} {prose(300 + i % 7, 40)}", "a", 0) for i in range(20, 90)]
+    table = docs.union(spark.createDataFrame(common, docs.schema)).drop("_key").repartition(5)
+    rows = passages.remove_repeated_passages(table, crowd=10).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in rows] == removed([(r.text or "").encode() for r in rows])
+    assert all(r.n_removed == sum(s.stop - s.start for s in r.spans) for r in rows)
+    spans = [{(r.doc_id, r.text, str(r.spans)) for r in passages.remove_repeated_passages(odd.drop("_key"), crowd=c).collect()} for c in (1, 1000)]
+    assert spans[0] == spans[1]
+    texts = table.selectExpr("doc_id key", "cast(coalesce(text, '') as binary) data")
+    seeds = [r for r in texts.coalesce(1).mapInArrow(passages.count_seeds, "seed long, places long").collect() if r.seed and r.places > 10]
+    crowded = np.array([r.seed for r in seeds], np.int64).view(np.uint64)
+    held = texts.mapInArrow(passages.choose(4, crowded), "bucket int, hashes array<long>, docs array<long>, positions array<int>") \
+        .select(F.explode("hashes").alias("seed")).groupBy("seed").count().agg(F.max("count")).first()[0]
+    assert seeds and held <= 10
