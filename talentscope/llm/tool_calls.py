@@ -56,7 +56,7 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each tool call: ``conv_id``, ``call_id``, ``turn``, ``step``, ``result_turn``, ``errors``, ``record``.
+    """One row for each tool call, and each result without one: ``conv_id``, ``call_id``, ``turn``, ``step``, ``result_turn``, ``errors``, ``record``.
 
     ``messages`` has conv_id, turn, call_id, tool, arguments (JSON text),
     needs (ids of calls whose results it uses) and text. A row with a tool is
@@ -66,8 +66,11 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     every call after those it needs.
 
     ``record`` is canonical JSON of id, name, arguments and result. Of several
-    results of a call, the one of the earliest turn counts (ties: the smaller
-    text); without one, ``result_turn`` is null. Calls with unreadable
+    results of a call, ``result`` and ``result_turn`` are of the earliest turn
+    (ties: the smaller text), and ``later_results`` in the record has the
+    texts of the others in order; without a result, ``result_turn`` is null.
+    Results whose call is missing share a row for each id, with "no call" in
+    ``errors`` and neither turn nor step. Calls with unreadable
     arguments, an unknown tool or arguments that break its schema have
     ``errors``, in order; calls in a circle have "circular" there and a null
     ``step``. Repeated rows of a call stay. Rows without conv_id or call_id
@@ -76,7 +79,9 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     linked = messages.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
     calls = linked.where("tool is not null").select("conv_id", "call_id", "turn", "tool", "arguments", "needs")
     results = linked.where("tool is null").groupBy("conv_id", "call_id") \
-        .agg(F.min(F.struct("turn", "text")).alias("result"))
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "text"))).alias("results")) \
+        .select("conv_id", "call_id", F.col("results")[0].alias("result"),
+                F.when(F.size("results") > 1, F.expr("transform(slice(results, 2, size(results) - 1), r -> coalesce(r.text, ''))")).alias("later"))
     arguments = F.try_variant_get(F.try_parse_json("arguments"), "$", "map<string,variant>")
     schemas = tools.select("tool", "parameters", "required").dropDuplicates(["tool"]).withColumn("_known", F.lit(True))
     steps = call_steps(calls)
@@ -87,6 +92,12 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .otherwise(argument_errors(F.col("_arguments"), F.col("parameters"), F.col("required")))
     circle = F.when(F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>"))
     record = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"),
-                                F.col("tool").alias("name"), F.col("result.text").alias("result")))
+                                F.col("tool").alias("name"), F.col("result.text").alias("result"),
+                                F.col("later").alias("later_results")))
+    lost = results.join(calls.select("conv_id", "call_id").distinct(), ["conv_id", "call_id"], "left_anti") \
+        .select("conv_id", "call_id", F.lit(None).alias("turn"), F.lit(None).alias("step"), F.col("result.turn").alias("result_turn"),
+                F.array(F.lit("no call")).alias("errors"),
+                F.to_json(F.struct(F.col("call_id").alias("id"), F.col("result.text").alias("result"),
+                                   F.col("later").alias("later_results"))).alias("record"))
     return joined.select("conv_id", "call_id", "turn", "step", F.col("result.turn").alias("result_turn"),
-                         F.concat(circle, errors).alias("errors"), record.alias("record"))
+                         F.concat(circle, errors).alias("errors"), record.alias("record")).union(lost)

@@ -267,3 +267,17 @@ def test_very_common_passages_stay_out_of_the_buckets(spark, docs, odd):
     held = texts.mapInArrow(passages.choose(4, crowded), "bucket int, hashes array<long>, docs array<long>, positions array<int>") \
         .select(F.explode("hashes").alias("seed")).groupBy("seed").count().agg(F.max("count")).first()[0]
     assert seeds and held <= 10
+
+
+def test_all_tool_results_are_kept(spark):
+    """The calls are made up for this test."""
+    rows = [(1, 1, "a", "add", "{}", [], None), (1, 3, "a", None, None, None, "late"), (1, 2, "a", None, None, None, "early"),
+            (1, 4, "b", None, None, None, "lost")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, tool string, arguments string, "
+                                           "needs array<string>, text string")
+    tools = spark.createDataFrame([("add", {}, [])], "tool string, parameters map<string,string>, required array<string>")
+    found = {r.call_id: r for r in tool_calls.format_tool_calls(messages, tools).collect()}
+    assert json.loads(found["a"].record) == {"arguments": {}, "id": "a", "name": "add", "result": "early", "later_results": ["late"]}
+    assert found["a"].result_turn == 2 and found["a"].errors == []
+    assert json.loads(found["b"].record) == {"id": "b", "result": "lost"}
+    assert found["b"].errors == ["no call"] and found["b"].step is None and found["b"].result_turn == 4
