@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentscope.llm.benchmark_passages import find_benchmark_passages
 from talentscope.llm.bpe import PATTERN, SharedVocabulary, encode_documents
 from talentscope.llm.mixing import mix_sources
 from talentscope.llm.near_duplicates import near_duplicate_groups
@@ -93,3 +94,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     found = top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in ten-word passages of benchmark items, and whose passages they are.
+
+    ``n_near`` counts the items whose words stand close together without being there word for word.
+    """
+    found = find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+                        F.size(F.array_except("near", "items")).cast("long").alias("n_near"))
