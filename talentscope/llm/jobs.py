@@ -16,6 +16,7 @@ from talentscope.llm.near_duplicates import near_duplicate_groups
 from talentscope.llm.packing import pack_documents
 from talentscope.llm.quality import THRESHOLD, score_quality, train_quality_model, training_documents
 from talentscope.llm.repeated_passages import remove_repeated_passages
+from talentscope.llm.source_terms import audit_sources
 from talentscope.llm.storage import read_table
 from talentscope.llm.top_k import top_inner_products
 
@@ -107,3 +108,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
                         F.size(F.array_except("near", "items")).cast("long").alias("n_near"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
