@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from talentscope.llm.benchmark_passages import find_benchmark_passages
 from talentscope.llm.bpe import PATTERN, SharedVocabulary, encode_documents
+from talentscope.llm.hard_negatives import mine_hard_negatives
 from talentscope.llm.mixing import mix_sources
 from talentscope.llm.near_duplicates import near_duplicate_groups
 from talentscope.llm.packing import pack_documents
@@ -88,6 +89,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), tokens_col="text", encode=coder)
 
 
+def whole_numbered(vector: Column) -> Column:
+    """A vector in whole steps of 1/256, so that inner products are exact; null if a component is null or not finite."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    return F.when(finite, F.transform(vector.cast("array<double>"), lambda x: F.floor(x * 256).cast("double")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256).cast("double"))
@@ -113,3 +120,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are from each other, and the terms that set each apart."""
     return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five positives, up to ten rows of other labels that score 0.3 to 0.9 times as high.
+
+    One label in seven is moved on by one, as if annotators had erred: negatives must also hold where labels are noisy.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", whole_numbered(F.col("embedding")).alias("vector"), noisy.alias("label"))
+    found = mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long").alias("positive_score"),
+                        F.col("negative_score").cast("long").alias("negative_score"))
