@@ -29,7 +29,7 @@ def count_terms(docs: DataFrame, lang_col: str, source_col: str, text_col: str)
     """Occurrences ``n`` of each term in each (lang, source), and the number of ``documents`` that hold it.
 
     Terms are counted within each portion of texts before anything is sent.
-    A source that has documents without terms gets a row with a null term.
+    Each source also gets a row with a null term, so that those without terms are known.
     """
     ship_library(docs.sparkSession)
 
@@ -83,12 +83,14 @@ def keep_terms(counts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFr
     not occur). Terms: ``lang``, ``source``, ``term``, ``n``, ``lang_n``, and
     the shares ``p`` in the group and ``q`` in the language.
     """
-    known = counts.where("term is not null").groupBy("lang", "term") \
-        .agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
-    kept = materialise(counts.join(known.drop("documents"), ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"))
+    anywhere = Window.partitionBy("lang", "term")
+    known = materialise(counts.withColumn("lang_n", F.sum("n").over(anywhere))
+                        .withColumn("documents", F.sum("documents").over(anywhere))
+                        .where((F.col("documents") >= min_documents) | F.col("term").isNull()).drop("documents"))
+    kept = known.where("term is not null")
     per_lang = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")) \
         .groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
-    groups = counts.select("lang", "source").distinct().join(per_lang, "lang", "left") \
+    groups = known.where("term is null").select("lang", "source").join(per_lang, "lang", "left") \
         .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left") \
         .fillna(0, ["terms", "lang_total", "total"]).withColumn("least", F.coalesce(share("0", "total", "terms"), F.lit(0)))
     groups = materialise(groups)
@@ -191,7 +193,7 @@ def audit_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "so
     without terms is compared like any other; where a language keeps no terms,
     all distances are 0. Other columns are ignored. No documents, no rows.
     """
-    groups, terms = keep_terms(materialise(count_terms(docs, lang_col, source_col, text_col)), min_documents)
+    groups, terms = keep_terms(count_terms(docs, lang_col, source_col, text_col), min_documents)
     pairs = source_distances(groups, terms).withColumn("part", F.lit("pair"))
     return pairs.unionByName(telling_terms(terms, top).withColumn("part", F.lit("term"))) \
         .select("lang", "source", "part", "item", "value", "rank")
