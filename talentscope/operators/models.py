@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +87,10 @@ def estimator(kind: str, seed: int = SEED, **params):
         return GBTRegressor(seed=seed, maxIter=params.get("maxIter", 60), maxDepth=params.get("maxDepth", 5),
                             stepSize=params.get("stepSize", 0.2),
                             subsamplingRate=params.get("subsamplingRate", 1.0), **common)
+    if kind == "rf_regressor":
+        return RandomForestRegressor(seed=seed, numTrees=params.get("numTrees", 60), maxDepth=params.get("maxDepth", 8), **common)
+    if kind == "linear":
+        return LinearRegression(regParam=params.get("regParam", 1e-4), **common)
     raise ValueError(f"unknown model kind {kind}")
 
 
@@ -100,6 +104,13 @@ def pipeline(n_features: int, est) -> Pipeline:
     return Pipeline(stages=stages + [est])
 
 
+def vector_pipeline(kind: str, *before) -> Pipeline:
+    """An estimator with default settings on the vectors in ``raw_features``, which linear models get scaled; ``before`` may make them."""
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    est = estimator(kind)
+    return Pipeline(stages=[*before, scaler, est] if kind in ("logistic", "linear") else [*before, est.setFeaturesCol("raw_features")])
+
+
 def positional(aligned: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rename aligned feature columns to their positional input names."""
     rows, at = prep.by_position(aligned)

@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentscope.plans.common import Workforce
 from talentscope.session import checkpoint_root
 from talentscope.sources.feeds import Feeds, feed_path, stream_source
-from talentscope.streaming import employee_merge, latest_review, learning_ingest
+from talentscope.streaming import department_learning, employee_merge, latest_review, learning_ingest
 
 
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -41,6 +42,16 @@ def stream_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_review.read_table(spark, table)
 
 
+def stream_department_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completed courses and learning hours of each department, from the learning feed read as a stream."""
+    home = _home(spark, "department_learning", data_dir)
+    table = os.path.join(home, "table")
+    departments = Workforce(spark, data_dir).employees.select("employee_id", "department_name").checkpoint()
+    department_learning.run_department_learning(spark, stream_source(feed_path(data_dir, "learning_feed")), departments, table,
+                                                os.path.join(home, "checkpoint"))
+    return department_learning.read_table(spark, table)
+
+
 def incremental_employee_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the workforce feed into the employees table, newest version per person kept."""
     f = Feeds(spark, data_dir)
@@ -58,7 +69,6 @@ def approx_course_reach(spark: SparkSession, data_dir: str, relative_error: floa
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate salary quartiles per department of the active workforce with a salary."""
-    from talentscope.plans.common import Workforce
     active = Workforce(spark, data_dir).active.filter(F.col("base_salary") > 0)
     q = F.percentile_approx("base_salary", [0.25, 0.5, 0.75], accuracy)
     return active.groupBy("department_name").agg(F.count(F.lit(1)).alias("employees"), q.alias("_q")).select(

@@ -8,9 +8,7 @@ from the feeds.
 
 from __future__ import annotations
 
-import json
 import os
-import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
@@ -20,11 +18,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.operators import evaluate, labels, models, prep, search
+from talentscope.operators import evaluate, explain, labels, models, prep
 from talentscope.operators.features import NUMERIC_FEATURES
 from talentscope.operators.ranking import hash_rank
 from talentscope.plans.common import Workforce
-from talentscope.session import checkpoint_root, warehouse_dir
+from talentscope.session import checkpoint_root, ship_library, warehouse_dir
 from talentscope.sources import tables
 from talentscope.sources.feeds import data_version
 
@@ -44,6 +42,7 @@ class TrainingData:
         self.workforce = Workforce(spark, data_dir)
         self._stored_master = master
         checkpoint_root(spark)
+        ship_library(spark)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -145,24 +144,6 @@ def standardise_features(spark: SparkSession, data_dir: str, label_name: str = "
     return prep.standardise(td.x, td.split(label_name))
 
 
-def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class counts of each label's training split before and after balancing."""
-    td = TrainingData(spark, data_dir)
-    parts = []
-    for name in CLASS_LABELS:
-        train = td.split(name).filter(F.col("split") == "train")
-        balanced, method = prep.oversample(train, "label")
-        counts = balanced.groupBy("label").agg(
-            F.sum(F.when(F.col("_copy") == 0, 1).otherwise(0)).alias("rows_before"),
-            F.count(F.lit(1)).alias("rows_after"))
-        parts.append(counts.select(F.lit(name).alias("label_name"), F.col("label").cast("int"),
-                                   "rows_before", "rows_after", F.lit(method).alias("method")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def validate_training_data(spark: SparkSession, data_dir: str, td: TrainingData | None = None) -> DataFrame:
     """Validation gate per label: balance, outliers, low variance, drift, trainability."""
     td = td or TrainingData(spark, data_dir)
@@ -371,45 +352,6 @@ def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] =
     return df.withColumn("chosen", F.row_number().over(best) == 1)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, model_dir: str | None = None, trials: int = 30,
-                          folds: int = 5, seed: int = models.SEED, parallelism: int = 16) -> DataFrame:
-    """Random search over the settings of each model by cross-validation; the best are trained and saved.
-
-    Every model gets ``trials`` settings from a seeded generator. One row per
-    model and trial with its loss (log loss; squared error for readiness). The
-    models with the lowest losses are saved under ``tuned`` in the model folder.
-    """
-    td = TrainingData(spark, data_dir)
-    rng = random.Random(seed)
-    assembler = VectorAssembler(inputCols=models.safe_names(len(td.feature_list)), outputCol="features")
-    searches = []
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for label_name, (name, kind) in {**models.CLASSIFIER_FOR_LABEL, None: (models.READINESS_MODEL, "gbt_regressor")}.items():
-            if label_name:
-                folded = hash_rank(td.split(label_name).where("split = 'train'"), "employee_id", ["label"])
-            else:
-                folded = hash_rank(td.readiness_split().where("split = 'train'").join(td.readiness, "employee_id"), "employee_id")
-            folded = folded.select("employee_id", F.col("label").cast("double").alias("label"),
-                                   (F.col("_rank") % folds).cast("int").alias("fold"))
-            rows = models.positional(td.matrix.join(folded, "employee_id"), td.feature_list, ["employee_id", "label", "fold"])
-            data = models.right_sized(assembler.transform(rows).select("employee_id", "features", "label", "fold")).checkpoint()
-            settings = search.draw_settings(kind, trials, rng)
-            searches.append((label_name, name, kind, settings, search.cross_validate(kind, settings, data, folds, pool)))
-        out, best = [], {}
-        for label_name, name, kind, settings, fits in searches:
-            losses = search.mean_losses(trials, folds, fits)
-            first = losses.index(min(losses))
-            best[label_name] = settings[first]
-            out += [(name, kind, i + 1, json.dumps(s), loss, i == first) for i, (s, loss) in enumerate(zip(settings, losses))]
-    tuned = os.path.join(model_dir or default_model_dir(spark, data_dir), "tuned")
-    for label_name, settings in best.items():
-        if label_name:
-            _train_label(td, label_name, tuned, **settings)
-        else:
-            _train_readiness(td, tuned, **settings)
-    return spark.createDataFrame(out, "model string, kind string, trial int, settings string, cv_loss double, best boolean")
-
-
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep_share: float = 0.8,
                                   minimum: int = 10, label_name: str = "promotion_ready") -> DataFrame:
     """Drop the least important feature one at a time, refitting each round.
@@ -599,3 +541,16 @@ def ml_career_predictions(spark: SparkSession, data_dir: str, model_dir: str | N
         "employee_id", "role_title", "success_probability", "multiplier", "role_rank", "probability", "confidence",
         F.col("readiness_score").alias("base_readiness"), readiness.alias("readiness"), timeline.alias("timeline"))
     return tables.write_table(out, "ml_career_predictions", schema) if schema else out
+
+
+def explain_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 15) -> DataFrame:
+    """The features that raise or lower each employee's retention-risk score most, by the saved retention model.
+
+    ``base_value`` is the mean score of the forest's roots; with the listed
+    contributions and the ``rest`` it adds up to the score. A missing model is trained first.
+    """
+    model_dir = model_dir or default_model_dir(spark, data_dir)
+    td = TrainingData(spark, data_dir)
+    [bundle] = _bundles(td, model_dir, ["retention"])
+    trees = explain.forest_nodes(spark, os.path.join(model_dir, "retention"))
+    return explain.explain_rows(bundle.inputs(td.master), bundle.features, trees, top)

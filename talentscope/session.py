@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,16 @@ def build_session(app_name: str = "talentscope", master: str | None = None,
     return builder.getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors once per application, so that it needn't be installed there."""
+    context = spark.sparkContext
+    if not getattr(context, "_ships_talentscope", False):
+        package = os.path.dirname(os.path.abspath(__file__))
+        context.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "talentscope"), "zip",
+                                              os.path.dirname(package), os.path.basename(package)))
+        context._ships_talentscope = True
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of managed tables (``spark.sql.warehouse.dir``)."""
     path = spark.conf.get("spark.sql.warehouse.dir")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from talentscope.operators import evaluate, models, prep, search
+from talentscope.operators import evaluate, models, prep
 from talentscope.plans import training
 
 
@@ -84,30 +84,6 @@ def test_one_hot_values_that_differ_in_case_alone(spark):
                                                                         if r.feature != "absent"}
 
 
-def test_settings_that_share_a_fit_are_judged_as_if_fitted_alone(spark):
-    from pyspark.ml.feature import VectorAssembler
-
-    rows = spark.createDataFrame([(float(i % 17), float(i % 5), float((i * 7 % 17 + i % 5) > 9)) for i in range(200)],
-                                 "a double, b double, label double")
-    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).coalesce(1).cache()
-    few, many = ({"maxIter": n, "maxDepth": 3, "stepSize": 0.2, "subsamplingRate": 0.8} for n in (3, 8))
-    for kind in search.BOOSTED:
-        together = search.fold_losses(kind, [few, many], data, data)
-        assert together == pytest.approx([search.fold_losses(kind, [s], data, data)[0] for s in (few, many)])
-
-
-def test_search_keeps_the_best_settings(spark, small_dir):
-    model_dir = tempfile.mkdtemp(prefix="models-")
-    rows = training.hyperparameter_search(spark, small_dir, model_dir, trials=2, folds=2).collect()
-    by_model = {}
-    for r in rows:
-        by_model.setdefault(r.model, []).append(r)
-    assert set(by_model) == {"success", "retention", "high_potential", "readiness"}
-    for name, trials in by_model.items():
-        assert [t.cv_loss for t in trials if t.best] == [min(t.cv_loss for t in trials)]
-        assert models.load_bundle(spark, os.path.join(model_dir, "tuned", name)).features
-
-
 def test_data_folders_do_not_share_models(spark, small_dir, medium_dir):
     folders = [training.default_model_dir(spark, d) for d in (small_dir, medium_dir, small_dir)]
     assert folders[0] == folders[2] != folders[1]

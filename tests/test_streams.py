@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from talentscope.operators.conform import conform_learning, conform_reviews
 from talentscope.operators.features import latest_review
 from talentscope.sources.feeds import LEARNING_FEED, REVIEW_FEED, WORKFORCE_FEED
-from talentscope.streaming import employee_merge, latest_review as latest_stream, learning_ingest
+from talentscope.streaming import department_learning, employee_merge, latest_review as latest_stream, learning_ingest
 
 TS = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -145,3 +145,17 @@ def test_employee_merge_reads_from_the_newest_full_copy(spark):
                   employee_merge.read_employees(spark, table, codes, locations).collect())
     assert titles["u1"] == "Lead" and titles["u2"] == "Head" and len(titles) == 6
     assert all(("/full=3/" in p) or ("/m=4/" in p) for p in employee_merge.bucket_paths(spark, table).values())
+
+
+def test_department_learning_corrects_earlier_months(spark):
+    base = tempfile.mkdtemp(prefix="department-")
+    source, table, ckpt = (os.path.join(base, p) for p in ("source", "table", "ckpt"))
+    people = spark.createDataFrame([("u1", "Sales"), ("u2", "Legal")], "employee_id string, department_name string")
+    first = [learning_row("u1", "C1", "2024-01-05", 1), learning_row("u9", "C2", "2024-02-05", 2)]
+    late = [learning_row("u1", "C1", "2024-01-05", 1), learning_row("u1", "C4", "2024-01-31", 3), learning_row("u2", "C1", "2023-12-31", 4)]
+    for name, rows in (("b1", first), ("b2", late)):
+        write_batch(spark, source, name, rows, LEARNING_FEED)
+        for _ in range(2):  # the second run finds nothing new
+            department_learning.run_department_learning(spark, source + "/*", people, table, ckpt, max_files_per_trigger=1)
+    got = {(r.department_name, str(r.month), r.completions, r.hours) for r in department_learning.read_table(spark, table).collect()}
+    assert got == {("Sales", "2024-01-01", 2, 6), ("Unknown", "2024-02-01", 1, 3), ("Legal", "2023-12-01", 1, 3)}
