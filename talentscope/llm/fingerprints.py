@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.llm.bit_blocks import PARTS, block_masks, block_rows, close_pairs, scan_groups, signed
+from talentscope.llm.storage import materialise, set_aside
 
 BITS = 128
 HALVES = ["high", "low"]
@@ -103,9 +104,8 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text", radius: int =
     of the two new names are replaced. Null and empty texts have the all-zero
     fingerprint.
     """
-    from talentscope.llm.storage import materialise
-
-    prints = materialise(docs.withColumn("fingerprint", fingerprint(F.col(text_col))).drop("near_documents"))
+    packed, bring_back = set_aside(docs.drop("fingerprint", "near_documents"), text_col)
+    prints = materialise(packed.withColumn("fingerprint", fingerprint(F.col(text_col))))
     near = count_near_documents(prints, "fingerprint", radius) \
         .select(F.struct(*HALVES).alias("_print"), "near_documents")
-    return prints.join(near, prints["fingerprint"] == near["_print"]).drop("_print")
+    return bring_back(prints.join(near, prints["fingerprint"] == near["_print"]).drop("_print"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.llm.licence_texts import LICENCE_TEXTS, licence_versions
+from talentscope.llm.storage import set_aside
 
 #: Spellings that make no difference, each as (pattern, written as).
 SPELLINGS = (("licence", "license"), ("sub-?licens", "sublicens"), ("acknowledgement", "acknowledgment"),
@@ -60,5 +61,6 @@ def scan_licences(docs: DataFrame, known: DataFrame, text_col: str = "text") ->
     """
     digests = known.select(digest(F.col("text")).alias("_known"), "licence").where("_known is not null") \
         .groupBy("_known").agg(F.min("licence").alias("licence"))
-    own = docs.drop("licence").withColumn("_digest", digest(F.col(text_col)))
-    return own.join(digests, own["_digest"] == digests["_known"], "left").drop("_digest", "_known")
+    packed, bring_back = set_aside(docs.drop("licence"), text_col)
+    own = packed.withColumn("_digest", digest(F.col(text_col)))
+    return bring_back(own.join(digests, own["_digest"] == digests["_known"], "left").drop("_digest", "_known"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from talentscope.llm.bit_blocks import block_rows, close_pairs, scan_groups
 from talentscope.llm.components import component_labels
-from talentscope.llm.storage import materialise, with_document_key
+from talentscope.llm.storage import materialise, set_aside, with_document_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -105,8 +105,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Ids that are missing or repeat are told apart by their text; of rows equal
     in both, one stays.
     """
-    keyed, repeats = with_document_key(docs, id_col, text_col, "_key")
+    packed, bring_back = set_aside(docs, id_col, text_col)
+    keyed, repeats = with_document_key(packed, id_col, text_col, "_key")
     groups = near_duplicate_groups(keyed, "_key", text_col, shingle_words, max_bits)
     first = groups.where("component_id = _key").select("_key").distinct()
     kept = keyed.join(first, "_key", "left_semi")
-    return (kept.dropDuplicates(["_key"]) if repeats else kept).select(*docs.columns)
+    return bring_back((kept.dropDuplicates(["_key"]) if repeats else kept).drop("_key"))

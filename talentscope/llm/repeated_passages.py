@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from talentscope.llm.storage import with_document_key
+from talentscope.llm.storage import set_aside, with_document_key
 from talentscope.llm.suffix_sort import SortedSuffixes, sort_suffixes
 
 LENGTH = 100
@@ -426,7 +426,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left = F.pandas_udf(without_repeats, "kept binary, kept_text string, n_removed long, "
                                          "spans array<struct<start:int,stop:int>>")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts, _ = with_document_key(docs.drop("kept", "kept_text", "n_removed", "spans"), id_col, text_col, "_key")
+    packed, bring_back = set_aside(docs.drop("kept", "kept_text", "n_removed", "spans"), id_col, text_col)
+    texts, _ = with_document_key(packed, id_col, text_col, "_key")
     data = F.coalesce(text_col, F.lit("")).cast("binary").alias("data")
     plain = texts.select(F.col("_key").alias("key"), data)
     counts = {r["seed"]: r["places"] for r in plain.mapInArrow(count_seeds, "seed long, places long").groupBy("seed")
@@ -452,6 +453,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                 .withColumn("_rank", F.rank().over(places)).where("_digest is null or _rank > 1")
                                 .select("_doc", "_start", "_stop"))
     repeats = repeats.groupBy("_doc").agg(F.collect_list("_start").alias("_starts"), F.collect_list("_stop").alias("_stops"))
-    return texts.join(repeats, F.col("_key") == F.col("_doc"), "left") \
-        .withColumn("_left", left(data, "_starts", "_stops")) \
-        .select(*(c for c in texts.columns if c != "_key"), "_left.*")
+    return bring_back(texts.join(repeats, F.col("_key") == F.col("_doc"), "left")
+                      .withColumn("_left", left(data, "_starts", "_stops"))
+                      .select(*(c for c in texts.columns if c != "_key"), "_left.*"))

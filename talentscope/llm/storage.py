@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.operators.ranking import ordered_rank
-from talentscope.session import checkpoint_root
+from talentscope.session import checkpoint_root, ship_library
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,14 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors once per application, so that it needn't be installed there."""
-    context = spark.sparkContext
-    if not getattr(context, "_ships_talentscope", False):
-        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        context.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "talentscope"), "zip",
-                                              os.path.dirname(package), os.path.basename(package)))
-        context._ships_talentscope = True
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Pack all columns but the ``used`` ones into one, so that no name among them can clash with an operator's own.
+
+    Also returns a function that turns a result back: the columns of ``docs``
+    in their order, then those that the result has added, which replace
+    columns of the same name.
+    """
+    others = F.struct(*(c for c in docs.columns if c not in used), F.lit(0).alias("")).alias("set_aside")
+
+    def bring_back(result: DataFrame) -> DataFrame:
+        added = [c for c in result.columns if c not in used and c != "set_aside"]
+        return result.select(*(F.col(c) if c in used else F.col("set_aside")[c].alias(c) for c in docs.columns if c not in added), *added)
+
+    return docs.select(*dict.fromkeys(used), others), bring_back
 
 
 def materialise(df: DataFrame) -> DataFrame:

@@ -57,11 +57,11 @@ def removed(texts: list[bytes]) -> list[bytes]:
 
 
 def test_repeated_passages(docs, odd):
-    rows = passages.remove_repeated_passages(docs.drop("_key")).orderBy("doc_id").collect()
+    rows = passages.remove_repeated_passages(docs).orderBy("doc_id").collect()
     assert [bytes(r.kept) for r in rows] == removed([(r.text or "").encode() for r in rows])
     assert all(r.n_removed == sum(s.stop - s.start for s in r.spans) for r in rows)
-    assert passages.remove_repeated_passages(odd.drop("_key")).count() == odd.count()
-    assert passages.remove_repeated_passages(docs.drop("_key").limit(0)).count() == 0
+    assert passages.remove_repeated_passages(odd).count() == odd.count()
+    assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
 def test_near_duplicates(docs, odd):
@@ -75,9 +75,9 @@ def test_near_duplicates(docs, odd):
                     group[a] = group[b] = min(group[a], group[b])
     assert {r.doc_id: r.component_id for r in rows} == group
     assert group[2] == 1 and group[5] == group[6] == 4
-    kept = near_duplicates.drop_near_duplicates(odd.drop("_key")).collect()
+    kept = near_duplicates.drop_near_duplicates(odd).collect()
     assert len(kept) == len({group[d] for d in group})
-    assert near_duplicates.drop_near_duplicates(docs.drop("_key").limit(0)).count() == 0
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
 def test_large_groups_are_compared_in_tiles(spark):
@@ -255,11 +255,11 @@ def test_very_common_passages_stay_out_of_the_buckets(spark, docs, odd):
     """The documents are made up for this test."""
     shared = prose(1, 60)
     common = [(i, f"{prose(100 + i, i % 30)} {shared} {prose(300 + i % 7, 40)}", "a", 0) for i in range(20, 90)]
-    table = docs.union(spark.createDataFrame(common, docs.schema)).drop("_key").repartition(5)
+    table = docs.union(spark.createDataFrame(common, docs.schema)).repartition(5)
     rows = passages.remove_repeated_passages(table, crowd=10).orderBy("doc_id").collect()
     assert [bytes(r.kept) for r in rows] == removed([(r.text or "").encode() for r in rows])
     assert all(r.n_removed == sum(s.stop - s.start for s in r.spans) for r in rows)
-    spans = [{(r.doc_id, r.text, str(r.spans)) for r in passages.remove_repeated_passages(odd.drop("_key"), crowd=c).collect()} for c in (1, 1000)]
+    spans = [{(r.doc_id, r.text, str(r.spans)) for r in passages.remove_repeated_passages(odd, crowd=c).collect()} for c in (1, 1000)]
     assert spans[0] == spans[1]
     texts = table.selectExpr("doc_id key", "cast(coalesce(text, '') as binary) data")
     seeds = [r for r in texts.coalesce(1).mapInArrow(passages.count_seeds, "seed long, places long").collect() if r.seed and r.places > 10]
@@ -281,3 +281,31 @@ def test_all_tool_results_are_kept(spark):
     assert found["a"].result_turn == 2 and found["a"].errors == []
     assert json.loads(found["b"].record) == {"id": "b", "result": "lost"}
     assert found["b"].errors == ["no call"] and found["b"].step is None and found["b"].result_turn == 4
+
+
+CLASHING = ["_key", "_left", "_doc", "_positions", "_starts", "_order", "_slice", "cut", "epochs", "last_slice", "_source", "of", "part", "order",
+            "_digest", "_known", "_print", "_score", "_copy", "set_aside", "key", "data", "rest"]
+
+
+def test_other_columns_come_back_unchanged(spark, docs):
+    """Whatever they are called: each holds its own name and the document's id."""
+    own = docs.drop("_key").select("*", *(F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in CLASHING))
+    known = licences.known_licences(spark)
+    for result in (near_duplicates.drop_near_duplicates(own), passages.remove_repeated_passages(own), mixing.mix_sources(own),
+                   licences.scan_licences(own, known), fingerprints.fingerprint_documents(own)):
+        rows = result.select(*own.columns).collect()
+        assert rows and all(r[c] == f"{c} {r.doc_id}" for r in rows for c in CLASHING)
+
+
+@pytest.mark.parametrize("most_sent", [mixing.MOST_SENT, 0])
+def test_mix_fills_its_targets(odd, most_sent):
+    """No source exceeds its target, and none that falls short left a document unused that would have fit."""
+    rows = mixing.mix_sources(odd, most_sent=most_sent).collect()
+    assert len(rows) == odd.count()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        size, target = sum(r.size for r in own), own[0].target
+        assert all(r.size == len((r.text or "").split()) and r.source_size == size and r.taken == r.size * r.times for r in own)
+        free = target - sum(r.taken for r in own)
+        unused = [r.size for r in own if r.size and r.times == target // size]
+        assert -1e-6 <= free and (free < 1 or all(free < n for n in unused))
