@@ -21,14 +21,22 @@ from talentscope.llm.storage import read_table, ship_library
 from talentscope.session import fresh_location
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, repeated rows included; null and empty texts are judged like any other."""
     model = learned_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model, score_col="_score").where(F.col("_score") >= THRESHOLD).drop("_score")
+    score = unused_name(docs, "score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; all texts without words, null ones too, are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -43,11 +51,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; those without words go."""
     mixed = mix_sources(docs).where("taken > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    copy = unused_name(mixed, "copy")
+    return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, with the byte offsets at which the tokens end."""
+    """Token ids of each document, with the byte offsets at which the tokens end; null and empty texts have none."""
     return encode_documents(docs, vocabulary_path()).select("doc_id", "source", "ids", "ends")
 
 
