@@ -206,6 +206,43 @@ def test_tool_calls(spark):
     assert json.loads(rows["a"].record)["result"] == "3"
 
 
+def test_tool_records_are_canonical(spark):
+    """The calls are made up for this test."""
+    same = ['{"x": 100, "a": {"z": -0.50, "b": "1e2 \\" 2.0"}}', '{"a":{"b":"1e2 \\" 2.0","z":-5e-1},"x":1e2}', ' {"x":100.0,"a":{"z":-0.5,"b":"1e2 \\" 2.0"}}']
+    odd = ['{"x": 01}', '{"x": 1.5}', None, "", '{"x": 12345678901234567890123, "a": {}}', '{"x": "' + "\\\\é" * 50_000 + '"}', '{"x": -0}']
+    messages = [(1, i, str(i), "add", text, [], None) for i, text in enumerate(same + odd)]
+    results = [(1, 20, "0", None, None, None, "b"), (1, 20, "0", None, None, None, "a"), (1, 21, "0", None, None, None, "a"),
+               (1, 21, "0", None, None, None, "a"), (1, 22, "lost", None, None, None, "c")]
+    tools = spark.createDataFrame([("add", {"x": "integer", "a": "object"}, ["x"])], "tool string, parameters map<string,string>, required array<string>")
+    rows = tool_calls.format_tool_calls(spark.createDataFrame(
+        messages + results, "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>, text string"), tools).collect()
+    calls = {r.turn: r for r in rows if r.turn is not None}
+    assert {json.dumps(json.loads(calls[i].record)["arguments"]) for i in range(3)} == {'{"a": {"b": "1e2 \\" 2.0", "z": -0.5}, "x": 100}'}
+    assert [calls[i].errors for i in range(10)] == [[], [], [], ["unreadable arguments"], ["wrong type: x"], ["unreadable arguments"],
+                                                    ["unreadable arguments"], calls[7].errors, ["wrong type: x"], []]
+    assert calls[3].record == '{"arguments":"{\\"x\\": 01}","id":"3","name":"add"}' and json.loads(calls[9].record)["arguments"] == {"x": 0}
+    assert json.loads(calls[8].record)["arguments"] == json.loads(odd[5]) and json.loads(calls[0].record)["result"] == "a"
+    assert sorted((r.call_id, r.result_turn, r.errors[0], json.loads(r.record)["result"]) for r in rows if r.turn is None) == [
+        ("0", 20, "later result", "b"), ("0", 21, "later result", "a"), ("lost", 22, "no call", "c")]
+
+
+def test_order_of_tool_calls(spark):
+    """Made-up needs: long chains, calls with several needs, circles; compared with steps found one by one."""
+    rng = random.Random(5)
+    needs = {(1, str(i)): [str(i - 1)] if i else [] for i in range(40)}
+    needs |= {(2, str(i)): [str(rng.randrange(max(i, 1))) for _ in range(rng.randrange(3))] if i else ["gone"] for i in range(40)}
+    needs |= {(3, str(i)): [str((i + 1) % 4)] if i < 4 else [str(i - 1)] if i < 7 else [] for i in range(9)}
+    steps: dict = {}
+    while True:
+        more = {(c, i): max((steps[c, n] + 1 for n in ns if (c, n) in needs), default=0) for (c, i), ns in needs.items()
+                if (c, i) not in steps and all((c, n) in steps or (c, n) not in needs for n in ns)}
+        if not more:
+            break
+        steps |= more
+    calls = spark.createDataFrame([(c, i, ns) for (c, i), ns in needs.items()], "conv_id long, call_id string, needs array<string>")
+    assert {(r.conv_id, r.call_id): r.step for r in tool_calls.call_steps(calls).collect()} == {k: steps.get(k) for k in needs}
+
+
 def test_vectors_of_other_lengths_stay_apart(spark):
     ship_library(spark)
     rows = [(0, []), (1, []), (2, [3.0]), (3, [5.0]), *((i, [float(i), 1.0]) for i in range(4, 12))]
@@ -276,8 +313,9 @@ def test_all_tool_results_are_kept(spark):
     messages = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, tool string, arguments string, "
                                            "needs array<string>, text string")
     tools = spark.createDataFrame([("add", {}, [])], "tool string, parameters map<string,string>, required array<string>")
-    found = {r.call_id: r for r in tool_calls.format_tool_calls(messages, tools).collect()}
-    assert json.loads(found["a"].record) == {"arguments": {}, "id": "a", "name": "add", "result": "early", "later_results": ["late"]}
+    found = {r.call_id + "+" * (r.errors == ["later result"]): r for r in tool_calls.format_tool_calls(messages, tools).collect()}
+    assert len(found) == 3 and json.loads(found["a"].record) == {"arguments": {}, "id": "a", "name": "add", "result": "early"}
+    assert json.loads(found["a+"].record) == {"id": "a", "result": "late"} and found["a+"].result_turn == 3
     assert found["a"].result_turn == 2 and found["a"].errors == []
     assert json.loads(found["b"].record) == {"id": "b", "result": "lost"}
     assert found["b"].errors == ["no call"] and found["b"].step is None and found["b"].result_turn == 4
