@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from talentscope.operators.conform import (DEFAULT_DEPARTMENT_NAME, NULL_START_DATE, conform_employee_rows, title_level,
-                                           version_order)
-from talentscope.operators.latest import latest_per_key
+from talentscope.operators.conform import (DEFAULT_DEPARTMENT_NAME, NULL_START_DATE, conform_employee_rows, newest_versions, title_level)
 
 HISTORY_COLUMNS = ["employee_id", "valid_from", "valid_to", "is_current", "department_name", "job_title", "job_level",
                    "location_name", "base_salary", "employment_status"]
@@ -35,7 +33,7 @@ def employee_history(workforce_feed: DataFrame, department_codes: DataFrame, loc
     A missing start date counts as 1900-01-01.
     """
     dated = workforce_feed.withColumn("valid_from", F.coalesce("startDate", F.lit(NULL_START_DATE)))
-    versions = latest_per_key(dated, ["userId", "valid_from"], version_order(), workforce_feed.columns)
+    versions = newest_versions(dated, ["userId", "valid_from"])
     rows = conform_employee_rows(versions, department_codes, location_codes, keep=["valid_from"])
     return rows.withColumn("valid_to", F.lead("valid_from").over(_career())) \
         .withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)

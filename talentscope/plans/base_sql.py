@@ -8,7 +8,7 @@ from them with ``with_ctes``; the test suite runs both engines and compares.
 
 from __future__ import annotations
 
-from talentscope.operators.conform import (COURSE_CATEGORY_RULES, COURSE_TITLE_RULES, FIRST_NAMES, LAST_NAMES,
+from talentscope.operators.conform import (COURSE_CATEGORY_RULES, COURSE_SUBJECTS, FIRST_NAMES, LAST_NAMES,
                                            RECOGNISED_COMPLETION_CODES)
 
 
@@ -48,9 +48,9 @@ AS_OF = "DATE '2027-01-01'"
 # Versions equal in (start date, sequence, extraction time) but different in
 # content are ordered by the remaining columns, NULL lowest.
 _VERSION_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
-    "personId", "startDate", "seqNumber", "age", "gender", "department", "jobTitle", "location", "employmentType",
+    "personId", "age", "gender", "department", "jobTitle", "location", "employmentType",
     "annualSalary", "minimumPay", "maximumPay", "totalOrgTenureCalc", "totalPositionTenureCalc", "employmentStatus",
-    "lastModifiedDateTime"])
+    "startDate"])
 
 NEWEST = f"""
 SELECT * EXCLUDE (_rn) FROM (
@@ -113,13 +113,9 @@ SELECT DISTINCT ON (feedbackId)
 FROM review_feed WHERE {num('currentPerformanceRating')} > 0"""
 
 
-def _title_rule(kind: str, arg: str) -> str:
-    return f"lower(componentID) = {_quote(arg)}" if kind == "eq" else f"regexp_matches(lower(componentID), {_quote(arg)})"
-
-
-COURSE_TITLE_FROM_CODE = ("CASE " + " ".join(f"WHEN {_title_rule(k, a)} THEN {_quote(t)}"
-                                             for (k, a), t in COURSE_TITLE_RULES)
-                          + " ELSE 'Learning Course - ' || componentID END")
+COURSE_TITLE_FROM_CODE = ("CASE regexp_extract(lower(componentID), '^[a-z]*') "
+                          + " ".join(f"WHEN {_quote(k)} THEN {_quote(v)}" for k, v in COURSE_SUBJECTS.items())
+                          + " ELSE 'Course' END || ' (' || componentID || ')'")
 
 COURSE_CATEGORY = ("CASE " + " ".join(f"WHEN regexp_matches(lower(course_title), {_quote(p)}) THEN {_quote(c)}"
                                       for p, c in COURSE_CATEGORY_RULES) + " ELSE 'Technical Skills' END")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,11 +69,19 @@ def test_course_category_first_match(spark):
 
 
 def test_course_title_from_code(spark):
-    values = ["HR-601", "xyz", "SALES_ILT_1", "mobile_sf_overview", "Mobile_App", "rm", "RM2"]
+    values = ["HR-601", "xyz", "sales_7", "pm-102", "conduct-annual-01", "technology-1", "42", "", None]
     assert one_column(spark, values, conform.course_title_from_code) == [
-        "HR Policies and Procedures Training", "Learning Course - xyz", "Sales Training Program",
-        "SuccessFactors Platform Overview", "Mobile Learning Module", "Risk Management Fundamentals",
-        "Learning Course - RM2"]
+        "Human Resources (HR-601)", "Course (xyz)", "Sales (sales_7)", "Project Delivery (pm-102)", "Code of Conduct (conduct-annual-01)",
+        "Course (technology-1)", "Course (42)", "Course ()", None]
+
+
+def test_versions_that_differ_in_their_start_date_alone(spark):
+    """A missing start date counts as 1900-01-01 and decides only when all else is equal."""
+    first = dt.date(1900, 1, 1)
+    rows = [("a", "p", None, 1, "40"), ("a", "p", first, 1, "30"), ("b", "p", None, 1, "30"), ("b", "p", first, 1, "30")]
+    feed = spark.createDataFrame(rows, "userId string, personId string, startDate date, seqNumber int, age string") \
+        .withColumn("lastModifiedDateTime", F.lit(None).cast("timestamp"))
+    assert sorted((r.userId, r.startDate, r.age) for r in conform.newest_versions(feed).collect()) == [("a", None, "40"), ("b", first, "30")]
 
 
 def test_salary_resolution(spark):
