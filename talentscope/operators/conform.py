@@ -19,6 +19,7 @@ from talentscope.functions.parse import (code_bigint, decimal_number, digits_onl
                                          iso_date, non_blank, utc_date, whole_number)
 from talentscope.functions.rules import contains_any, first_match, pattern_cascade
 from talentscope.operators.latest import latest_per_key
+from talentscope.sources.feeds import WORKFORCE_FEED
 
 AS_OF = dt.date(2027, 1, 1)
 
@@ -210,9 +211,10 @@ def newest_versions(workforce_feed: DataFrame, keys: Sequence[str] = ("userId",)
     """The newest version of each userId, raw columns unchanged.
 
     Versions equal in the order are told apart by the other columns in feed
-    order, and last by whether they have a start date.
+    order, then by whether they have a start date, and last by columns that
+    the feed itself does not have.
     """
-    columns = sorted(workforce_feed.columns, key=lambda c: c == "startDate")
+    columns = sorted(workforce_feed.columns, key=lambda c: (c not in WORKFORCE_FEED.names, c == "startDate"))
     return latest_per_key(workforce_feed, keys, version_order(), columns).select(*workforce_feed.columns)
 
 

@@ -53,10 +53,11 @@ def stream_department_learning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_employee_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the workforce feed into the employees table, newest version per person kept."""
+    """Merge the workforce feed into the employees table, one year of extracts after another, newest version per person kept."""
     f = Feeds(spark, data_dir)
-    table = os.path.join(_home(spark, "employee_merge", data_dir), "table")
-    employee_merge.merge_batch(spark, table, f.workforce_feed)
+    partitions = employee_merge.partitions_for(f.workforce_feed.count())
+    table = os.path.join(_home(spark, "employee_merge", data_dir), f"partitions-{partitions}")
+    employee_merge.merge_feed(spark, table, f.workforce_feed, partitions)
     return employee_merge.read_employees(spark, table, f.department_codes, f.location_codes)
 
 

@@ -1,148 +1,80 @@
 """Incremental merge of workforce feed extracts into the employees table.
 
-The stored table keeps, per person, the newest raw version seen so far; a
-merge takes the maximum by (start date, NULL lowest; sequence number;
-extraction time) over the stored versions and the new extract. A maximum is
-order-independent and idempotent, so batches may arrive in any order and a
-rerun of a batch changes nothing; the conformed employees columns are
-derived from the stored versions when read.
-
-The table is split into a fixed number of hash buckets of the person id and
-is copied on write by bucket: merge number N writes ``m=N/bucket=b`` for the
-buckets its batch touches and nothing else, and readers take, per bucket,
-the newest merge that committed it (Spark's ``_SUCCESS`` marker). A merge
-therefore reads and rewrites only the people that share a bucket with the
-batch, and a failed merge leaves every bucket at its last good copy.
-``compact`` writes the whole table once as ``full=N``; readers start from
-the newest full copy, so older merge folders are no longer listed.
+The stored table keeps each person's newest version as the feed has it. A
+merge puts an incoming version in its place only where that is newer, so
+extracts may arrive in any order, and merging one again changes nothing. The
+conformed employee columns are derived when the table is read.
+
+The table is partitioned by a hash of the person id. A merge reads the
+partitions that its extract touches and overwrites those that change, through
+Spark's dynamic partition overwrite. A merge that was stopped while it replaced
+partitions is mended by merging the extracts of those people again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from talentscope.operators.conform import AS_OF, conform_employee_rows, newest_versions, version_order
-from talentscope.operators.latest import latest_per_key
-from talentscope.session import folder_entries, path_exists
+from talentscope.operators.conform import AS_OF, conform_employee_rows, newest_versions
+from talentscope.session import checkpoint_root, path_exists
 from talentscope.sources.feeds import WORKFORCE_FEED
 
 MERGE_COLUMNS = ["employee_id", "job_title", "department_name", "location_name", "base_salary",
                  "employment_status", "tenure_months"]
+ROWS_PER_PARTITION = 1_000_000
 
-# Buckets per table; fixed for the life of a table (the bucket of a person must not move).
-BUCKETS = 64
 
+def partitions_for(rows: int) -> int:
+    """Partitions for a table that will hold about so many people: the next power of two, so that small growth keeps it."""
+    return 1 << (rows // ROWS_PER_PARTITION).bit_length()
 
-def bucket_of(user: Column, buckets: int = BUCKETS) -> Column:
-    """Hash bucket of a person id (0 .. buckets - 1)."""
-    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
+def partition_of(user: Column, partitions: int) -> Column:
+    return F.pmod(F.xxhash64(user), F.lit(partitions)).cast("int")
 
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return sorted(int(name[len(prefix):]) for name in folder_entries(spark, folder)
-                  if name.startswith(prefix) and name[len(prefix):].isdigit())
 
+def stored_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's rows as the feed had them, and their ``part``; none for a new table."""
+    schema = StructType([*WORKFORCE_FEED.fields, StructField("part", IntegerType())])
+    return spark.read.schema(schema).parquet(table_path) if path_exists(spark, table_path) else spark.createDataFrame([], schema)
 
-def _is_committed(spark: SparkSession, table_path: str, name: str) -> bool:
-    return path_exists(spark, os.path.join(table_path, name, "_SUCCESS"))
 
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, partitions: int) -> int:
+    """Merge one extract into the table; returns how many partitions changed.
 
-def _last_committed(spark: SparkSession, table_path: str) -> int:
-    """Number of the newest committed merge or full copy (0 for a new table)."""
-    numbers = [(n, f"{prefix}{n}") for prefix in ("m=", "full=") for n in _numbered(spark, table_path, prefix)]
-    return max((n for n, name in numbers if _is_committed(spark, table_path, name)), default=0)
-
-
-def bucket_paths(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Folder of the newest committed copy of each bucket.
-
-    Reading starts from the newest committed full copy (see ``compact``) and
-    overlays the merges numbered after it, so merges older than a full copy
-    are neither listed nor read.
-    """
-    out: dict[int, str] = {}
-    fulls = [n for n in _numbered(spark, table_path, "full=") if _is_committed(spark, table_path, f"full={n}")]
-    start = fulls[-1] if fulls else 0
-    folders = [f"full={start}"] if fulls else []
-    folders += [f"m={m}" for m in _numbered(spark, table_path, "m=")
-                if m > start and _is_committed(spark, table_path, f"m={m}")]
-    for name in folders:
-        folder = os.path.join(table_path, name)
-        for b in _numbered(spark, folder, "bucket="):
-            out[b] = os.path.join(folder, f"bucket={b}")
-    return out
-
-
-def _next_number(spark: SparkSession, table_path: str) -> int:
-    return max(_numbered(spark, table_path, "m=") + _numbered(spark, table_path, "full=") or [0]) + 1
-
-
-def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(WORKFORCE_FEED).parquet(*paths)
-
-
-def current_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The stored raw versions (newest copy of every bucket), or None for a new table."""
-    paths = bucket_paths(spark, table_path)
-    return _read(spark, [paths[b] for b in sorted(paths)]) if paths else None
-
-
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = BUCKETS) -> int:
-    """Merge one extract into the table; returns the merge number (unchanged for an empty batch).
-
-    The batch is first reduced to its newest version per person (map-side
-    combined, so a person repeated many times costs one row per task), then
-    joined by union with the stored copies of the buckets it touches and
-    reduced again per (bucket, person) after one shuffle by bucket, which
-    also gives one output task per bucket.
+    ``partitions`` stays the same for the life of a table. The numbers of the
+    touched partitions are all that reaches the driver.
     """
-    fields = WORKFORCE_FEED.fieldNames()
-    incoming = newest_versions(batch.select(*fields)).withColumn("bucket", bucket_of(F.col("userId"), buckets))
-    # Read from the batch's id column alone; at most `buckets` small integers reach the driver.
-    touched = sorted(r[0] for r in batch.select(bucket_of(F.col("userId"), buckets).alias("bucket"))
-                     .distinct().collect())
-    if not touched:
-        return _last_committed(spark, table_path)
-    stored = bucket_paths(spark, table_path)
-    both = incoming
-    kept = [stored[b] for b in touched if b in stored]
-    if kept:
-        both = _read(spark, kept).withColumn("bucket", bucket_of(F.col("userId"), buckets)) \
-            .select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(both.repartition(len(touched), "bucket"), ["bucket", "userId"], version_order(),
-                            fields)
-    number = _next_number(spark, table_path)
-    merged.select(*fields, "bucket").write.mode("overwrite").partitionBy("bucket") \
-        .parquet(os.path.join(table_path, f"m={number}"))
-    return number
-
-
-def compact(spark: SparkSession, table_path: str, buckets: int = BUCKETS) -> int:
-    """Write the current table as one full copy (``full=N``); returns N (0 for a new table).
-
-    Readers then start from this copy, so the listing work of a read stays
-    bounded however many merges came before; the folders numbered below the
-    newest committed full copy are no longer read, and the table's owner may
-    remove them. Run it between merges, not during one.
+    checkpoint_root(spark)
+    incoming = newest_versions(batch.select(*WORKFORCE_FEED.fieldNames())).withColumn("part", partition_of(F.col("userId"), partitions))
+    touched = [r.part for r in incoming.select("part").distinct().collect()]
+    stored = stored_versions(spark, table_path).where(F.col("part").isin(touched))
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
+    merged = newest_versions(both, ["userId", "part"]).checkpoint()
+    changed = [r.part for r in merged.where("not is_stored").select("part").distinct().collect()]
+    if changed:
+        merged.where(F.col("part").isin(changed)).drop("is_stored").repartition(len(changed), "part") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_path)
+    return len(changed)
+
+
+def merge_feed(spark: SparkSession, table_path: str, feed: DataFrame, partitions: int, period: str = "year") -> int:
+    """Merge a feed extract by extract, cut by when its rows were extracted; returns how many partitions were written.
+
+    ``period`` is a unit of ``date_trunc``. Years suit a first load of a long
+    history; with "day", each calendar day is an extract of its own.
     """
-    paths = bucket_paths(spark, table_path)
-    if not paths:
-        return 0
-    rows = _read(spark, [paths[b] for b in sorted(paths)]).withColumn("bucket", bucket_of(F.col("userId"), buckets))
-    number = _next_number(spark, table_path)
-    rows.repartition(len(paths), "bucket").write.mode("overwrite").partitionBy("bucket") \
-        .parquet(os.path.join(table_path, f"full={number}"))
-    return number
+    cut = feed.withColumn("period", F.date_trunc(period, "lastModifiedDateTime"))
+    periods = [r.period for r in cut.select("period").distinct().orderBy("period").collect()]
+    return sum(merge_batch(spark, table_path, cut.where(F.col("period").eqNullSafe(F.lit(p))), partitions) for p in periods)
 
 
 def read_employees(spark: SparkSession, table_path: str, department_codes: DataFrame,
                    location_codes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Conformed employee columns of the current table."""
-    current = current_versions(spark, table_path)
-    if current is None:
-        current = spark.createDataFrame([], WORKFORCE_FEED)
+    current = stored_versions(spark, table_path).drop("part")
     return conform_employee_rows(current, department_codes, location_codes, as_of).select(*MERGE_COLUMNS)

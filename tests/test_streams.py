@@ -73,78 +73,66 @@ def workforce_row(user, start, seq, title, minutes):
             "A", TS + dt.timedelta(minutes=minutes))
 
 
+def code_lists(spark):
+    return (spark.createDataFrame([(1034, "Engineering")], "code long, department_name string"),
+            spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int"))
+
+
 def test_employee_merge_is_order_independent_and_idempotent(spark):
     batches = [[workforce_row("u1", dt.date(2020, 1, 1), 1, "Analyst", 1)],
                [workforce_row("u1", dt.date(2022, 1, 1), 1, "Senior Analyst", 2),
                 workforce_row("u2", None, 1, "Engineer", 3)],
                [workforce_row("u1", dt.date(2022, 1, 1), 2, "Lead Analyst", 4),
                 workforce_row("u2", dt.date(2019, 1, 1), 1, "Senior Engineer", 5)]]
-    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
-    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
-    results = []
     for order in ([0, 1, 2], [2, 0, 1, 1], [1, 2, 0, 2]):
-        table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+        table = "file://" + os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
         for i in order:
-            employee_merge.merge_batch(spark, table, spark.createDataFrame(batches[i], WORKFORCE_FEED))
-        rows = employee_merge.read_employees(spark, table, codes, locations).collect()
-        results.append(sorted((r.employee_id, r.job_title) for r in rows))
-    assert results[0] == results[1] == results[2] == [("u1", "Lead Analyst"), ("u2", "Senior Engineer")]
+            employee_merge.merge_batch(spark, table, spark.createDataFrame(batches[i], WORKFORCE_FEED), 4)
+        rows = employee_merge.read_employees(spark, table, *code_lists(spark)).collect()
+        assert sorted((r.employee_id, r.job_title) for r in rows) == [("u1", "Lead Analyst"), ("u2", "Senior Engineer")]
 
 
-def test_employee_merge_rewrites_only_touched_buckets(spark):
-    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
-    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
-    people = [f"u{i}" for i in range(12)]
+def test_employee_merge_rewrites_only_what_changes(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+
+    def merge(rows):
+        files = {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+        changed = employee_merge.merge_batch(spark, table, spark.createDataFrame(rows, WORKFORCE_FEED), 4)
+        left = {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+        assert len(left - files) == changed
+        return changed
+
+    assert employee_merge.read_employees(spark, table, *code_lists(spark)).count() == 0 and merge([]) == 0
+    people = [f"u{i}" for i in range(30)]
     first = [workforce_row(p, dt.date(2020, 1, 1), 1, "Analyst", i) for i, p in enumerate(people)]
-    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(first, WORKFORCE_FEED), buckets=4) == 1
+    assert merge(first) == 4
     # The same person many times over in one batch; only the newest row counts.
-    repeated = [workforce_row("u3", dt.date(2021, 1, 1), s, f"Lead {s}", s) for s in range(1, 30)]
-    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(repeated, WORKFORCE_FEED), buckets=4) == 2
-    bucket = spark.range(1).select(employee_merge.bucket_of(F.lit("u3"), 4)).first()[0]
-    written = sorted(n for n in os.listdir(os.path.join(table, "m=2")) if n.startswith("bucket="))
-    assert written == [f"bucket={bucket}"]
-    # A merge that never committed (no _SUCCESS marker) is not read.
-    os.makedirs(os.path.join(table, "m=3", f"bucket={bucket}"))
-    rows = employee_merge.read_employees(spark, table, codes, locations).collect()
-    titles = dict((r.employee_id, r.job_title) for r in rows)
-    assert len(rows) == 12 and titles["u3"] == "Lead 29"
-    assert all(titles[p] == "Analyst" for p in people if p != "u3")
-    empty = spark.createDataFrame([], WORKFORCE_FEED)
-    assert employee_merge.merge_batch(spark, table, empty, buckets=4) == 2
-
-
-def test_employee_merge_accepts_a_uri_table_path(spark):
-    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
-    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
-    table = "file://" + os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
-    older = [workforce_row("u1", dt.date(2020, 1, 1), 1, "Analyst", 1), workforce_row("u2", None, 1, "Engineer", 2)]
-    newer = [workforce_row("u1", dt.date(2023, 1, 1), 1, "Principal Analyst", 3)]
-    for rows in (newer, older):
-        employee_merge.merge_batch(spark, table, spark.createDataFrame(rows, WORKFORCE_FEED))
-    rows = employee_merge.read_employees(spark, table, codes, locations).collect()
-    assert sorted((r.employee_id, r.job_title) for r in rows) == [("u1", "Principal Analyst"), ("u2", "Engineer")]
-
-
-def test_employee_merge_reads_from_the_newest_full_copy(spark):
-    codes = spark.createDataFrame([(1034, "Engineering")], "code long, department_name string")
-    locations = spark.createDataFrame([(43, "United Kingdom", 1)], "code long, location_name string, entry_no int")
+    assert merge([workforce_row("u3", dt.date(2021, 1, 1), s, f"Lead {s}", s) for s in range(1, 30)]) == 1
+    assert merge(first) == 0 and merge([]) == 0
+    titles = {r.employee_id: r.job_title for r in employee_merge.read_employees(spark, table, *code_lists(spark)).collect()}
+    assert titles == {p: "Lead 29" if p == "u3" else "Analyst" for p in people}
+
+
+def test_employee_merge_of_versions_that_differ_in_their_start_date_alone(spark):
+    """A missing start date counts as 1900-01-01 and loses against the date itself, whichever comes first."""
+    rows = [workforce_row("u1", start, 1, "Analyst", 0) for start in (None, dt.date(1900, 1, 1))]
+    for order in (rows, rows[::-1]):
+        table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
+        for row in order:
+            employee_merge.merge_batch(spark, table, spark.createDataFrame([row], WORKFORCE_FEED), 1)
+        assert [r.startDate for r in employee_merge.stored_versions(spark, table).collect()] == [dt.date(1900, 1, 1)]
+
+
+def test_employee_merge_by_day(spark):
+    """Rows without an extraction time are an extract of their own."""
+    rows = [workforce_row("u1", dt.date(2020, 1, d), 1, f"Title {d}", -1440 * d) for d in range(1, 6)]
+    rows.append((*workforce_row("u2", None, 1, "Engineer", 0)[:-1], None))
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "employees")
-    assert employee_merge.compact(spark, table) == 0
-    first = [workforce_row(f"u{i}", dt.date(2020, 1, 1), 1, "Analyst", i) for i in range(6)]
-    employee_merge.merge_batch(spark, table, spark.createDataFrame(first, WORKFORCE_FEED))
-    employee_merge.merge_batch(spark, table, spark.createDataFrame(
-        [workforce_row("u1", dt.date(2021, 1, 1), 1, "Lead", 7)], WORKFORCE_FEED))
-    before = sorted(map(tuple, employee_merge.read_employees(spark, table, codes, locations).collect()))
-    assert employee_merge.compact(spark, table) == 3
-    assert sorted(map(tuple, employee_merge.read_employees(spark, table, codes, locations).collect())) == before
-    # An older version arriving after compaction does not win; a newer one does.
-    late = [workforce_row("u1", dt.date(2020, 6, 1), 1, "Old", 8), workforce_row("u2", dt.date(2022, 1, 1), 1, "Head", 9)]
-    assert employee_merge.merge_batch(spark, table, spark.createDataFrame(late, WORKFORCE_FEED)) == 4
-    titles = dict((r.employee_id, r.job_title) for r in
-                  employee_merge.read_employees(spark, table, codes, locations).collect())
-    assert titles["u1"] == "Lead" and titles["u2"] == "Head" and len(titles) == 6
-    assert all(("/full=3/" in p) or ("/m=4/" in p) for p in employee_merge.bucket_paths(spark, table).values())
+    feed = spark.createDataFrame(rows, WORKFORCE_FEED)
+    assert employee_merge.merge_feed(spark, table, feed, 1, "day") == 2
+    assert employee_merge.merge_feed(spark, table, feed, 1, "day") == 0
+    found = employee_merge.read_employees(spark, table, *code_lists(spark)).collect()
+    assert sorted((r.employee_id, r.job_title) for r in found) == [("u1", "Title 5"), ("u2", "Engineer")]
 
 
 def test_department_learning_corrects_earlier_months(spark):
