@@ -23,6 +23,20 @@ def test_failed_key_check_keeps_the_table(spark):
     assert sorted(r.id for r in spark.table("safety.guarded").collect()) == [1, 2]
 
 
+def test_a_table_changes_without_going_away(spark):
+    def write(rows, schema, key=None):
+        write_table(spark.createDataFrame(rows, schema), "replaced", "safety", key=key)
+        properties = {r.key for r in spark.sql("SHOW TBLPROPERTIES safety.replaced").collect()}
+        assert ("primary_key" in properties) == (key is not None)
+        return sorted(tuple(r) for r in spark.table("safety.replaced").collect())
+
+    assert write([(1,)], "id int", "id") == [(1,)]
+    before = spark.table("safety.replaced")
+    assert write([(2,), (2,)], "id int") == [(2,), (2,)]
+    assert [r.id for r in before.collect()] == [1]
+    assert write([(3, "x")], "id int, name string", "id") == [(3, "x")]
+
+
 def test_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         load.load_employees(spark, str(tmp_path / "mistyped"), schema=None).count()
