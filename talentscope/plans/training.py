@@ -9,6 +9,7 @@ from the feeds.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
@@ -299,18 +300,32 @@ def score_workforce(spark: SparkSession, data_dir: str, model_dir: str | None =
     return _scores(td, dict(zip(columns.values(), _bundles(td, model_dir, list(columns), train_missing))))
 
 
-def _scores(td: TrainingData, bundles: dict[str, models.ModelBundle]) -> DataFrame:
-    """One score column per model; models with the same inputs score the same rows one after another, without a join."""
+def _for_both_kinds_of_role(inputs: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Model inputs of each employee for a role in the own department and for one elsewhere."""
+    flag = prep.CROSS_FUNCTIONAL_FEATURE
+    rows = inputs.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+    return rows.withColumn(models.safe_names(len(features))[list(features).index(flag)], F.col(flag).cast("double")) if flag in features else rows
+
+
+def _scores(td: TrainingData, bundles: dict[str, models.ModelBundle], by_kind_of_role: bool = False) -> DataFrame:
+    """One score column per model; models with the same inputs score the same rows one after another, without a join.
+
+    With ``by_kind_of_role`` an employee has two rows, told apart by ``is_cross_functional``.
+    """
+    keys = ["employee_id", *[prep.CROSS_FUNCTIONAL_FEATURE] * by_kind_of_role]
     sharing: dict = {}
     for column, bundle in bundles.items():
         sharing.setdefault((tuple(bundle.features), tuple(bundle.one_hot)), {})[column] = bundle
     parts = []
     for group in sharing.values():
-        rows = next(iter(group.values())).inputs(td.master)
+        first = next(iter(group.values()))
+        rows = first.inputs(td.master)
+        if by_kind_of_role:
+            rows = _for_both_kinds_of_role(rows, first.features)
         for column, bundle in group.items():
             rows = bundle.score_inputs(rows, rows.columns).withColumnRenamed("score", column)
-        parts.append(rows.select("employee_id", *group))
-    return reduce(lambda a, b: a.join(b, "employee_id"), parts).select("employee_id", *bundles)
+        parts.append(rows.select(*keys, *group))
+    return reduce(lambda a, b: a.join(b, keys), parts).select(*keys, *bundles)
 
 
 def compare_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("gbt", "rf", "logistic"),
@@ -531,9 +546,9 @@ def ml_career_predictions(spark: SparkSession, data_dir: str, model_dir: str | N
     model_dir = model_dir or default_model_dir(spark, data_dir)
     td = TrainingData(spark, data_dir)
     success, readiness_model = _bundles(td, model_dir, ["success", models.READINESS_MODEL])
-    people = scoring.scoring_inputs(td.master).select(*[c for c in ROLE_INPUTS if c != "readiness_score"]) \
-        .join(_scores(td, {"success_probability": success, "readiness_score": readiness_model}), "employee_id")
-    candidates = roles.next_roles(people).withColumn("multiplier", roles.compatibility_multiplier()) \
+    people = scoring.scoring_inputs(td.master).select(*[c for c in ROLE_INPUTS if c != "readiness_score"])
+    scores = _scores(td, {"success_probability": success, "readiness_score": readiness_model}, by_kind_of_role=True)
+    candidates = roles.next_roles(people).join(scores, ["employee_id", prep.CROSS_FUNCTIONAL_FEATURE]).withColumn("multiplier", roles.compatibility_multiplier()) \
         .withColumn("penalty", roles.skill_gap_penalty()) \
         .withColumn("fit", F.col("success_probability") * F.col("multiplier"))
     readiness, timeline = roles.readiness_timeline()

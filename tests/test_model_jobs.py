@@ -46,6 +46,18 @@ def test_importances(spark, small_dir, trained):
     assert all(moved[r.feature].importance == pytest.approx(0) for r in top if r.importance == 0)
 
 
+def test_a_model_sees_the_kind_of_role(spark, small_dir):
+    class Flag(models.ModelBundle):
+        """A stand-in that scores an employee by the flag alone."""
+        def score_inputs(self, inputs, keep=("employee_id",)):
+            return inputs.select(*keep, F.col(models.safe_names(2)[1]).alias("score"))
+
+    bundle = Flag(model=None, features=["age", "is_cross_functional"], one_hot=[], kind="rf", metrics={})
+    td = training.TrainingData(spark, small_dir)
+    rows = training._scores(td, {"flag": bundle}, by_kind_of_role=True).collect()
+    assert len(rows) == 2 * td.master.count() and all(r.flag == r.is_cross_functional for r in rows)
+
+
 def test_validation_counts_the_labels(spark, small_dir):
     td = training.TrainingData(spark, small_dir)
     for r in training.validate_training_data(spark, small_dir, td).collect():
