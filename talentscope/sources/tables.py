@@ -70,10 +70,11 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
     Each write goes to a folder of its own, and the table points to it once it
     is complete and checked. With ``key``, a NULL or repeated key raises
     KeyViolation and the table keeps its previous rows; otherwise the key is
-    recorded as the table's primary key in its properties. While its columns
-    stay the same and it has no partitions, the table is there for readers at
-    all times; else it is dropped and created anew. Folders of earlier writes
-    stay for the table's owner to remove.
+    recorded as the table's primary key in its properties, beside the number
+    of rows, which is also logged. While its columns stay the same and it has
+    no partitions, the table is there for readers at all times; else it is
+    dropped and created anew. Folders of earlier writes stay for the table's
+    owner to remove.
     """
     spark = df.sparkSession
     ensure_schema(spark, schema)
@@ -86,8 +87,8 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
     stored = spark.read.parquet(path)
     if key:
         check_key(stored, table, key)
-    if log.isEnabledFor(logging.INFO):
-        log.info("wrote %s.%s: %d rows", schema, table, stored.count())
+    rows = stored.count()
+    log.info("wrote %s.%s: %d rows", schema, table, rows)
     in_place = spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema \
         and not partition_by and not any(c.isPartition for c in spark.catalog.listColumns(name))
     if in_place:
@@ -99,9 +100,8 @@ def write_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA,
         spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {name}")
-    if key:
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('primary_key' = '{key}', "
-                  f"'not_null' = '{key}')")
+    properties = {"row_count": rows} | ({"primary_key": key, "not_null": key} if key else {})
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in properties.items())})")
     return spark.table(name)
 
 

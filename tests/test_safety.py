@@ -26,8 +26,8 @@ def test_failed_key_check_keeps_the_table(spark):
 def test_a_table_changes_without_going_away(spark):
     def write(rows, schema, key=None):
         write_table(spark.createDataFrame(rows, schema), "replaced", "safety", key=key)
-        properties = {r.key for r in spark.sql("SHOW TBLPROPERTIES safety.replaced").collect()}
-        assert ("primary_key" in properties) == (key is not None)
+        properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES safety.replaced").collect()}
+        assert properties.get("primary_key") == key and properties["row_count"] == str(len(rows))
         return sorted(tuple(r) for r in spark.table("safety.replaced").collect())
 
     assert write([(1,)], "id int", "id") == [(1,)]
