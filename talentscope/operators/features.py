@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.operators.conform import AS_OF, is_active_status
@@ -105,6 +105,12 @@ def review_summary(reviews: DataFrame) -> DataFrame:
                F.col("second.latest_performance_rating")).alias("performance_trend"))
 
 
+def salary_growth(new: Column, old: Column) -> Column:
+    """Growth from one salary to the next, 0 where either is missing or the old one is 0."""
+    new, old = new.cast("double"), old.cast("double")
+    return F.when(new.isNull() | old.isNull() | (old == 0), F.lit(0.0)).otherwise((new - old) / old)
+
+
 def pay_features(compensation: DataFrame) -> DataFrame:
     """Current bonus target and equity, and growth between the two latest salaries."""
     from pyspark.sql.window import Window
@@ -117,15 +123,11 @@ def pay_features(compensation: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rn") == 1, F.col("base_salary"))).alias("_new"),
         F.max(F.when(F.col("_rn") == 2, F.col("base_salary"))).alias("_old"),
     )
-    new, old = F.col("_new").cast("double"), F.col("_old").cast("double")
-    growth = (F.when(new.isNull() | old.isNull(), F.lit(0.0))
-              .when(old == 0, F.lit(0.0))
-              .otherwise((new - old) / old))
     return agg.select(
         "employee_id",
         F.col("_cur.bonus_target_pct").alias("current_bonus_target"),
         F.col("_cur.equity_value").alias("current_equity_value"),
-        growth.alias("salary_growth_rate"),
+        salary_growth(F.col("_new"), F.col("_old")).alias("salary_growth_rate"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from talentscope.operators.conform import (DEFAULT_DEPARTMENT_NAME, NULL_START_DATE, conform_employee_rows, newest_versions, title_level)
+from talentscope.session import checkpoint_root
 
 HISTORY_COLUMNS = ["employee_id", "valid_from", "valid_to", "is_current", "department_name", "job_title", "job_level",
                    "location_name", "base_salary", "employment_status"]
@@ -74,6 +75,35 @@ def title_transitions(history: DataFrame) -> DataFrame:
                         "median_days")
 
 
+def _best_routes(routes: DataFrame) -> DataFrame:
+    """Of the routes between two titles the most probable one; among equals the shortest, then the first by its titles."""
+    most = F.max("probability").over(Window.partitionBy("from_title", "to_title"))
+    equal = routes.withColumn("_most", most).where(F.col("probability") >= F.col("_most") * (1 - 1e-9))
+    return equal.groupBy("from_title", "to_title").agg(F.min(F.struct("moves", "route", "probability", "days")).alias("_best")) \
+        .select("from_title", "to_title", "_best.*")
+
+
+def career_routes(transitions: DataFrame) -> DataFrame:
+    """The most probable chain of moves from each job title to every other one that can be reached.
+
+    Each round lengthens the routes that the round before has improved by one
+    move, and ends when none gets better. Rounds are checkpointed, so the
+    plan stays short however long routes are.
+    """
+    checkpoint_root(transitions.sparkSession)
+    steps = transitions.select(F.col("from_title").alias("via"), F.col("to_title").alias("next"), "share", "median_days").checkpoint()
+    best = newest = steps.select(F.col("via").alias("from_title"), F.col("next").alias("to_title"), F.lit(1).alias("moves"),
+                                 F.array("via", "next").alias("route"), F.col("share").alias("probability"), F.col("median_days").alias("days"))
+    while not newest.isEmpty():
+        longer = newest.join(steps, F.col("to_title") == F.col("via")).where(~F.array_contains("route", F.col("next"))).select(
+            "from_title", F.col("next").alias("to_title"), F.col("moves") + 1, F.array_append("route", F.col("next")),
+            F.col("probability") * F.col("share"), F.col("days") + F.col("median_days"))
+        improved = _best_routes(best.union(longer)).checkpoint()
+        newest = improved.join(best, ["from_title", "to_title", "route"], "left_anti").select(*improved.columns)
+        best = improved
+    return best.select("from_title", "to_title", "probability", "moves", "route", "days")
+
+
 def _month_number(day: Column) -> Column:
     """Number of the first month end on or after a day: 1 for the report's first month, 0 and MONTHS + 1 for all outside."""
     number = (F.year(day) - FIRST_MONTH.year) * 12 + F.month(day) - FIRST_MONTH.month + 1

@@ -159,11 +159,15 @@ def top_talent(scores: DataFrame, n: int = 10) -> DataFrame:
                       ["employee_id", "talent_score", "talent_category"])
 
 
+def meets_promotion_bars() -> Column:
+    """Whether a scored employee reaches the potential, leadership, rating and tenure that a promotion asks for."""
+    return ((F.col("potential_score") >= 70) & (F.col("leadership_readiness") >= 60)
+            & (F.col("performance_rating") >= 3.5) & (F.col("months_in_role") >= 12))
+
+
 def candidate_shortlist(enriched: DataFrame, n: int = 15) -> DataFrame:
     """The strongest promotion candidates meeting the potential, leadership, rating and tenure bars."""
-    eligible = enriched.filter((F.col("potential_score") >= 70) & (F.col("leadership_readiness") >= 60)
-                               & (F.col("performance_rating") >= 3.5) & (F.col("months_in_role") >= 12))
-    return ranked_top(eligible, n, [F.col("potential_score").desc(), F.col("performance_rating").desc(),
+    return ranked_top(enriched.filter(meets_promotion_bars()), n, [F.col("potential_score").desc(), F.col("performance_rating").desc(),
                                     F.col("employee_id").asc()],
                       ["employee_id", "potential_score", "performance_rating"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentscope.operators import history
+from talentscope.operators import history, snapshots
 from talentscope.sources import tables
 from talentscope.sources.feeds import Feeds
 
@@ -29,6 +29,19 @@ def title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.title_transitions(_history(spark, data_dir))
 
 
+def career_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most travelled route, over any number of moves, from each job title to every other that people can reach."""
+    return history.career_routes(title_transitions(spark, data_dir))
+
+
+def career_snapshots(spark: SparkSession, data_dir: str, schema: str = tables.DEFAULT_SCHEMA) -> DataFrame:
+    """Every employee as known at each year end, with what happened in the year after, written as ``schema.career_snapshots``."""
+    f = Feeds(spark, data_dir)
+    rows = snapshots.career_snapshots(f.workforce_feed, f.review_feed, f.learning_feed, f.pay_history, f.department_codes, f.location_codes,
+                                      _history(spark, data_dir))
+    return tables.write_table(rows, "career_snapshots", schema)
+
+
 def monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-count, joiners, leavers and transfers per department and month."""
     return history.monthly_headcount(_history(spark, data_dir))
