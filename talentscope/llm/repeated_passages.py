@@ -27,9 +27,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from talentscope.llm.storage import set_aside, with_document_key
+from talentscope.llm.storage import materialise, set_aside, with_document_key
 from talentscope.llm.suffix_sort import SortedSuffixes, sort_suffixes
 
 LENGTH = 100
@@ -41,8 +40,10 @@ BEFORE = OFFSETS - 1
 STRETCH = 1 << 21
 #: Chosen suffixes of one bucket, about.
 BUCKET = 1 << 19
-#: Suffixes with the same first bytes that a bucket takes at most.
+#: Suffixes with the same first bytes that a bucket takes at most, in a corpus of up to CROWD * MOST_CROWDS chosen ones; more in a larger one.
 CROWD = 1 << 13
+#: So at most this many hashes of common first bytes are sent to the tasks (32 MB), however large the corpus is.
+MOST_CROWDS = 1 << 22
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -430,10 +431,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts, _ = with_document_key(packed, id_col, text_col, "_key")
     data = F.coalesce(text_col, F.lit("")).cast("binary").alias("data")
     plain = texts.select(F.col("_key").alias("key"), data)
-    counts = {r["seed"]: r["places"] for r in plain.mapInArrow(count_seeds, "seed long, places long").groupBy("seed")
-              .agg(F.sum("places").alias("places")).where(F.col("seed").isNull() | (F.col("places") > crowd)).collect()}
-    buckets = max(n, counts.pop(None, 0) // BUCKET)
-    crowded = np.array(sorted(counts), np.int64).view(np.uint64)
+    counts = materialise(plain.mapInArrow(count_seeds, "seed long, places long").groupBy("seed")
+                         .agg(F.sum("places").alias("places")).where(F.col("seed").isNull() | (F.col("places") > crowd)))
+    chosen_places = (counts.where(F.col("seed").isNull()).first() or {"places": 0})["places"]
+    buckets = max(n, chosen_places // BUCKET)
+    common = counts.where(F.col("seed").isNotNull() & (F.col("places") > max(crowd, chosen_places // MOST_CROWDS)))
+    crowded = np.sort(common.select("seed").toPandas()["seed"].to_numpy(np.int64)).view(np.uint64)
     chosen = plain.mapInArrow(choose(buckets, crowded), "bucket int, hashes array<long>, docs array<long>, positions array<int>")
     shared = chosen.repartition(n, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(keep_shared, "_doc long, _positions array<int>") \
@@ -447,11 +450,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeats = around.repartition(n, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(find_repeats, "_doc long, _start int, _stop int")
     if len(crowded):
-        # Runs are repeats already; they are parted by document so that they don't meet.
-        places = Window.partitionBy("_digest", F.when(F.col("_digest").isNull(), F.col("_doc"))).orderBy("_doc", "_start")
-        repeats = repeats.union(plain.mapInArrow(crowded_windows(crowded), "_digest binary, _doc long, _start int, _stop int")
-                                .withColumn("_rank", F.rank().over(places)).where("_digest is null or _rank > 1")
-                                .select("_doc", "_start", "_stop"))
+        # Runs are repeats already. Of the other windows, all but the earliest of each text are; these are found by
+        # a minimum, which each task takes of its own rows first, and left out by place, so a common text meets in no task.
+        windows = materialise(plain.mapInArrow(crowded_windows(crowded), "_digest binary, _doc long, _start int, _stop int"))
+        earliest = windows.where("_digest is not null").groupBy("_digest").agg(F.min(F.struct("_doc", "_start")).alias("_first")).select("_first.*")
+        repeats = repeats.union(windows.where("_digest is null").select("_doc", "_start", "_stop")) \
+            .union(windows.where("_digest is not null").join(earliest, ["_doc", "_start"], "left_anti").select("_doc", "_start", "_stop"))
     repeats = repeats.groupBy("_doc").agg(F.collect_list("_start").alias("_starts"), F.collect_list("_stop").alias("_stops"))
     return bring_back(texts.join(repeats, F.col("_key") == F.col("_doc"), "left")
                       .withColumn("_left", left(data, "_starts", "_stops"))
