@@ -25,6 +25,10 @@ from talentscope.session import fresh_location
 WINDOW = 10
 #: Windows sent to the executors at a time; more are looked up in several passes over the index.
 WINDOWS_AT_ONCE = 200_000
+#: Bytes of text in one row of the index; a longer text has a row of its own.
+PORTION = 1 << 21
+#: Each row of the index is written and read by itself. Statistics would hold on to all lists until the file is complete.
+ROW_BY_ROW = {"parquet.block.row.count.limit": "1", "parquet.column.statistics.enabled": "false", "parquet.enable.dictionary": "false"}
 #: Places looked at in one step.
 _PLACES_AT_ONCE = 1 << 21
 
@@ -43,7 +47,7 @@ def index_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_bytes(digits=True)
         for batch in batches:
-            for part in in_portions(batch, "text"):
+            for part in in_portions(batch, "text", PORTION):
                 words, sizes = split_words(part.column("text"), table)
                 different, bounds, places = occurrences(words)
                 row = {"ids": part.column("id").to_pylist(), "sizes": sizes.tolist(), "words": different,
@@ -55,7 +59,8 @@ def index_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     path = fresh_location(docs.sparkSession, "word_index")
     docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .mapInArrow(portions, INDEX).withColumn("part", F.monotonically_increasing_id()).write.parquet(path)
+        .mapInArrow(portions, INDEX).withColumn("part", F.monotonically_increasing_id()) \
+        .write.options(**ROW_BY_ROW).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,16 @@ def test_benchmark_passages(spark, at_once):
     assert not any(r["items"] for r in benchmark_passages.find_benchmark_passages(docs, given.limit(0)).collect())
 
 
+def test_index_is_stored_row_by_row(spark):
+    """A task that writes or reads the index holds one row of it at a time, however many there are in a file."""
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.repeat(F.lit("amber brook "), 200_000).alias("text")).coalesce(1)
+    [file] = benchmark_passages.index_words(docs).inputFiles()
+    stored = pq.ParquetFile(file.removeprefix("file://")).metadata
+    groups = [stored.row_group(i) for i in range(stored.num_row_groups)]
+    assert [g.num_rows for g in groups] == [1, 1, 1]
+    assert not any(g.column(c).is_stats_set for g in groups for c in range(stored.num_columns))
+
+
 def test_words_close_together(spark):
     """Words of a window in another order or with a few others between them are near, further apart they aren't."""
     item = "one two three four five six seven eight nine ten"
