@@ -39,6 +39,19 @@ def test_first_split_is_the_best_one():
     assert trees.predict(x) == pytest.approx(scores)
 
 
+def test_bins_of_a_tree_are_counted_once():
+    """Values of a category share a count, and a split counts only its smaller half; the sums are exact all the same."""
+    rng = np.random.default_rng(5)
+    kind = rng.integers(0, 5, 300)
+    columns = np.stack([*(kind == k for k in range(4)), rng.integers(0, 6, 300), np.zeros(300)]).astype(np.int64)
+    first, at = np.array([0, 2, 4, 6, 8, 14, 15]), rng.integers(0, 3, 300)
+    counted = boosting.counted_together(columns, first)
+    assert len(counted) == 3
+    value = boosting.exactly_addable(rng.normal(size=300))
+    [sums] = boosting.histograms(counted, 15, np.arange(300), at, 3, [value])
+    assert (sums == [[value[(at == n) & (c == b)].sum() for c, size in zip(columns, np.diff(first)) for b in range(size)] for n in range(3)]).all()
+
+
 def test_quality_counts_pairs():
     rng = np.random.default_rng(4)
     y, s = rng.integers(0, 2, 50), rng.integers(0, 8, 50) / 8
