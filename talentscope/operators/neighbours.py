@@ -15,30 +15,61 @@ from talentscope.session import fresh_location
 
 NEIGHBOURS = 5
 #: Rows whose neighbours are sought in one pass over all rows.
-ROWS_AT_ONCE = 8192
+ROWS_AT_ONCE = 32_768
+#: Rows that a task compares with those at a time.
+OTHERS_AT_ONCE = 4096
+
+
+def _rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and, one row for each, the numbers."""
+    x = table.column("x")
+    x = x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x
+    return np.array(table.column("id").to_pylist(), object), x.flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
 
 
 def _nearest_in(sent, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The ``k`` rows of this task nearest to each broadcast row: (id, neighbour, squared distance)."""
+    """The ``k`` rows of this task nearest to each broadcast row: (id, neighbour, squared distance).
+
+    A product of matrices gives all distances nearly; only the few that may be among the nearest are worked out and sorted.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = sent.value
-        ids = np.array(asked.column("id").to_pylist(), object)
-        x = np.array(asked.column("x").to_pylist(), np.float64).reshape(len(ids), -1)
-        near, far = np.empty((len(ids), 0), object), np.empty((len(ids), 0))
+        ids, x = _rows(sent.value)
+        size = (x**2).sum(1)
+        left = np.column_stack([x, size, np.ones(len(x))])
+        # What is found so far, sorted by row, distance and id, and the distance that a further row must not exceed.
+        row, near, far = np.empty(0, np.int64), np.empty(0, object), np.empty(0)
+        bound = np.full(len(x), np.inf)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                others = np.array(part.column("id").to_pylist(), object)
-                y = np.array(part.column("x").to_pylist(), np.float64).reshape(len(others), -1)
-                apart = np.maximum((x**2).sum(1)[:, None] + (y**2).sum(1) - 2 * x @ y.T, 0).round(9)
-                apart[ids[:, None] == others] = np.inf
-                far = np.concatenate([far, apart], 1)
-                near = np.concatenate([near, np.broadcast_to(others, apart.shape)], 1)
-                first = np.lexsort((near.astype(str), far))[:, :k]
-                far, near = np.take_along_axis(far, first, 1), np.take_along_axis(near, first, 1)
-        found = np.isfinite(far)
-        yield pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(ids[:, None], far.shape)[found], pa.string()), pa.array(near[found], pa.string()),
-                                          pa.array(far[found], pa.float64())], names=["id", "neighbour", "apart"])
+            for part in (batch.slice(s, OTHERS_AT_ONCE) for s in range(0, batch.num_rows, OTHERS_AT_ONCE)):
+                others, y = _rows(part)
+                other_size = (y**2).sum(1)
+                # Half the digits do for the product, unless it gets too large for them.
+                greatest = size + other_size.max()
+                kind = np.float32 if greatest.max() < 1e30 else np.float64
+                given = left.astype(kind)
+                right = np.column_stack([-2 * y, np.ones(len(y)), other_size]).T.astype(kind)
+                doubt = 1e-8 + 64 * np.finfo(kind).eps * greatest
+                found = [(row, near, far)]
+                table = np.empty((256, len(others)), kind)
+                for start in range(0, len(x), 256):
+                    some = slice(start, start + 256)
+                    apart = np.matmul(given[some], right, out=table[:len(x) - start])
+                    limit = bound[some]
+                    if len(others) > k and np.isinf(limit).any():
+                        limit = np.minimum(limit, np.partition(apart, k, 1)[:, k] + doubt[some])
+                    close = apart <= (limit + doubt[some]).astype(kind)[:, None]
+                    a, b = np.divmod(np.flatnonzero(close), len(others))
+                    a += start
+                    a, b = (v[ids[a] != others[b]] for v in (a, b))
+                    found.append((a, others[b], ((x[a] - y[b]) ** 2).sum(1).round(9)))
+                row, near, far = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((near.astype(str), far, row))
+                place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+                row, near, far = (c[order[place < k]] for c in (row, near, far))
+                full = place[place < k] == k - 1
+                bound[row[full]] = far[full]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[row], pa.string()), pa.array(near, pa.string()), pa.array(far, pa.float64())],
+                                         names=["id", "neighbour", "apart"])
 
     return work
 
@@ -51,8 +82,10 @@ def nearest_rows(rows: DataFrame, k: int = NEIGHBOURS, at_once: int = ROWS_AT_ON
     only its nearest ones, so no task holds more than a group and its matches.
     """
     spark = rows.sparkSession
-    groups = max(1, -(-rows.count() // at_once))
     path = fresh_location(spark, "neighbours")
+    # Every pass reads all rows again, and every task returns its nearest ones to each: one task for each core is enough.
+    rows = rows.select("id", "x").repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    groups = max(1, -(-rows.count() // at_once))
     for group in range(groups):
         some = rows.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).toArrow()
         found = rows.mapInArrow(_nearest_in(spark.sparkContext.broadcast(some), k), "id string, neighbour string, apart double")

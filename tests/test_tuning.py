@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import time
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +122,21 @@ def test_nearest_rows(spark, at_once):
         i: sorted((o for o in rows if o != i), key=lambda o: (sum((a - b) ** 2 for a, b in zip(x, rows[o])), o))[:5] for i, x in rows.items()}
 
 
+def test_nearest_rows_of_many():
+    """One task compares thousands of rows with thousands of others and sorts only those that may be among the nearest."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(9000, 8)) * 10.0 ** np.arange(8)
+    table = pa.table({"id": [str(i) for i in range(9000)], "x": pa.array(x.tolist())})
+    started = time.process_time()
+    [found] = neighbours._nearest_in(SimpleNamespace(value=table.slice(0, 3000)), 5)(iter(table.to_batches()))
+    assert time.process_time() - started < 20
+    got = list(zip(found.column("id").to_pylist(), found.column("neighbour").to_pylist()))
+    assert len(got) == 15_000
+    for i in range(0, 3000, 500):
+        apart = ((x - x[i]) ** 2).sum(1)
+        assert [int(b) for a, b in got if a == str(i)] == np.argsort(apart)[1:6].tolist()
+
+
 def test_new_rows_lie_between_neighbours(spark):
     rows = {f"p{i}": [float(i), float(i * i % 7)] for i in range(4)}
     new = neighbours.rows_between(spark.createDataFrame(list(rows.items()), "id string, x array<double>"), 11, [1.0, 0.0]).collect()
