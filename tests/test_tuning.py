@@ -55,6 +55,16 @@ def test_bins_of_a_tree_are_counted_once():
     assert (sums == [[value[(at == n) & (c == b)].sum() for c, size in zip(columns, np.diff(first)) for b in range(size)] for n in range(3)]).all()
 
 
+def test_deep_trees_score_all_rows():
+    """Rows that a fit doesn't learn from get the scores of the leaves that they fall into."""
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 20, (400, 5)).astype(float)
+    data = boosting.Binned.of(x, x[:, 0] * x[:, 1] + x[:, 2], np.zeros(400, int))
+    settings = {"rounds": 6, "depth": 9, "learning_rate": 0.3, "min_split_rows": 3, "row_share": 0.7, "patience": 6}
+    trees, scores = boosting.boost(data, (np.arange(400) % 4 > 0).astype(float), settings, False, 1)
+    assert len(trees.roots) == 6 and trees.predict(x) == pytest.approx(scores)
+
+
 def test_quality_counts_pairs():
     rng = np.random.default_rng(4)
     y, s = rng.integers(0, 2, 50), rng.integers(0, 8, 50) / 8
