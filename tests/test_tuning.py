@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from talentscope.operators import boosting, explain, neighbours
+from talentscope.operators import boosting, explain, neighbours, prep
 from talentscope.plans import balance, training, tuning
 
 
@@ -65,6 +65,14 @@ def test_deep_trees_score_all_rows():
     assert len(trees.roots) == 6 and trees.predict(x) == pytest.approx(scores)
 
 
+def test_fits_see_train_rows_however_many_there_are(spark):
+    people = spark.range(3000).select(F.col("id").cast("string").alias("employee_id"), F.col("id") % 2 == 0).toDF("employee_id", "even")
+    split = prep.stratified_split(people.select("employee_id", F.col("even").cast("int").alias("label")))
+    rows = split.withColumn("fold", F.lit(0)).withColumn("x", F.array(F.col("employee_id").cast("double")))
+    assert 200 < len(tuning.fitting_rows(rows, 300).label) < 400
+    assert len(tuning.fitting_rows(rows, 3000).label) == 2400
+
+
 def test_quality_counts_pairs():
     rng = np.random.default_rng(4)
     y, s = rng.integers(0, 2, 50), rng.integers(0, 8, 50) / 8
