@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from talentscope.operators import models
@@ -100,3 +101,10 @@ def test_approximate_reports_come_near_exact_ones(spark, small_dir):
     for r in quartiles:
         own = sorted(pay[r.department_name])
         assert [r.p25, r.p50, r.p75] == [own[-(-len(own) * q // 4) - 1] for q in (1, 2, 3)]
+
+
+def test_comparison_fits_only_what_the_folds_are_judged_by(spark, small_dir, monkeypatch):
+    fit, fitted = Pipeline.fit, []
+    monkeypatch.setattr(Pipeline, "fit", lambda self, *args: fitted.append(1) or fit(self, *args))
+    rows = training.compare_models(spark, small_dir, kinds=("logistic",), folds=2).collect()
+    assert len(rows) == 3 and len(fitted) == 2 * 3
