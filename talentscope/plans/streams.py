@@ -27,7 +27,7 @@ def _home(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def stream_learning_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the learning feed as a stream into the conformed learning table."""
-    home = _home(spark, "learning_ingest", data_dir)
+    home = _home(spark, "learning_rows", data_dir)
     table = os.path.join(home, "table")
     learning_ingest.run_ingest(spark, stream_source(feed_path(data_dir, "learning_feed")), table, os.path.join(home, "checkpoint"))
     return learning_ingest.read_table(spark, table)
@@ -44,7 +44,7 @@ def stream_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_department_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly completed courses and learning hours of each department, from the learning feed read as a stream."""
-    home = _home(spark, "department_learning", data_dir)
+    home = _home(spark, "department_totals", data_dir)
     table = os.path.join(home, "table")
     departments = Workforce(spark, data_dir).employees.select("employee_id", "department_name").checkpoint()
     department_learning.run_department_learning(spark, stream_source(feed_path(data_dir, "learning_feed")), departments, table,

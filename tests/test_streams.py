@@ -147,3 +147,25 @@ def test_department_learning_corrects_earlier_months(spark):
             department_learning.run_department_learning(spark, source + "/*", people, table, ckpt, max_files_per_trigger=1)
     got = {(r.department_name, str(r.month), r.completions, r.hours) for r in department_learning.read_table(spark, table).collect()}
     assert got == {("Sales", "2024-01-01", 2, 6), ("Unknown", "2024-02-01", 1, 3), ("Legal", "2023-12-01", 1, 3)}
+
+
+def test_learning_streams_keep_no_rows_in_memory(spark):
+    """What is known of earlier batches lies in the table: the streams have no state, and a batch that is repeated after a stop changes nothing."""
+    base = tempfile.mkdtemp(prefix="stateless-")
+    source, table, ckpt, totals, totals_ckpt = (os.path.join(base, p) for p in ("source", "table", "ckpt", "totals", "totals-ckpt"))
+    people = spark.createDataFrame([("u1", "Sales")], "employee_id string, department_name string")
+
+    def run():
+        learning_ingest.run_ingest(spark, source + "/*", table, ckpt)
+        department_learning.run_department_learning(spark, source + "/*", people, totals, totals_ckpt)
+
+    for i in range(2):
+        write_batch(spark, source, f"b{i}", [learning_row("u1", f"C{c}", "2024-01-05", c) for c in range(i + 2)], LEARNING_FEED)
+        run()
+    for folder in (ckpt, totals_ckpt):
+        assert not os.path.exists(os.path.join(folder, "state"))
+        for name in ("1", ".1.crc"):  # as if stopped before the second batch was noted as done
+            os.remove(os.path.join(folder, "commits", name))
+    run()
+    assert learning_ingest.read_table(spark, table).count() == 3
+    assert [tuple(r)[2:] for r in department_learning.read_table(spark, totals).collect()] == [(3, 9)]
