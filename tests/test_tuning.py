@@ -155,6 +155,17 @@ def test_nearest_rows_of_many():
         assert [int(b) for a, b in got if a == str(i)] == np.argsort(apart)[1:6].tolist()
 
 
+def test_cells_hold_rows_that_are_alike():
+    """Every row is in one cell, rows of different categories are apart, and equal rows are dealt out."""
+    rng = np.random.default_rng(0)
+    kind = rng.integers(0, 4, 4000)
+    x = np.column_stack([9.0 * (kind[:, None] == np.arange(4)), rng.normal(0, 0.1, (4000, 3))])
+    found = neighbours.cells(x, 1200)
+    assert sorted(np.concatenate(found).tolist()) == list(range(4000)) and max(map(len, found)) <= 1200
+    assert all(len(set(kind[c])) == 1 for c in found)
+    assert max(map(len, neighbours.cells(np.ones((50, 2)), 8))) <= 8
+
+
 def test_new_rows_lie_between_neighbours(spark):
     rows = {f"p{i}": [float(i), float(i * i % 7)] for i in range(4)}
     new = neighbours.rows_between(spark.createDataFrame(list(rows.items()), "id string, x array<double>"), 11, [1.0, 0.0]).collect()
