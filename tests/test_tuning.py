@@ -184,3 +184,7 @@ def test_balancing(spark, small_dir):
         F.count("*").alias("rows"), F.count_if(~F.col("added")).alias("given")).collect()}
     for r in report:
         assert (stored[r.label_name, r.label].rows, stored[r.label_name, r.label].given) == (r.rows_after, r.rows_before)
+
+
+def test_the_longest_fits_start_first():
+    assert tuning.longest_first([{"rounds": r, "depth": d} for r, d in ((50, 3), (500, 15), (60, 9), (50, 3))]) == [1, 2, 0, 3]
