@@ -100,3 +100,14 @@ def test_roles_ranked_by_models(spark, small_dir):
         assert [r.role_rank for r in own] == list(range(len(own)))
         fits = [r.success_probability * r.multiplier for r in own]
         assert fits == sorted(fits, reverse=True)
+
+
+def test_wide_model_inputs_are_written_once(spark, monkeypatch):
+    matrix = spark.createDataFrame([(f"e{i}", *[float(i)] * 5) for i in range(20)], "employee_id string, a double, b double, c double, d double, e double")
+    split = spark.createDataFrame([(f"e{i}", i % 2, "train" if i % 5 else "test") for i in range(18)], "employee_id string, label int, split string")
+    kind, widths = type(matrix), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *args: widths.append(len(self.columns)) or checkpoint(self, *args))
+    data, counts = models.stored_inputs(matrix, split, list("abcde"), ["split", "label"])
+    assert widths == [3, 8]
+    assert data.count() == 18 and counts == {("train", 0.0): 7, ("train", 1.0): 7, ("test", 0.0): 2, ("test", 1.0): 2}

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentscope.functions.parse import decimal_number, iso_date, whole_number
-from talentscope.functions.rules import round_half_up
+from talentscope.functions.rules import pattern_cascade, round_half_up
 from talentscope.operators import conform
+from talentscope.operators.prep import clean_double
 
 
 def one_column(spark, values, expr, dtype="string"):
@@ -156,3 +157,17 @@ def test_latest_usable_reply_explains(spark):
     talent = spark.createDataFrame([("a", None), ("b", None), ("c", None)], "employee_id string, llm_response string")
     found = {r.employee_id: (r.reply_id, r.llm_response) for r in stored_explanations(talent, replies).collect()}
     assert found == {"a": (3, "third"), "b": (None, None), "c": (None, None)}
+
+
+def test_lists_of_words_are_found_without_regular_expressions(spark):
+    rules = [("data|fin ance", 1), ("^x.z$", 2), ("pm", 3)]
+    found = pattern_cascade(F.col("t"), rules, 0)
+    assert str(found).upper().count("RLIKE") == 1
+    rows = spark.createDataFrame([("big data",), ("a fin ance b",), ("xyz",), ("3pm",), ("axyz",), ("",), (None,)], "t string").select("t", found.alias("r"))
+    assert {r.t: r.r for r in rows.collect()} == {"big data": 1, "a fin ance b": 1, "xyz": 2, "3pm": 3, "axyz": 0, "": 0, None: 0}
+
+
+def test_clean_numbers(spark):
+    values = [1.5, -2.0, float("nan"), float("inf"), float("-inf"), None]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, x double").select("i", clean_double(F.col("x")).alias("x"))
+    assert [r.x for r in sorted(rows.collect())] == [1.5, -2.0, 0.0, 0.0, 0.0, 0.0]
